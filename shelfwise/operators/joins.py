@@ -1,0 +1,36 @@
+"""Join helpers.
+
+Fact tables (sales lines, stock rows) are joined to catalogue tables
+(variants, products).  A catalogue grows with the assortment, not with the
+data, so it can usually be broadcast, which avoids shuffling the facts at
+all.  The broadcast is only requested after a bounded count proves the side
+small; beyond the bound the join stays a sort-merge join, where adaptive
+execution splits skewed keys (one variant may hold a large share of the
+lines).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS_CONF = "shelfwise.broadcast.maxRows"
+DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Return ``df`` marked for broadcast if it has at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large.  Pass a narrow projection: its rows
+    are what gets shipped to every task.
+    """
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    if limit <= 0:
+        return df
+    rows = df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df
