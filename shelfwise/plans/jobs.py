@@ -312,3 +312,156 @@ def weeks_of_cover(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
 def stock_projection_weekly(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     day = resolve_as_of(spark, base_dir, as_of)
     return M.stock_projection_weekly(*_metric_tables(spark, base_dir), day)
+
+
+# ---------------------------------------------------------------- catalogue table and exports
+
+
+def sku_metrics_catalog(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
+                        open_since=DEFAULT_OPEN_SINCE, table_root: str | None = None) -> DataFrame:
+    """Build the catalogue-wide metrics table, replace the stored table atomically and return it."""
+    from shelfwise.operators.catalog import sku_metrics_catalog as build
+
+    metrics = sku_size_metrics_all_frame(spark, base_dir, as_of, months, open_since)
+    table = build(metrics, Tables(spark, base_dir).sku_catalog)
+    root = table_root or job_dir(spark, "tables", "sku_sizes_metrics")
+    sinks.write_versioned(table, root)
+    return sinks.read_current(spark, root)
+
+
+def sku_metrics_json_export(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
+                            table_root: str | None = None) -> DataFrame:
+    """Rebuild the stored metrics table and export it as JSON Lines, one object per row."""
+    stored = sku_metrics_catalog(spark, base_dir, as_of, table_root=table_root)
+    path = out_dir or job_dir(spark, "exports", "sku_metrics_json", sinks.new_version())
+    sinks.json_column(stored).write.mode("errorifexists").text(path)
+    return spark.read.text(path).withColumnRenamed("value", "json")
+
+
+def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.catalog import catalog_attribute_conflicts as build
+
+    return build(Tables(spark, base_dir).sku_catalog)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def sku_code_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.quality import sku_code_split as build
+
+    return build(Tables(spark, base_dir).variants)
+
+
+def variant_sku_layout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.quality import variant_sku_layout_audit as build
+
+    return build(Tables(spark, base_dir).variants)
+
+
+def sku_product_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.quality import sku_product_fanout as build
+
+    t = Tables(spark, base_dir)
+    return build(t.variants, t.products)
+
+
+def sku_reference_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.quality import sku_reference_integrity as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.inventory, t.products, t.purchase_orders, t.open_orders)
+
+
+def half_size_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.quality import half_size_label_conflicts as build
+
+    t = Tables(spark, base_dir)
+    return build(t.variants, t.purchase_order_details)
+
+
+def order_items_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load sales lines once each; store the clean lines and the quarantined ones with their reason."""
+    from shelfwise.operators.quality import order_items_clean as build
+
+    t = Tables(spark, base_dir)
+    clean, quarantine = build(t.order_items, t.variants)
+    root = out_dir or job_dir(spark, "tables", "order_items_clean")
+    version = sinks.new_version()
+    sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
+    sinks.write_versioned(clean, f"{root}/clean", version=version)
+    return sinks.read_current(spark, f"{root}/clean")
+
+
+def inventory_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load distinct stock rows; store the clean snapshot table partitioned by date and the quarantine."""
+    from shelfwise.operators.quality import inventory_clean as build
+
+    t = Tables(spark, base_dir)
+    clean, quarantine = build(t.inventory, t.products)
+    root = out_dir or job_dir(spark, "tables", "inventory_clean")
+    version = sinks.new_version()
+    sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
+    sinks.write_versioned(clean, f"{root}/clean", partition_by=["date"], version=version)
+    stored = sinks.read_current(spark, f"{root}/clean")
+    return stored.select("product_id", "warehouse", F.col("date").cast("date").alias("date"), "quantity")
+
+
+# ---------------------------------------------------------------- categories and estimates
+
+
+def top_selling_skus_per_category(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
+                                  k: int = 10) -> DataFrame:
+    from shelfwise.operators.categories import top_selling_skus_per_category as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months, k)
+
+
+def abc_sales_classification(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    from shelfwise.operators.categories import abc_sales_classification as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+
+
+def category_seasonality(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    from shelfwise.operators.categories import category_seasonality as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
+
+
+def approx_quantity_percentiles(spark: SparkSession, base_dir: str, as_of=None,
+                                months: int = DEFAULT_MONTHS) -> DataFrame:
+    from shelfwise.operators.categories import approx_quantity_percentiles as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
+
+
+def sampled_category_units(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    from shelfwise.operators.categories import sampled_category_units as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.sku_catalog, fraction, seed)
+
+
+def approx_distinct_orders_per_base_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.categories import approx_distinct_orders_per_base_sku as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants)
+
+
+def heavy_hitter_variants(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    from shelfwise.operators.categories import heavy_hitter_variants as build
+
+    return build(Tables(spark, base_dir).order_items, share)
+
+
+def sku_alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.graph import sku_alias_groups as build
+
+    t = Tables(spark, base_dir)
+    return build(t.variants, t.products)
