@@ -23,7 +23,7 @@ from shelfwise.operators import supply as SU
 from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE
 from shelfwise.operators.sales import DEFAULT_MONTHS
 from shelfwise.plans.parameters import resolve_as_of
-from shelfwise.plans.workspace import job_dir
+from shelfwise.plans.workspace import job_dir, table_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
@@ -72,7 +72,7 @@ def inbound_calendar_weekly(spark: SparkSession, base_dir: str, as_of=None) -> D
 def confirmed_date_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine supplier lines with unreadable confirmed dates into their own table."""
     bad = SU.confirmed_date_audit(Tables(spark, base_dir).purchase_order_details)
-    root = out_dir or job_dir(spark, "quarantine", "purchase_order_details")
+    root = out_dir or table_dir(spark, "quarantine", "purchase_order_details", base_dir)
     sinks.write_versioned(bad, root)
     return sinks.read_current(spark, root)
 
@@ -171,7 +171,7 @@ def purchase_orders_latest(spark: SparkSession, base_dir: str, table_root: str |
     """Upsert all stored order versions into the current-orders table and return it."""
     from shelfwise.operators.upserts import upsert_latest_orders
 
-    root = table_root or job_dir(spark, "tables", "purchase_orders_current")
+    root = table_root or table_dir(spark, "tables", "purchase_orders_current", base_dir)
     upsert_latest_orders(Tables(spark, base_dir).purchase_orders, root)
     return sinks.read_current(spark, root)
 
@@ -200,7 +200,7 @@ def po_status_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 def po_delivery_date_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine order versions with a missing or malformed delivery date into their own table."""
     bad = PO.po_delivery_date_audit(Tables(spark, base_dir).purchase_orders)
-    root = out_dir or job_dir(spark, "quarantine", "purchase_orders")
+    root = out_dir or table_dir(spark, "quarantine", "purchase_orders", base_dir)
     sinks.write_versioned(bad, root)
     return sinks.read_current(spark, root)
 
@@ -235,7 +235,7 @@ def sku_size_metrics_all(spark: SparkSession, base_dir: str, as_of=None, months:
                          open_since=DEFAULT_OPEN_SINCE, table_root: str | None = None) -> DataFrame:
     """Compute the per-size metrics of every SKU, store them as a new table version and return it."""
     metrics = sku_size_metrics_all_frame(spark, base_dir, as_of, months, open_since)
-    root = table_root or job_dir(spark, "tables", "sku_size_metrics")
+    root = table_root or table_dir(spark, "tables", "sku_size_metrics", base_dir)
     sinks.write_versioned(metrics, root)
     return sinks.read_current(spark, root)
 
@@ -324,7 +324,7 @@ def sku_metrics_catalog(spark: SparkSession, base_dir: str, as_of=None, months:
 
     metrics = sku_size_metrics_all_frame(spark, base_dir, as_of, months, open_since)
     table = build(metrics, Tables(spark, base_dir).sku_catalog)
-    root = table_root or job_dir(spark, "tables", "sku_sizes_metrics")
+    root = table_root or table_dir(spark, "tables", "sku_sizes_metrics", base_dir)
     sinks.write_versioned(table, root)
     return sinks.read_current(spark, root)
 
@@ -386,7 +386,7 @@ def order_items_clean(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     t = Tables(spark, base_dir)
     clean, quarantine = build(t.order_items, t.variants)
-    root = out_dir or job_dir(spark, "tables", "order_items_clean")
+    root = out_dir or table_dir(spark, "tables", "order_items_clean", base_dir)
     version = sinks.new_version()
     sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
     sinks.write_versioned(clean, f"{root}/clean", version=version)
@@ -399,7 +399,7 @@ def inventory_clean(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
     t = Tables(spark, base_dir)
     clean, quarantine = build(t.inventory, t.products)
-    root = out_dir or job_dir(spark, "tables", "inventory_clean")
+    root = out_dir or table_dir(spark, "tables", "inventory_clean", base_dir)
     version = sinks.new_version()
     sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
     sinks.write_versioned(clean, f"{root}/clean", partition_by=["date"], version=version)

@@ -9,6 +9,8 @@ missing.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -30,3 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs under the shared folder."""
     return "/".join([shared_dir(spark), "shelfwise", *parts])
+
+
+def source_key(base_dir: str) -> str:
+    """A short stable key of an input folder, so tables built from different inputs never mix."""
+    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def table_dir(spark: SparkSession, kind: str, name: str, base_dir: str) -> str:
+    """Default location of a job's stored table: per kind, job and input folder."""
+    return job_dir(spark, kind, name, source_key(base_dir))
