@@ -465,3 +465,54 @@ def sku_alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
     t = Tables(spark, base_dir)
     return build(t.variants, t.products)
+
+
+# ---------------------------------------------------------------- streams (final table after all input)
+
+
+def stream_order_items_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import order_items_dedup_stream
+
+    return order_items_dedup_stream(spark, base_dir)
+
+
+def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import monthly_sales_stream
+
+    return monthly_sales_stream(spark, base_dir)
+
+
+def stream_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import hourly_sales_stream
+
+    return hourly_sales_stream(spark, base_dir)
+
+
+def stream_hourly_sales_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import hourly_sales_watermarked_stream
+
+    return hourly_sales_watermarked_stream(spark, base_dir)
+
+
+def stream_inventory_current_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import inventory_current_stock_stream
+
+    return inventory_current_stock_stream(spark, base_dir)
+
+
+def stream_purchase_orders_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import purchase_orders_upsert_stream
+
+    return purchase_orders_upsert_stream(spark, base_dir)
+
+
+def stream_open_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import open_order_counts_stream
+
+    return open_order_counts_stream(spark, base_dir)
+
+
+def stream_sync_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.streaming.jobs import sync_lag_monitor_stream
+
+    return sync_lag_monitor_stream(spark, base_dir)

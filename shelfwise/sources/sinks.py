@@ -95,3 +95,77 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{root}/_versions/{version}")
+
+
+class EpochTable:
+    """A table fed by a streaming query, one committed slice per micro-batch (epoch).
+
+    Each attempt at an epoch writes its rows to a fresh folder and then a
+    commit marker; readers use, for each epoch, its newest committed
+    attempt.  A batch replayed after a restart therefore replaces its own
+    earlier attempt instead of adding to it, and an attempt that failed
+    before its marker is never read.  Nothing is deleted.
+
+    Streaming aggregations in update mode emit the new value of every key
+    they touch; ``latest_by_key`` turns the slices into the current table
+    by keeping, per key, the row of the newest epoch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema=None, partition_by: list[str] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_by = partition_by or []
+
+    def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
+        attempt = new_version()
+        path = f"{self.root}/_data/epoch={epoch_id:020d}/attempt={attempt}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        marker = self.spark.createDataFrame([(f"{epoch_id:020d} {attempt}",)], "value string").coalesce(1)
+        marker.write.mode("errorifexists").text(f"{self.root}/_commits/{epoch_id:020d}-{attempt}")
+
+    def committed_paths(self) -> list[str]:
+        """Data folder of the newest committed attempt of every epoch, in epoch order."""
+        try:
+            markers = self.spark.read.option("recursiveFileLookup", "true").text(f"{self.root}/_commits")
+            lines = [r.value for r in markers.collect()]
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+        newest: dict[str, str] = {}
+        for line in lines:
+            epoch, attempt = line.split(" ")
+            newest[epoch] = max(attempt, newest.get(epoch, attempt))
+        return [f"{self.root}/_data/epoch={e}/attempt={a}" for e, a in sorted(newest.items())]
+
+    def read(self) -> DataFrame | None:
+        """All committed rows, with the epoch number as ``_epoch``; ``None`` before the first commit."""
+        paths = self.committed_paths()
+        if not paths:
+            return None
+        frames = []
+        for p in paths:
+            reader = self.spark.read
+            if self.schema is not None:
+                reader = reader.schema(self.schema)
+            epoch = int(p.split("epoch=")[1].split("/")[0])
+            frames.append(reader.parquet(p).withColumn("_epoch", F.lit(epoch)))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def latest_by_key(self, keys: list[str]) -> DataFrame | None:
+        """The current table: for each key, the row written by the newest epoch."""
+        rows = self.read()
+        if rows is None:
+            return None
+        values = [c for c in rows.columns if c not in keys and c != "_epoch"]
+        best = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_epoch")).alias("_row")
+        )
+        return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -1,0 +1,32 @@
+"""Per-key state of the current-stock stream, run on executors by ``applyInPandasWithState``.
+
+The module is shipped to executors by value, so it depends on pandas only.
+"""
+
+import pandas as pd
+
+STATE_SCHEMA = "latest_date date, quantities array<bigint>, has_null boolean"
+OUTPUT_SCHEMA = "product_id bigint, warehouse string, latest_date date, quantity bigint"
+
+
+def current_stock(key, batches, state):
+    """Keep, per (product, warehouse), the latest date and the distinct quantities reported on it."""
+    if state.exists:
+        latest, quantities, has_null = state.get
+        values = set(quantities)
+    else:
+        latest, values, has_null = None, set(), False
+    for pdf in batches:
+        for d, q in zip(pdf["date"], pdf["quantity"]):
+            if latest is None or d > latest:
+                latest, values, has_null = d, set(), False
+            if d == latest:
+                if q is None or pd.isna(q):
+                    has_null = True
+                else:
+                    values.add(int(q))
+    state.update((latest, sorted(values), has_null))
+    total = sum(values) if values else None
+    yield pd.DataFrame(
+        {"product_id": [key[0]], "warehouse": [key[1]], "latest_date": [latest], "quantity": [total]}
+    ).astype({"quantity": "Int64"})
