@@ -271,6 +271,14 @@ def monthly_peak_pivot(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("sku", "size").agg(*month_peak_columns())
 
 
+def profile_of_lines(lines: DataFrame) -> DataFrame:
+    """Total and monthly peaks per (sku, size) of lines (or daily sums) with ``day`` and ``item_quantity``."""
+    sums = _monthly_sums(lines)
+    return sums.groupBy("sku", "size").agg(
+        F.sum("monthly_sold").alias("total_sold"), *month_peak_columns()
+    )
+
+
 def sales_profile(
     order_items: DataFrame, variants: DataFrame, as_of=None, months: int = DEFAULT_MONTHS
 ) -> DataFrame:
@@ -279,9 +287,15 @@ def sales_profile(
     The total is the sum of the monthly sums, so the sales table is read
     and joined once for both measures.
     """
-    sums = _monthly_sums(trailing_lines(order_items, variants, as_of, months))
-    return sums.groupBy("sku", "size").agg(
-        F.sum("monthly_sold").alias("total_sold"), *month_peak_columns()
+    return profile_of_lines(trailing_lines(order_items, variants, as_of, months))
+
+
+def daily_sales(order_items: DataFrame, variants: DataFrame, since: dt.date | None = None) -> DataFrame:
+    """Net units per (base SKU, size code, UTC day): the sales reduced to one row per key and day."""
+    return (
+        sales_lines(order_items, variants, since)
+        .groupBy("sku", "size", "day")
+        .agg(F.sum("item_quantity").alias("item_quantity"))
     )
 
 

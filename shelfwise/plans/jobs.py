@@ -516,3 +516,46 @@ def stream_sync_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfwise.streaming.jobs import sync_lag_monitor_stream
 
     return sync_lag_monitor_stream(spark, base_dir)
+
+
+# ---------------------------------------------------------------- history backfill
+
+
+def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None, end=None,
+                                 months: int = DEFAULT_MONTHS, open_since=DEFAULT_OPEN_SINCE,
+                                 table_root: str | None = None, resume: bool = True) -> DataFrame:
+    """Per-size metrics for every as-of date in ``[start, end]`` (default: the week up to the data's present)."""
+    from shelfwise.operators.backfill import read_backfill, run_backfill
+    from shelfwise.plans.workspace import source_key
+
+    last = resolve_as_of(spark, base_dir, end)
+    first = resolve_as_of(spark, base_dir, start) if start is not None else last - dt.timedelta(days=6)
+    key = f"m{months}-o{open_since}"
+    root = table_root or table_dir(spark, "tables", "sku_metrics_history", base_dir) + f"/{key}"
+    run_backfill(*_metric_tables(spark, base_dir), root=root, start=first, end=last, months=months,
+                 open_since=open_since, resume=resume)
+    return read_backfill(spark, root, first, last)
+
+
+# ---------------------------------------------------------------- forecasts and learned profiles
+
+
+def demand_forecast_next_month(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    from shelfwise.operators.forecast import demand_forecast_next_month as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
+
+
+def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfwise.operators.forecast import sales_anomaly_days as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants)
+
+
+def size_curve_clusters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    from shelfwise.operators.clusters import size_curve_clusters as build
+
+    t = Tables(spark, base_dir)
+    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
