@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import add_months, as_date
 from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.sales import sales_daily_by_base_sku, sales_lines
+from shelfwise.plans.workspace import shared_dir
 
 
 def _month_index(day: F.Column) -> F.Column:
@@ -53,21 +54,30 @@ def demand_forecast_next_month(
     cats = bounded_broadcast(
         sku_catalog.groupBy(F.col("base_sku").alias("_cat_sku")).agg(F.min("category").alias("category"))
     )
-    with_cat = monthly.join(cats, F.col("sku") == F.col("_cat_sku"), "left").drop("_cat_sku")
     m = F.col("m")
-    seasonal = with_cat.groupBy("category").agg(
-        F.sum(F.when(m == last_year_target, F.col("units"))).alias("_t"),
-        F.sum(F.when(m.isin(*base_ids), F.col("units"))).alias("_b"),
+    # One row per (sku, size, category) with the three sums the forecast needs; checkpointed so
+    # that the category indices and the per-key levels read it without a second scan of the sales.
+    shared_dir(order_items.sparkSession)
+    keyed = (
+        monthly.join(cats, F.col("sku") == F.col("_cat_sku"), "left")
+        .groupBy("sku", "size", "category")
+        .agg(
+            F.sum(F.when(m.isin(*level_ids), F.col("units"))).alias("_level_sum"),
+            F.sum(F.when(m == last_year_target, F.col("units"))).alias("_t"),
+            F.sum(F.when(m.isin(*base_ids), F.col("units"))).alias("_b"),
+        )
+        .checkpoint(eager=True)
+    )
+    seasonal = keyed.groupBy("category").agg(
+        F.sum("_t").alias("_t"), F.sum("_b").alias("_b")
     ).select(
         F.col("category").alias("_category"),
         F.when(
             (F.col("_b") > 0) & (F.col("_t") >= 0), F.col("_t") / (F.col("_b") / F.lit(float(level_months)))
         ).otherwise(F.lit(1.0)).alias("seasonal_index"),
     )
-    keys = with_cat.groupBy("sku", "size", "category").agg(
-        (F.coalesce(F.sum(F.when(m.isin(*level_ids), F.col("units"))), F.lit(0)) / F.lit(float(level_months))).alias(
-            "level"
-        )
+    keys = keyed.select(
+        "sku", "size", "category", (F.coalesce("_level_sum", F.lit(0)) / F.lit(float(level_months))).alias("level")
     )
     joined = keys.join(
         F.broadcast(seasonal), F.col("category").eqNullSafe(F.col("_category")), "left"

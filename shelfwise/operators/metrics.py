@@ -153,6 +153,29 @@ FROM metrics WHERE open_orders_quantity - (available_count + purchased_count) >
 """
 )
 
+WEEKS_OF_COVER_SQL = (
+    "WITH "
+    + _METRICS_CTES
+    + """,
+rec AS (SELECT sku, size, sum(item_quantity) AS r FROM sl
+        WHERE day >= DATE '$as_of' - INTERVAL 56 DAY AND day < DATE '$as_of' GROUP BY ALL),
+base AS (
+  SELECT a.sku, a.size AS raw, pr.id AS product_id,
+         CAST(coalesce(i.available_count, 0) AS BIGINT) AS available_count, rec.r / 8.0 AS weekly_rate
+  FROM all_sizes a
+  LEFT JOIN inv i ON a.sku = i.sku AND a.size = i.size
+  LEFT JOIN rec ON a.sku = rec.sku AND a.size = rec.size
+  LEFT JOIN products pr ON a.sku || a.size = pr.sku
+)
+SELECT DISTINCT sku,
+       CASE WHEN raw = '385' THEN '38.5' WHEN raw = '395' THEN '39.5'
+            WHEN raw = '425' THEN '42.5' WHEN raw = '435' THEN '43.5' ELSE raw END AS size,
+       product_id, available_count, weekly_rate,
+       CASE WHEN weekly_rate > 0 THEN available_count / weekly_rate END AS cover_weeks
+FROM base
+"""
+)
+
 
 def _check_sku_id(sku_id: str | None) -> str:
     if sku_id is None or sku_id == "":
@@ -171,19 +194,27 @@ def metric_sources(
     months: int = DEFAULT_MONTHS,
     open_since: dt.date | str = DEFAULT_OPEN_SINCE,
     sku_id: str | None = None,
+    recent: tuple[dt.date, dt.date] | None = None,
+    inbound_weeks: int | None = None,
 ) -> list[DataFrame]:
     """The four per-key aggregates behind the report, keyed (sku, size) on raw sizes.
 
     With ``sku_id`` every source is restricted to that base SKU before it is
-    aggregated (the latest snapshot date stays table-wide).
+    aggregated (the latest snapshot date stays table-wide).  ``recent`` adds
+    ``recent_units`` to the sales source and ``inbound_weeks`` adds the
+    weekly inbound map ``by_week`` to the supply source, each computed in
+    the same aggregation as the source's own measure.
     """
     if sku_id is not None:
         variants = variants.where(F.col("base_sku") == F.lit(sku_id))
         purchase_order_details = purchase_order_details.where(F.col("base_sku") == F.lit(sku_id))
         open_orders = open_orders.where(sku_has_base(F.col("product_sku"), sku_id))
     stock = available_stock(inventory, products, variants)
-    inbound = inbound_units(purchase_order_details, as_of)
-    sales = sales_profile(order_items, variants, as_of, months).withColumnRenamed(
+    if inbound_weeks:
+        inbound = weekly_inbound(purchase_order_details, as_of, inbound_weeks)
+    else:
+        inbound = inbound_units(purchase_order_details, as_of)
+    sales = sales_profile(order_items, variants, as_of, months, recent).withColumnRenamed(
         "total_sold", "sold_last_24_months"
     )
     opened = open_order_counts(open_orders, open_since).select(
@@ -198,17 +229,38 @@ def size_universe(sources: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, keys).distinct()
 
 
-def combine_sources(sources: list[DataFrame]) -> DataFrame:
+def combine_sources(sources: list[DataFrame], extras: tuple[str, ...] = ()) -> DataFrame:
     """One row per (sku, raw size) with every measure; NULL where a source has no row.
 
     Each source has at most one row per key, so ``max`` of a measure picks
-    that row's value (or NULL when the source's own sum is NULL).
+    that row's value (or NULL when the source's own sum is NULL); ``extras``
+    (such as a map) take the first non-NULL value the same way.
     """
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
     keyed = stacked.where(
         F.col("size").isNotNull() & F.col("sku").isNotNull() & (F.col("sku") != "")
     )
-    return keyed.groupBy("sku", "size").agg(*[F.max(m).alias(m) for m in MEASURES])
+    return keyed.groupBy("sku", "size").agg(
+        *[F.max(m).alias(m) for m in MEASURES], *[F.first(e, ignorenulls=True).alias(e) for e in extras]
+    )
+
+
+def weekly_inbound(details: DataFrame, as_of: dt.date | str | None, weeks: int) -> DataFrame:
+    """Inbound units per (sku, raw size) with the first ``weeks`` weeks' units as a map ``by_week``.
+
+    Week ``w`` covers confirmed dates in ``[as_of + 7(w-1), as_of + 7w)``.
+    ``purchased_count`` is the sum over all weeks, equal to ``inbound_units``.
+    """
+    day = as_date(as_of)
+    lines = confirmed_lines(details, day)
+    week = (F.floor(F.datediff(F.col("delivery"), F.lit(day)) / 7) + 1).cast("int")
+    per_week = lines.groupBy(F.col("base_sku").alias("sku"), "size", week.alias("week")).agg(
+        F.sum("quantity").alias("units")
+    )
+    entry = F.when(F.col("week") <= weeks, F.struct("week", "units"))
+    return per_week.groupBy("sku", "size").agg(
+        F.sum("units").alias("purchased_count"), F.map_from_entries(F.collect_list(entry)).alias("by_week")
+    )
 
 
 def attach_products(combined: DataFrame, products: DataFrame) -> DataFrame:
@@ -315,9 +367,11 @@ def open_order_backlog_gap(metrics: DataFrame) -> DataFrame:
     )
 
 
-def _raw_key_metrics(combined: DataFrame, products: DataFrame) -> DataFrame:
+def _raw_key_metrics(combined: DataFrame, products: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
     """Metrics rows that still carry the raw size (``raw_size``) beside the display label."""
-    prods = bounded_broadcast(products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id")))
+    prods = bounded_broadcast(
+        products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id")).distinct()
+    )
     joined = combined.join(prods, sku_full(F.col("sku"), F.col("size")) == F.col("_full_sku"), "left")
     zero = F.lit(0).cast("long")
     return joined.select(
@@ -326,7 +380,8 @@ def _raw_key_metrics(combined: DataFrame, products: DataFrame) -> DataFrame:
         size_label(F.col("size")).alias("size"),
         "product_id",
         *[F.coalesce(F.col(m).cast("long"), zero).alias(m) for m in MEASURES],
-    ).distinct()
+        *extras,
+    )
 
 
 def weeks_of_cover(
@@ -350,28 +405,20 @@ def weeks_of_cover(
     return _cover(
         inventory, products, variants, purchase_order_details, order_items, open_orders,
         as_of, months, open_since, recent_days,
-    ).select("sku", "size", "product_id", "available_count", "weekly_rate", "cover_weeks")
+    ).select("sku", "size", "product_id", "available_count", "weekly_rate", "cover_weeks").distinct()
 
 
 def _cover(inventory, products, variants, details, order_items, open_orders, as_of, months, open_since,
-           recent_days):
+           recent_days, inbound_weeks=None):
+    """Metrics rows (raw size kept) with ``weekly_rate`` and ``cover_weeks``, from one scan per fact table."""
     day = as_date(as_of)
+    recent = (day - dt.timedelta(days=recent_days), day)
     sources = metric_sources(inventory, products, variants, details, order_items, open_orders,
-                             day, months, open_since)
-    rows = _raw_key_metrics(combine_sources(sources), products)
-    start = day - dt.timedelta(days=recent_days)
-    recent = (
-        sales_lines(order_items, variants, start)
-        .where(F.col("day") < F.lit(day))
-        .groupBy(F.col("sku").alias("r_sku"), F.col("size").alias("r_size"))
-        .agg(F.sum("item_quantity").alias("recent_units"))
-    )
-    weeks = recent_days / 7.0
-    joined = rows.join(
-        recent, (F.col("sku") == F.col("r_sku")) & (F.col("raw_size") == F.col("r_size")), "left"
-    )
-    rate = F.col("recent_units") / F.lit(weeks)
-    return joined.withColumn("weekly_rate", rate).withColumn(
+                             day, months, open_since, recent=recent, inbound_weeks=inbound_weeks)
+    extras = ("recent_units", "by_week") if inbound_weeks else ("recent_units",)
+    rows = _raw_key_metrics(combine_sources(sources, extras), products, extras)
+    rate = F.col("recent_units") / F.lit(recent_days / 7.0)
+    return rows.withColumn("weekly_rate", rate).withColumn(
         "cover_weeks", F.when(F.col("weekly_rate") > 0, F.col("available_count") / F.col("weekly_rate"))
     )
 
@@ -397,23 +444,9 @@ def stock_projection_weekly(
     weekly inbound sums, so no window or loop over the data is needed.
     """
     day = as_date(as_of)
-    covered = _cover(
+    joined = _cover(
         inventory, products, variants, purchase_order_details, order_items, open_orders,
-        day, months, open_since, recent_days,
-    )
-    end = day + dt.timedelta(days=7 * weeks)
-    # Weekly inbound per raw key; at most `weeks` entries per key go into the map.
-    inbound = (
-        confirmed_lines(purchase_order_details, day)
-        .where(F.col("delivery") < F.lit(end))
-        .withColumn("week", (F.floor(F.datediff(F.col("delivery"), F.lit(day)) / 7) + 1).cast("int"))
-        .groupBy(F.col("base_sku").alias("i_sku"), F.col("size").alias("i_size"), "week")
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy("i_sku", "i_size")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("by_week"))
-    )
-    joined = covered.join(
-        inbound, (F.col("sku") == F.col("i_sku")) & (F.col("raw_size") == F.col("i_size")), "left"
+        day, months, open_since, recent_days, inbound_weeks=weeks,
     )
     zero = F.lit(0).cast("long")
     weekly_in = F.transform(
@@ -443,4 +476,4 @@ def stock_projection_weekly(
         (F.col("pos") + 1).cast("int").alias("week"),
         F.element_at(F.col("_weekly_in"), F.col("pos") + 1).alias("inbound"),
         "projected",
-    )
+    ).distinct()

@@ -223,13 +223,17 @@ def trailing_sales(
     )
 
 
-def _monthly_sums(lines: DataFrame) -> DataFrame:
+def _monthly_sums(lines: DataFrame, recent: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    extra = []
+    if recent is not None:
+        in_range = (F.col("day") >= F.lit(recent[0])) & (F.col("day") < F.lit(recent[1]))
+        extra.append(F.sum(F.when(in_range, F.col("item_quantity"))).alias("recent_units"))
     return lines.groupBy(
         "sku",
         "size",
         F.year("day").cast("long").alias("year"),
         F.month("day").cast("long").alias("month_number"),
-    ).agg(F.sum("item_quantity").alias("monthly_sold"))
+    ).agg(F.sum("item_quantity").alias("monthly_sold"), *extra)
 
 
 def monthly_sales(
@@ -271,23 +275,32 @@ def monthly_peak_pivot(monthly: DataFrame) -> DataFrame:
     return monthly.groupBy("sku", "size").agg(*month_peak_columns())
 
 
-def profile_of_lines(lines: DataFrame) -> DataFrame:
-    """Total and monthly peaks per (sku, size) of lines (or daily sums) with ``day`` and ``item_quantity``."""
-    sums = _monthly_sums(lines)
+def profile_of_lines(lines: DataFrame, recent: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Total and monthly peaks per (sku, size) of lines (or daily sums) with ``day`` and ``item_quantity``.
+
+    With ``recent = (start, end)`` the net units of days in ``[start, end)``
+    come out of the same aggregation as ``recent_units`` (NULL without lines).
+    """
+    sums = _monthly_sums(lines, recent)
+    extra = [F.sum("recent_units").alias("recent_units")] if recent is not None else []
     return sums.groupBy("sku", "size").agg(
-        F.sum("monthly_sold").alias("total_sold"), *month_peak_columns()
+        F.sum("monthly_sold").alias("total_sold"), *month_peak_columns(), *extra
     )
 
 
 def sales_profile(
-    order_items: DataFrame, variants: DataFrame, as_of=None, months: int = DEFAULT_MONTHS
+    order_items: DataFrame,
+    variants: DataFrame,
+    as_of=None,
+    months: int = DEFAULT_MONTHS,
+    recent: tuple[dt.date, dt.date] | None = None,
 ) -> DataFrame:
     """Trailing total and monthly peaks per (base SKU, size code) from one scan of the sales.
 
     The total is the sum of the monthly sums, so the sales table is read
-    and joined once for both measures.
+    and joined once for both measures (and for ``recent_units`` if asked).
     """
-    return profile_of_lines(trailing_lines(order_items, variants, as_of, months))
+    return profile_of_lines(trailing_lines(order_items, variants, as_of, months), recent)
 
 
 def daily_sales(order_items: DataFrame, variants: DataFrame, since: dt.date | None = None) -> DataFrame:
@@ -335,26 +348,22 @@ def sales_rolling_28d(daily: DataFrame, days: int = 28) -> DataFrame:
 
 
 def yoy_monthly_sales(order_items: DataFrame, variants: DataFrame) -> DataFrame:
-    """Monthly net units per base SKU beside the same month a year earlier and the growth ratio."""
+    """Monthly net units per base SKU beside the same month a year earlier and the growth ratio.
+
+    The previous year comes from a window over (sku, calendar month), whose
+    rows are the few years of history, so the sales are scanned once.
+    """
+    from pyspark.sql import Window
+
     monthly = (
         sales_lines(order_items, variants)
         .groupBy("sku", F.year("day").alias("year"), F.month("day").alias("month"))
         .agg(F.sum("item_quantity").alias("units"))
     )
-    prev = monthly.select(
-        F.col("sku").alias("p_sku"),
-        (F.col("year") + 1).alias("p_year"),
-        F.col("month").alias("p_month"),
-        F.col("units").alias("prev_units"),
-    )
-    joined = monthly.join(
-        prev,
-        F.col("sku").eqNullSafe(F.col("p_sku"))
-        & (F.col("year") == F.col("p_year"))
-        & (F.col("month") == F.col("p_month")),
-        "left",
-    )
-    return joined.select(
+    w = Window.partitionBy("sku", "month").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("units").over(w))
+    with_prev = monthly.withColumn("prev_units", prev)
+    return with_prev.select(
         "sku",
         "year",
         "month",
