@@ -80,7 +80,7 @@ def demand_forecast_next_month(
         "sku", "size", "category", (F.coalesce("_level_sum", F.lit(0)) / F.lit(float(level_months))).alias("level")
     )
     joined = keys.join(
-        F.broadcast(seasonal), F.col("category").eqNullSafe(F.col("_category")), "left"
+        bounded_broadcast(seasonal), F.col("category").eqNullSafe(F.col("_category")), "left"
     ).withColumn("seasonal_index", F.coalesce("seasonal_index", F.lit(1.0)))
     return joined.select(
         "sku",

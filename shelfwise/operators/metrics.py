@@ -183,6 +183,24 @@ def _check_sku_id(sku_id: str | None) -> str:
     return sku_id
 
 
+SKU_VARIANT_IDS_MAX = 10_000
+
+
+def _sales_of_variants(order_items: DataFrame, variants: DataFrame) -> DataFrame:
+    """Sales lines restricted to the ids of ``variants`` by a filter that reaches the scan.
+
+    The ids of one SKU's variants are few; they are collected (at most
+    ``SKU_VARIANT_IDS_MAX``, checked) and become an ``IN`` predicate that
+    Parquet can use to skip row groups.  Beyond the bound the join alone
+    restricts the lines.
+    """
+    ids = [r.id for r in variants.select("id").where(F.col("id").isNotNull()).distinct()
+           .limit(SKU_VARIANT_IDS_MAX + 1).collect()]
+    if len(ids) > SKU_VARIANT_IDS_MAX:
+        return order_items
+    return order_items.where(F.col("variant_id").isin(ids))
+
+
 def metric_sources(
     inventory: DataFrame,
     products: DataFrame,
@@ -209,6 +227,7 @@ def metric_sources(
         variants = variants.where(F.col("base_sku") == F.lit(sku_id))
         purchase_order_details = purchase_order_details.where(F.col("base_sku") == F.lit(sku_id))
         open_orders = open_orders.where(sku_has_base(F.col("product_sku"), sku_id))
+        order_items = _sales_of_variants(order_items, variants)
     stock = available_stock(inventory, products, variants)
     if inbound_weeks:
         inbound = weekly_inbound(purchase_order_details, as_of, inbound_weeks)

@@ -38,6 +38,7 @@ def test_single_sku_filters_reach_the_scans(spark, test_data_dir):
     plan = _plan(jobs.sku_size_metrics(spark, _folder(test_data_dir), "SNK100011", AS_OF))
     assert "EqualTo(base_sku,SNK100011)" in plan
     assert "StringStartsWith(product_sku,SNK100011)" in plan
+    assert "In(variant_id, [" in plan
 
 
 def test_cleaning_purchase_orders_needs_no_shuffle(spark, test_data_dir):
