@@ -10,7 +10,7 @@ built-in expressions; the model is trained and applied on the cluster.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,5 +59,3 @@ def size_curve_clusters(
         .select("sku", "category", F.col("cluster").cast("int"), "typical_split")
     )
 
-
-__all__ = ["size_curve_clusters", "size_curve_vectors", "vector_to_array"]

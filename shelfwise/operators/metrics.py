@@ -33,7 +33,7 @@ from shelfwise.functions.dates import as_date
 from shelfwise.functions.sku import size_label, sku_full, sku_has_base
 from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE, open_order_counts
-from shelfwise.operators.sales import DEFAULT_MONTHS, sales_profile, sales_lines
+from shelfwise.operators.sales import DEFAULT_MONTHS, sales_profile
 from shelfwise.operators.stock import available_stock
 from shelfwise.operators.supply import confirmed_lines, inbound_units
 from shelfwise.sources.schemas import SOLD_MONTH_COLUMNS

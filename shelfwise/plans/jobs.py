@@ -526,7 +526,6 @@ def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None,
                                  table_root: str | None = None, resume: bool = True) -> DataFrame:
     """Per-size metrics for every as-of date in ``[start, end]`` (default: the week up to the data's present)."""
     from shelfwise.operators.backfill import read_backfill, run_backfill
-    from shelfwise.plans.workspace import source_key
 
     last = resolve_as_of(spark, base_dir, end)
     first = resolve_as_of(spark, base_dir, start) if start is not None else last - dt.timedelta(days=6)

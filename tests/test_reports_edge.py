@@ -121,3 +121,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = M.sku_size_metrics_all(*E.metric_args(t), as_of=E.AS_OF, open_since=E.OPEN_SINCE)
     b = M.sku_size_metrics_all(*E.metric_args(spread), as_of=E.AS_OF, open_since=E.OPEN_SINCE)
     assert _rows(a) == _rows(b)
+
+
+def test_empty_inputs_give_empty_reports(spark):
+    t = {k: v.limit(0) for k, v in E.tables(spark).items()}
+    out = M.sku_size_metrics_all(*E.metric_args(t), as_of=E.AS_OF, open_since=E.OPEN_SINCE)
+    assert out.columns == M.OUTPUT_COLUMNS and out.count() == 0
+    assert ST.latest_inventory_date(t["inventory"]).first()["max_date"] is None
+    assert PO.upcoming_po_lines(E.purchase_orders(spark).limit(0), E.AS_OF).count() == 0
+
+
+def test_leap_day_as_of(spark):
+    t = E.tables(spark)
+    total = S.trailing_sales(t["order_items"], t["variants"], "2025-06-15", months=24)
+    leap = S.trailing_sales(t["order_items"], t["variants"], "2024-02-29", months=12)
+    assert total.count() > 0
+    assert S.window_start("2024-02-29", 12).isoformat() == "2023-02-28"
+    assert leap.columns == ["sku", "size", "total_sold"]
