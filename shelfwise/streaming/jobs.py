@@ -84,25 +84,17 @@ def order_items_dedup_stream(
 ) -> DataFrame:
     """Ingest sales lines into a table holding each line id exactly once; return the table.
 
-    The sink is partitioned by the UTC month of ``created_at``; copies share
-    it, so each batch is checked against the months it touches only.
+    Copies are removed by the watermark-bounded de-duplication state (a copy
+    arriving after the watermark is dropped as late), and a batch replayed
+    after a restart replaces its own earlier attempt in the sink, so every
+    batch only writes its own new lines.  The sink is partitioned by the
+    UTC month of ``created_at``.
     """
     root, checkpoint = _locations(spark, "order_items", base_dir, root)
     stream = distinct_lines(read_stream(spark, base_dir, "order_items", max_files))
     stream = stream.withColumn("month", F.date_format(utc_date(stream, "created_at"), "yyyy-MM"))
     table = EpochTable(spark, f"{root}/table", schema=stream.schema, partition_by=["month"])
-
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.dropDuplicates(["id"])
-        stored = table.read()
-        if stored is not None:
-            # Copies share created_at, so only the months this batch touches can hold them.
-            months = [r.month for r in rows.select("month").distinct().collect()]
-            seen = stored.where(F.col("month").isin(months) & (F.col("_epoch") != epoch_id)).select("id")
-            rows = rows.join(seen, "id", "left_anti")
-        table.write_epoch(rows, epoch_id)
-
-    _run(stream, checkpoint, on_batch, "append")
+    _run(stream, checkpoint, lambda batch, epoch_id: table.write_epoch(batch, epoch_id), "append")
     out = table.read()
     cols = list(SCHEMAS["order_items"].fieldNames())
     if out is None:
