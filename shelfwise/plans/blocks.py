@@ -179,75 +179,91 @@ def json_nested_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Back-office products projected with ``id`` renamed to ``product_id``."""
     return R.project_alias(_t(spark, base_dir).products, {"product_id": "id", "sku": "sku"})
 
 
 def project_except(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase orders with items replaced by their real product lines, moved last."""
     return R.project_except(_t(spark, base_dir).purchase_orders, "items", R.filter_items("items"))
 
 
 def project_struct_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase order line with its item fields lifted to columns."""
     lines = R.unnest_items(_t(spark, base_dir).purchase_orders)
     return R.project_struct_fields(lines, "item", ITEM_FIELDS, keep=["id", "delivery_date"])
 
 
 def filter_sku(spark: SparkSession, base_dir: str, sku_id: str | None = None) -> DataFrame:
+    """Variants of one base SKU (default: the best-selling one), matched exactly."""
     return R.filter_sku(_t(spark, base_dir).variants, "base_sku", sku_id or _best(spark, base_dir))
 
 
 def filter_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock rows that name a warehouse."""
     return R.filter_not_null(_t(spark, base_dir).inventory, ["warehouse"])
 
 
 def filter_iso_text_date(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Purchase orders whose delivery date text is on or after the as-of date."""
     return R.filter_iso_text_date(
         _t(spark, base_dir).purchase_orders, "delivery_date", resolve_as_of(spark, base_dir, as_of)
     )
 
 
 def filter_pending_delivery(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Supplier lines with a valid confirmed date on or after the as-of date."""
     return confirmed_lines(_t(spark, base_dir).purchase_order_details, resolve_as_of(spark, base_dir, as_of)).drop(
         "delivery"
     )
 
 
 def filter_trailing_months(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Sales lines inside the trailing window."""
     return R.filter_trailing_months(
         _t(spark, base_dir).order_items, "created_at", resolve_as_of(spark, base_dir, as_of), months
     )
 
 
 def filter_since_cutoff(spark: SparkSession, base_dir: str, since=M.DEFAULT_OPEN_SINCE) -> DataFrame:
+    """Open order rows dated on or after the cutoff."""
     return R.filter_since_cutoff(_t(spark, base_dir).open_orders, "order_date", since)
 
 
 def filter_sku_prefix(spark: SparkSession, base_dir: str, sku_id: str | None = None) -> DataFrame:
+    """Open order rows whose SKU starts with one base SKU (default: the best-selling one)."""
     return R.filter_sku_prefix(_t(spark, base_dir).open_orders, "product_sku", sku_id or _best(spark, base_dir))
 
 
 def filter_nonempty_array(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchase orders with at least one item line."""
     return R.filter_nonempty_array(_t(spark, base_dir).purchase_orders, "items")
 
 
 def unnest_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per item line of every purchase order row."""
     return R.unnest_items(_t(spark, base_dir).purchase_orders)
 
 
 def sort_po_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All purchase order lines sorted by due date, order id and product id."""
     return R.sort_po_lines(project_struct_fields(spark, base_dir))
 
 
 def join_variant_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock row with the base SKU and stored size of its variants."""
     t = _t(spark, base_dir)
     return R.join_variant_stock(t.variants, t.products, t.inventory)
 
 
 def join_sales_variant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sales line of a known variant with base SKU, size code and UTC day."""
     t = _t(spark, base_dir)
     return R.join_sales_variant(t.order_items, t.variants)
 
 
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock rows on the table-wide latest warehouse snapshot date."""
     return jobs.inventory_latest_snapshot(spark, base_dir)
 
 
@@ -273,40 +289,49 @@ def join_metrics_to_sizes(spark: SparkSession, base_dir: str, as_of=None) -> Dat
 
 
 def lookup_product_id(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Every metric key with the products whose SKU is base SKU plus raw size."""
     return R.lookup_product_id(_sized_keys(spark, base_dir, as_of), _t(spark, base_dir).products)
 
 
 def distinct_sizes(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Distinct base SKU and raw size keys of the metric sources."""
     return R.distinct_sizes(R.union_size_keys(*_sources(spark, base_dir, as_of)))
 
 
 def distinct_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Back-office product rows without exact repeats."""
     return R.distinct_rows(_t(spark, base_dir).products)
 
 
 def union_size_keys(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The bag union of the metric sources' keys, repeats kept."""
     return R.union_size_keys(*_sources(spark, base_dir, as_of))
 
 
 def zero_fill(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Combined per-key measures with missing values as 0."""
     combined = M.combine_sources(_sources(spark, base_dir, as_of))
     filled = R.zero_fill(combined, M.MEASURES)
     return filled.select("sku", "size", *[F.col(m).cast("long").alias(m) for m in M.MEASURES])
 
 
 def sku_base(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variant SKU with its first nine characters."""
     return _t(spark, base_dir).variants.select("id", "sku", K.sku_base("sku").alias("base"))
 
 
 def sku_size_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variant SKU with its characters from the tenth on."""
     return _t(spark, base_dir).variants.select("id", "sku", K.sku_size_code("sku").alias("size_code"))
 
 
 def sku_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variant's base SKU and stored size concatenated."""
     return _t(spark, base_dir).variants.select("id", "base_sku", "size", K.sku_full("base_sku", "size").alias("full_sku"))
 
 
 def size_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variant's stored size with its display label."""
     return _t(spark, base_dir).variants.select("id", "size", K.size_label("size").alias("size_label"))
 
 
@@ -321,22 +346,26 @@ def months_before(spark: SparkSession, base_dir: str, months: int = DEFAULT_MONT
 
 
 def cast_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every supplier line's confirmed date text with its date (NULL when unreadable)."""
     pod = _t(spark, base_dir).purchase_order_details
     return pod.select("id", "confirmed_delivery_date", D.iso_date("confirmed_delivery_date").alias("confirmed_date"))
 
 
 def timestamp_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sales line's UTC calendar day."""
     oi = _t(spark, base_dir).order_items
     return oi.select("id", "created_at", D.utc_date(oi, "created_at").alias("day"))
 
 
 def month_and_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sales line's UTC year and month."""
     oi = _t(spark, base_dir).order_items
     day = D.utc_date(oi, "created_at")
     return oi.select("id", F.year(day).cast("long").alias("year"), F.month(day).cast("long").alias("month"))
 
 
 def format_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sales line's UTC day, YYYYMM and English month name as text."""
     oi = _t(spark, base_dir).order_items
     day = D.utc_date(oi, "created_at")
     return oi.select(
@@ -348,10 +377,12 @@ def format_date(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase order row's items without placeholder and unmatched lines."""
     po = _t(spark, base_dir).purchase_orders
     return po.select("id", "updated_at", R.filter_items("items").alias("items"))
 
 
 def item_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of item lines of every purchase order row."""
     po = _t(spark, base_dir).purchase_orders
     return po.select("id", "updated_at", R.item_count("items").alias("item_count"))

@@ -31,28 +31,34 @@ from shelfwise.sources.tables import Tables
 
 
 def latest_inventory_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The single latest stock snapshot date of the inventory, over rows naming a warehouse."""
     return ST.latest_inventory_date(Tables(spark, base_dir).inventory)
 
 
 def inventory_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock rows dated on the table-wide latest snapshot date that name a warehouse."""
     return ST.inventory_latest_snapshot(Tables(spark, base_dir).inventory)
 
 
 def available_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units on hand in the latest snapshot per base SKU and stored size."""
     t = Tables(spark, base_dir)
     return ST.available_stock(t.inventory, t.products, t.variants)
 
 
 def stock_by_warehouse_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units on hand in the latest snapshot per warehouse, base SKU and stored size."""
     t = Tables(spark, base_dir)
     return ST.stock_by_warehouse_latest(t.inventory, t.products, t.variants)
 
 
 def inventory_daily_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day-over-day change of units per product and warehouse over the snapshot history."""
     return ST.inventory_daily_change(Tables(spark, base_dir).inventory)
 
 
 def inventory_snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products, units, negative and missing quantities per snapshot date and warehouse."""
     return ST.inventory_snapshot_coverage(Tables(spark, base_dir).inventory)
 
 
@@ -60,11 +66,13 @@ def inventory_snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def inbound_units(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Supplier units confirmed for the as-of date or later, per base SKU and size."""
     day = resolve_as_of(spark, base_dir, as_of)
     return SU.inbound_units(Tables(spark, base_dir).purchase_order_details, day)
 
 
 def inbound_calendar_weekly(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Confirmed inbound units and lines per base SKU and delivery week from the as-of date."""
     day = resolve_as_of(spark, base_dir, as_of)
     return SU.inbound_calendar_weekly(Tables(spark, base_dir).purchase_order_details, day)
 
@@ -81,53 +89,64 @@ def confirmed_date_audit(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def trailing_sales(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Net units sold per base SKU and size code in the trailing window."""
     t = Tables(spark, base_dir)
     return S.trailing_sales(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def monthly_sales(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Net units sold per base SKU, size code and calendar month in the trailing window."""
     t = Tables(spark, base_dir)
     return S.monthly_sales(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def monthly_peak_pivot(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Each calendar month's sales peak across years per base SKU and size code."""
     return S.monthly_peak_pivot(monthly_sales(spark, base_dir, as_of, months))
 
 
 def sales_daily_by_base_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, net units and distinct orders per base SKU and UTC day."""
     t = Tables(spark, base_dir)
     return S.sales_daily_by_base_sku(t.order_items, t.variants)
 
 
 def sales_rolling_28d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Net units and lines over the 28 days ending on each sales day of a base SKU."""
     return S.sales_rolling_28d(sales_daily_by_base_sku(spark, base_dir))
 
 
 def yoy_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly net units per base SKU beside the same month a year earlier."""
     t = Tables(spark, base_dir)
     return S.yoy_monthly_sales(t.order_items, t.variants)
 
 
 def return_rate_by_base_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold, returned or corrected, and their ratio per base SKU."""
     t = Tables(spark, base_dir)
     return S.return_rate_by_base_sku(t.order_items, t.variants)
 
 
 def peak_month_per_base_sku(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """The calendar month with the most net trailing units per base SKU."""
     t = Tables(spark, base_dir)
     return S.peak_month_per_base_sku(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def size_curve_share(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Each display size's share of a base SKU's positive trailing units."""
     t = Tables(spark, base_dir)
     return S.size_curve_share(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of shop orders and their units by count of distinct lines."""
     return S.basket_size_distribution(Tables(spark, base_dir).order_items)
 
 
 def late_sales_restatement(spark: SparkSession, base_dir: str, close_days: int = 3) -> DataFrame:
+    """Per sales month, units that arrived after the month closed."""
     return S.late_sales_restatement(Tables(spark, base_dir).order_items, close_days)
 
 
@@ -135,6 +154,7 @@ def late_sales_restatement(spark: SparkSession, base_dir: str, close_days: int =
 
 
 def open_order_counts(spark: SparkSession, base_dir: str, open_since=DEFAULT_OPEN_SINCE) -> DataFrame:
+    """Open customer order lines per base SKU and size code since the cutoff."""
     return OO.open_order_counts(Tables(spark, base_dir).open_orders, open_since)
 
 
@@ -181,19 +201,23 @@ def _latest_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def po_lines_flat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of the current purchase orders with position and placeholder flag."""
     return PO.po_lines_flat(_latest_orders(spark, base_dir))
 
 
 def overdue_purchase_orders(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Current open purchase orders whose delivery date has passed."""
     day = resolve_as_of(spark, base_dir, as_of)
     return PO.overdue_purchase_orders(_latest_orders(spark, base_dir), day)
 
 
 def supplier_open_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current open purchase orders, units and next delivery per supplier."""
     return PO.supplier_open_units(_latest_orders(spark, base_dir))
 
 
 def po_status_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours between consecutive versions of each purchase order."""
     return PO.po_status_durations(Tables(spark, base_dir).purchase_orders)
 
 
@@ -206,6 +230,7 @@ def po_delivery_date_audit(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def po_detail_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered against supplier-confirmed units per order, base SKU and size label."""
     t = Tables(spark, base_dir)
     return PO.po_detail_reconciliation(_latest_orders(spark, base_dir), t.purchase_order_details)
 
@@ -220,6 +245,7 @@ def _metric_tables(spark: SparkSession, base_dir: str):
 
 def size_universe(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
                   open_since=DEFAULT_OPEN_SINCE) -> DataFrame:
+    """Every base SKU and raw size seen in stock, inbound supply, trailing sales or open orders."""
     day = resolve_as_of(spark, base_dir, as_of)
     return M.size_universe(M.metric_sources(*_metric_tables(spark, base_dir), day, months, open_since))
 
@@ -293,23 +319,28 @@ def unknown_skus(spark: SparkSession, base_dir: str, requested: DataFrame | list
 
 
 def stockout_sizes(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Sizes that sold in the window but have no stock and nothing confirmed inbound."""
     return M.stockout_sizes(sku_size_metrics_all_frame(spark, base_dir, as_of))
 
 
 def stale_stock(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Sizes holding stock without positive net sales in the trailing window."""
     return M.stale_stock(sku_size_metrics_all_frame(spark, base_dir, as_of))
 
 
 def open_order_backlog_gap(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Sizes whose open order lines exceed stock plus confirmed inbound units."""
     return M.open_order_backlog_gap(sku_size_metrics_all_frame(spark, base_dir, as_of))
 
 
 def weeks_of_cover(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Weeks the current stock lasts at the recent weekly sales rate, per size."""
     day = resolve_as_of(spark, base_dir, as_of)
     return M.weeks_of_cover(*_metric_tables(spark, base_dir), day)
 
 
 def stock_projection_weekly(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Projected stock per size for twelve weeks from stock, inbound units and sales rate."""
     day = resolve_as_of(spark, base_dir, as_of)
     return M.stock_projection_weekly(*_metric_tables(spark, base_dir), day)
 
@@ -339,6 +370,7 @@ def sku_metrics_json_export(spark: SparkSession, base_dir: str, as_of=None, out_
 
 
 def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base SKUs listed more than once in the catalogue with differing attributes."""
     from shelfwise.operators.catalog import catalog_attribute_conflicts as build
 
     return build(Tables(spark, base_dir).sku_catalog)
@@ -348,18 +380,21 @@ def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def sku_code_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every variant SKU split into base, size code and label, with a rebuild check."""
     from shelfwise.operators.quality import sku_code_split as build
 
     return build(Tables(spark, base_dir).variants)
 
 
 def variant_sku_layout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variants whose SKU breaks the base-plus-size layout, with the reason."""
     from shelfwise.operators.quality import variant_sku_layout_audit as build
 
     return build(Tables(spark, base_dir).variants)
 
 
 def sku_product_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variant SKUs matched by no back-office product or by several."""
     from shelfwise.operators.quality import sku_product_fanout as build
 
     t = Tables(spark, base_dir)
@@ -367,6 +402,7 @@ def sku_product_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sku_reference_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reference source: references examined, missing and dangling."""
     from shelfwise.operators.quality import sku_reference_integrity as build
 
     t = Tables(spark, base_dir)
@@ -374,6 +410,7 @@ def sku_reference_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def half_size_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base SKUs whose size appears in two raw spellings."""
     from shelfwise.operators.quality import half_size_label_conflicts as build
 
     t = Tables(spark, base_dir)
@@ -412,6 +449,7 @@ def inventory_clean(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def top_selling_skus_per_category(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
                                   k: int = 10) -> DataFrame:
+    """The top base SKUs by net trailing units in each category."""
     from shelfwise.operators.categories import top_selling_skus_per_category as build
 
     t = Tables(spark, base_dir)
@@ -419,6 +457,7 @@ def top_selling_skus_per_category(spark: SparkSession, base_dir: str, as_of=None
 
 
 def abc_sales_classification(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """A, B and C classes of base SKUs by cumulative share of net trailing units."""
     from shelfwise.operators.categories import abc_sales_classification as build
 
     t = Tables(spark, base_dir)
@@ -426,6 +465,7 @@ def abc_sales_classification(spark: SparkSession, base_dir: str, as_of=None, mon
 
 
 def category_seasonality(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Each calendar month's share of a category's net trailing units."""
     from shelfwise.operators.categories import category_seasonality as build
 
     t = Tables(spark, base_dir)
@@ -434,6 +474,7 @@ def category_seasonality(spark: SparkSession, base_dir: str, as_of=None, months:
 
 def approx_quantity_percentiles(spark: SparkSession, base_dir: str, as_of=None,
                                 months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of units per line by category."""
     from shelfwise.operators.categories import approx_quantity_percentiles as build
 
     t = Tables(spark, base_dir)
@@ -441,6 +482,7 @@ def approx_quantity_percentiles(spark: SparkSession, base_dir: str, as_of=None,
 
 
 def sampled_category_units(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Net units per category estimated from a reproducible sample of lines."""
     from shelfwise.operators.categories import sampled_category_units as build
 
     t = Tables(spark, base_dir)
@@ -448,6 +490,7 @@ def sampled_category_units(spark: SparkSession, base_dir: str, fraction: float =
 
 
 def approx_distinct_orders_per_base_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct shop orders per base SKU."""
     from shelfwise.operators.categories import approx_distinct_orders_per_base_sku as build
 
     t = Tables(spark, base_dir)
@@ -455,12 +498,14 @@ def approx_distinct_orders_per_base_sku(spark: SparkSession, base_dir: str) -> D
 
 
 def heavy_hitter_variants(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """Variants holding at least one percent of all distinct sales lines."""
     from shelfwise.operators.categories import heavy_hitter_variants as build
 
     return build(Tables(spark, base_dir).order_items, share)
 
 
 def sku_alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKU spellings grouped transitively by shared product ids and normalised text."""
     from shelfwise.operators.graph import sku_alias_groups as build
 
     t = Tables(spark, base_dir)
@@ -471,48 +516,56 @@ def sku_alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_order_items_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream sales lines into a table holding each line once; return the table."""
     from shelfwise.streaming.jobs import order_items_dedup_stream
 
     return order_items_dedup_stream(spark, base_dir)
 
 
 def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream net units per base SKU, size code and month; return the current table."""
     from shelfwise.streaming.jobs import monthly_sales_stream
 
     return monthly_sales_stream(spark, base_dir)
 
 
 def stream_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream lines and units per base SKU and UTC hour; return the current table."""
     from shelfwise.streaming.jobs import hourly_sales_stream
 
     return hourly_sales_stream(spark, base_dir)
 
 
 def stream_hourly_sales_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream hourly sales windows closed after a lateness bound; return them."""
     from shelfwise.streaming.jobs import hourly_sales_watermarked_stream
 
     return hourly_sales_watermarked_stream(spark, base_dir)
 
 
 def stream_inventory_current_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream stock snapshots into current units per product and warehouse."""
     from shelfwise.streaming.jobs import inventory_current_stock_stream
 
     return inventory_current_stock_stream(spark, base_dir)
 
 
 def stream_purchase_orders_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream purchase order versions into the current-orders table; return it."""
     from shelfwise.streaming.jobs import purchase_orders_upsert_stream
 
     return purchase_orders_upsert_stream(spark, base_dir)
 
 
 def stream_open_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream open order lines into counts per base SKU and size code."""
     from shelfwise.streaming.jobs import open_order_counts_stream
 
     return open_order_counts_stream(spark, base_dir)
 
 
 def stream_sync_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream per-day line counts and arrival lags of sales lines."""
     from shelfwise.streaming.jobs import sync_lag_monitor_stream
 
     return sync_lag_monitor_stream(spark, base_dir)
@@ -540,6 +593,7 @@ def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None,
 
 
 def demand_forecast_next_month(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Forecast of net units per base SKU and size for the month after the as-of date."""
     from shelfwise.operators.forecast import demand_forecast_next_month as build
 
     t = Tables(spark, base_dir)
@@ -547,6 +601,7 @@ def demand_forecast_next_month(spark: SparkSession, base_dir: str, as_of=None) -
 
 
 def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base SKU days whose sales deviate strongly from the previous 28 days."""
     from shelfwise.operators.forecast import sales_anomaly_days as build
 
     t = Tables(spark, base_dir)
@@ -554,6 +609,7 @@ def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def size_curve_clusters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Clusters of base SKUs by size-curve shape with each cluster's typical split."""
     from shelfwise.operators.clusters import size_curve_clusters as build
 
     t = Tables(spark, base_dir)
