@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS_CONF = "shelfwise.broadcast.maxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
+# Counted sides, keyed by plan, exact input files and bound.  Parquet files are immutable, so new
+# data means new files and a new count; the same catalogue read again is not counted twice.
+_CHECKED: dict[tuple, bool] = {}
+
 
 def broadcast_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, str(DEFAULT_BROADCAST_MAX_ROWS)))
@@ -32,5 +36,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     limit = broadcast_limit(df) if max_rows is None else max_rows
     if limit <= 0:
         return df
-    rows = df.limit(limit + 1).count()
-    return F.broadcast(df) if rows <= limit else df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), limit)
+    small = _CHECKED.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _CHECKED[key] = small
+    return F.broadcast(df) if small else df
