@@ -11,6 +11,7 @@ from shelfwise.functions import sku as K
 
 
 def test_sku_split_and_rebuild(spark):
+    # Made-up SKUs: a full SKU, a half size, a gift card without layout, empty, NULL, lower case.
     df = spark.createDataFrame(
         [("SNK10001138",), ("SNK100011385",), ("GIFTCARD",), ("",), (None,), ("snk10001 42",)], "s string"
     )
