@@ -125,15 +125,16 @@ def inventory_daily_change(inventory: DataFrame) -> DataFrame:
     """Day-over-day change of units per (product, warehouse) over the snapshot history.
 
     Identical rows count once and rows without a warehouse are left out.
-    The window is partitioned by (product, warehouse), whose size is bounded
-    by the number of snapshot dates, never by the data volume.
+    Rows of one (product, warehouse, date) differ only in quantity, so the
+    sum over distinct rows is the sum of distinct quantities, taken in one
+    partially aggregated step (copies collapse before the shuffle).  The
+    window is partitioned by (product, warehouse), whose size is bounded by
+    the number of snapshot dates, never by the data volume.
     """
     daily = (
         inventory.where(F.col("warehouse").isNotNull())
-        .select("product_id", "warehouse", "date", "quantity")
-        .distinct()
         .groupBy("product_id", "warehouse", "date")
-        .agg(F.sum("quantity").alias("quantity"))
+        .agg(F.sum_distinct("quantity").alias("quantity"))
     )
     w = Window.partitionBy("product_id", "warehouse").orderBy("date")
     return daily.select(
