@@ -14,18 +14,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import backfill as BF
+from shelfwise.operators import catalog as CAT
+from shelfwise.operators import categories as CA
+from shelfwise.operators import clusters as CL
+from shelfwise.operators import forecast as FC
+from shelfwise.operators import graph as G
 from shelfwise.operators import metrics as M
 from shelfwise.operators import open_orders as OO
 from shelfwise.operators import purchase_orders as PO
 from shelfwise.operators import sales as S
 from shelfwise.operators import stock as ST
+from shelfwise.operators import quality as Q
 from shelfwise.operators import supply as SU
+from shelfwise.operators import upserts as UP
 from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE
 from shelfwise.operators.sales import DEFAULT_MONTHS
 from shelfwise.plans.parameters import resolve_as_of
 from shelfwise.plans.workspace import job_dir, table_dir
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
+from shelfwise.streaming import jobs as SJ
 
 # ---------------------------------------------------------------- stock
 
@@ -189,10 +198,8 @@ def purchase_orders_json_export(spark: SparkSession, base_dir: str, out_dir: str
 
 def purchase_orders_latest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert all stored order versions into the current-orders table and return it."""
-    from shelfwise.operators.upserts import upsert_latest_orders
-
     root = table_root or table_dir(spark, "tables", "purchase_orders_current", base_dir)
-    upsert_latest_orders(Tables(spark, base_dir).purchase_orders, root)
+    UP.upsert_latest_orders(Tables(spark, base_dir).purchase_orders, root)
     return sinks.read_current(spark, root)
 
 
@@ -351,10 +358,8 @@ def stock_projection_weekly(spark: SparkSession, base_dir: str, as_of=None) -> D
 def sku_metrics_catalog(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
                         open_since=DEFAULT_OPEN_SINCE, table_root: str | None = None) -> DataFrame:
     """Build the catalogue-wide metrics table, replace the stored table atomically and return it."""
-    from shelfwise.operators.catalog import sku_metrics_catalog as build
-
     metrics = sku_size_metrics_all_frame(spark, base_dir, as_of, months, open_since)
-    table = build(metrics, Tables(spark, base_dir).sku_catalog)
+    table = CAT.sku_metrics_catalog(metrics, Tables(spark, base_dir).sku_catalog)
     root = table_root or table_dir(spark, "tables", "sku_sizes_metrics", base_dir)
     sinks.write_versioned(table, root)
     return sinks.read_current(spark, root)
@@ -371,9 +376,7 @@ def sku_metrics_json_export(spark: SparkSession, base_dir: str, as_of=None, out_
 
 def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base SKUs listed more than once in the catalogue with differing attributes."""
-    from shelfwise.operators.catalog import catalog_attribute_conflicts as build
-
-    return build(Tables(spark, base_dir).sku_catalog)
+    return CAT.catalog_attribute_conflicts(Tables(spark, base_dir).sku_catalog)
 
 
 # ---------------------------------------------------------------- data quality
@@ -381,48 +384,36 @@ def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame
 
 def sku_code_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every variant SKU split into base, size code and label, with a rebuild check."""
-    from shelfwise.operators.quality import sku_code_split as build
-
-    return build(Tables(spark, base_dir).variants)
+    return Q.sku_code_split(Tables(spark, base_dir).variants)
 
 
 def variant_sku_layout_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variants whose SKU breaks the base-plus-size layout, with the reason."""
-    from shelfwise.operators.quality import variant_sku_layout_audit as build
-
-    return build(Tables(spark, base_dir).variants)
+    return Q.variant_sku_layout_audit(Tables(spark, base_dir).variants)
 
 
 def sku_product_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Variant SKUs matched by no back-office product or by several."""
-    from shelfwise.operators.quality import sku_product_fanout as build
-
     t = Tables(spark, base_dir)
-    return build(t.variants, t.products)
+    return Q.sku_product_fanout(t.variants, t.products)
 
 
 def sku_reference_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reference source: references examined, missing and dangling."""
-    from shelfwise.operators.quality import sku_reference_integrity as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.inventory, t.products, t.purchase_orders, t.open_orders)
+    return Q.sku_reference_integrity(t.order_items, t.variants, t.inventory, t.products, t.purchase_orders, t.open_orders)
 
 
 def half_size_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base SKUs whose size appears in two raw spellings."""
-    from shelfwise.operators.quality import half_size_label_conflicts as build
-
     t = Tables(spark, base_dir)
-    return build(t.variants, t.purchase_order_details)
+    return Q.half_size_label_conflicts(t.variants, t.purchase_order_details)
 
 
 def order_items_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load sales lines once each; store the clean lines and the quarantined ones with their reason."""
-    from shelfwise.operators.quality import order_items_clean as build
-
     t = Tables(spark, base_dir)
-    clean, quarantine = build(t.order_items, t.variants)
+    clean, quarantine = Q.order_items_clean(t.order_items, t.variants)
     root = out_dir or table_dir(spark, "tables", "order_items_clean", base_dir)
     version = sinks.new_version()
     sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
@@ -432,10 +423,8 @@ def order_items_clean(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 def inventory_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load distinct stock rows; store the clean snapshot table partitioned by date and the quarantine."""
-    from shelfwise.operators.quality import inventory_clean as build
-
     t = Tables(spark, base_dir)
-    clean, quarantine = build(t.inventory, t.products)
+    clean, quarantine = Q.inventory_clean(t.inventory, t.products)
     root = out_dir or table_dir(spark, "tables", "inventory_clean", base_dir)
     version = sinks.new_version()
     sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
@@ -450,66 +439,50 @@ def inventory_clean(spark: SparkSession, base_dir: str, out_dir: str | None = No
 def top_selling_skus_per_category(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
                                   k: int = 10) -> DataFrame:
     """The top base SKUs by net trailing units in each category."""
-    from shelfwise.operators.categories import top_selling_skus_per_category as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months, k)
+    return CA.top_selling_skus_per_category(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months, k)
 
 
 def abc_sales_classification(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """A, B and C classes of base SKUs by cumulative share of net trailing units."""
-    from shelfwise.operators.categories import abc_sales_classification as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+    return CA.abc_sales_classification(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def category_seasonality(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Each calendar month's share of a category's net trailing units."""
-    from shelfwise.operators.categories import category_seasonality as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
+    return CA.category_seasonality(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def approx_quantity_percentiles(spark: SparkSession, base_dir: str, as_of=None,
                                 months: int = DEFAULT_MONTHS) -> DataFrame:
     """Approximate median, 90th and 99th percentile of units per line by category."""
-    from shelfwise.operators.categories import approx_quantity_percentiles as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
+    return CA.approx_quantity_percentiles(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
 
 
 def sampled_category_units(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Net units per category estimated from a reproducible sample of lines."""
-    from shelfwise.operators.categories import sampled_category_units as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.sku_catalog, fraction, seed)
+    return CA.sampled_category_units(t.order_items, t.variants, t.sku_catalog, fraction, seed)
 
 
 def approx_distinct_orders_per_base_sku(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct shop orders per base SKU."""
-    from shelfwise.operators.categories import approx_distinct_orders_per_base_sku as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants)
+    return CA.approx_distinct_orders_per_base_sku(t.order_items, t.variants)
 
 
 def heavy_hitter_variants(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Variants holding at least one percent of all distinct sales lines."""
-    from shelfwise.operators.categories import heavy_hitter_variants as build
-
-    return build(Tables(spark, base_dir).order_items, share)
+    return CA.heavy_hitter_variants(Tables(spark, base_dir).order_items, share)
 
 
 def sku_alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SKU spellings grouped transitively by shared product ids and normalised text."""
-    from shelfwise.operators.graph import sku_alias_groups as build
-
     t = Tables(spark, base_dir)
-    return build(t.variants, t.products)
+    return G.sku_alias_groups(t.variants, t.products)
 
 
 # ---------------------------------------------------------------- streams (final table after all input)
@@ -517,58 +490,42 @@ def sku_alias_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_order_items_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream sales lines into a table holding each line once; return the table."""
-    from shelfwise.streaming.jobs import order_items_dedup_stream
-
-    return order_items_dedup_stream(spark, base_dir)
+    return SJ.order_items_dedup_stream(spark, base_dir)
 
 
 def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream net units per base SKU, size code and month; return the current table."""
-    from shelfwise.streaming.jobs import monthly_sales_stream
-
-    return monthly_sales_stream(spark, base_dir)
+    return SJ.monthly_sales_stream(spark, base_dir)
 
 
 def stream_hourly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream lines and units per base SKU and UTC hour; return the current table."""
-    from shelfwise.streaming.jobs import hourly_sales_stream
-
-    return hourly_sales_stream(spark, base_dir)
+    return SJ.hourly_sales_stream(spark, base_dir)
 
 
 def stream_hourly_sales_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream hourly sales windows closed after a lateness bound; return them."""
-    from shelfwise.streaming.jobs import hourly_sales_watermarked_stream
-
-    return hourly_sales_watermarked_stream(spark, base_dir)
+    return SJ.hourly_sales_watermarked_stream(spark, base_dir)
 
 
 def stream_inventory_current_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream stock snapshots into current units per product and warehouse."""
-    from shelfwise.streaming.jobs import inventory_current_stock_stream
-
-    return inventory_current_stock_stream(spark, base_dir)
+    return SJ.inventory_current_stock_stream(spark, base_dir)
 
 
 def stream_purchase_orders_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream purchase order versions into the current-orders table; return it."""
-    from shelfwise.streaming.jobs import purchase_orders_upsert_stream
-
-    return purchase_orders_upsert_stream(spark, base_dir)
+    return SJ.purchase_orders_upsert_stream(spark, base_dir)
 
 
 def stream_open_order_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream open order lines into counts per base SKU and size code."""
-    from shelfwise.streaming.jobs import open_order_counts_stream
-
-    return open_order_counts_stream(spark, base_dir)
+    return SJ.open_order_counts_stream(spark, base_dir)
 
 
 def stream_sync_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream per-day line counts and arrival lags of sales lines."""
-    from shelfwise.streaming.jobs import sync_lag_monitor_stream
-
-    return sync_lag_monitor_stream(spark, base_dir)
+    return SJ.sync_lag_monitor_stream(spark, base_dir)
 
 
 # ---------------------------------------------------------------- history backfill
@@ -578,15 +535,13 @@ def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None,
                                  months: int = DEFAULT_MONTHS, open_since=DEFAULT_OPEN_SINCE,
                                  table_root: str | None = None, resume: bool = True) -> DataFrame:
     """Per-size metrics for every as-of date in ``[start, end]`` (default: the week up to the data's present)."""
-    from shelfwise.operators.backfill import read_backfill, run_backfill
-
     last = resolve_as_of(spark, base_dir, end)
     first = resolve_as_of(spark, base_dir, start) if start is not None else last - dt.timedelta(days=6)
     key = f"m{months}-o{open_since}"
     root = table_root or table_dir(spark, "tables", "sku_metrics_history", base_dir) + f"/{key}"
-    run_backfill(*_metric_tables(spark, base_dir), root=root, start=first, end=last, months=months,
+    BF.run_backfill(*_metric_tables(spark, base_dir), root=root, start=first, end=last, months=months,
                  open_since=open_since, resume=resume)
-    return read_backfill(spark, root, first, last)
+    return BF.read_backfill(spark, root, first, last)
 
 
 # ---------------------------------------------------------------- forecasts and learned profiles
@@ -594,23 +549,17 @@ def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None,
 
 def demand_forecast_next_month(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Forecast of net units per base SKU and size for the month after the as-of date."""
-    from shelfwise.operators.forecast import demand_forecast_next_month as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
+    return FC.demand_forecast_next_month(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
 
 
 def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base SKU days whose sales deviate strongly from the previous 28 days."""
-    from shelfwise.operators.forecast import sales_anomaly_days as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants)
+    return FC.sales_anomaly_days(t.order_items, t.variants)
 
 
 def size_curve_clusters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Clusters of base SKUs by size-curve shape with each cluster's typical split."""
-    from shelfwise.operators.clusters import size_curve_clusters as build
-
     t = Tables(spark, base_dir)
-    return build(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
+    return CL.size_curve_clusters(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
