@@ -109,6 +109,10 @@ class EpochTable:
     Streaming aggregations in update mode emit the new value of every key
     they touch; ``latest_by_key`` turns the slices into the current table
     by keeping, per key, the row of the newest epoch.
+
+    ``compact`` folds everything committed so far into one snapshot; readers
+    then start from the newest committed snapshot and add only the epochs
+    after it, so the work of a read stays bounded as the stream runs on.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema=None, partition_by: list[str] | None = None):
@@ -117,43 +121,66 @@ class EpochTable:
         self.schema = schema
         self.partition_by = partition_by or []
 
-    def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
+    def _write(self, df: DataFrame, data_dir: str, marker_dir: str, epoch_id: int) -> None:
         attempt = new_version()
-        path = f"{self.root}/_data/epoch={epoch_id:020d}/attempt={attempt}"
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
+        writer.parquet(f"{self.root}/{data_dir}/epoch={epoch_id:020d}/attempt={attempt}")
         marker = self.spark.createDataFrame([(f"{epoch_id:020d} {attempt}",)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.root}/_commits/{epoch_id:020d}-{attempt}")
+        marker.write.mode("errorifexists").text(f"{self.root}/{marker_dir}/{epoch_id:020d}-{attempt}")
 
-    def committed_paths(self) -> list[str]:
-        """Data folder of the newest committed attempt of every epoch, in epoch order."""
+    def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
+        self._write(df, "_data", "_commits", epoch_id)
+
+    def _newest_attempts(self, marker_dir: str) -> dict[int, str]:
         try:
-            markers = self.spark.read.option("recursiveFileLookup", "true").text(f"{self.root}/_commits")
+            markers = self.spark.read.option("recursiveFileLookup", "true").text(f"{self.root}/{marker_dir}")
             lines = [r.value for r in markers.collect()]
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return {}
             raise
-        newest: dict[str, str] = {}
+        newest: dict[int, str] = {}
         for line in lines:
             epoch, attempt = line.split(" ")
-            newest[epoch] = max(attempt, newest.get(epoch, attempt))
-        return [f"{self.root}/_data/epoch={e}/attempt={a}" for e, a in sorted(newest.items())]
+            e = int(epoch)
+            newest[e] = max(attempt, newest.get(e, attempt))
+        return newest
+
+    def snapshot(self) -> tuple[int, str] | None:
+        """(epoch covered, data folder) of the newest committed snapshot, if any."""
+        snaps = self._newest_attempts("_snapshot_commits")
+        if not snaps:
+            return None
+        epoch = max(snaps)
+        return epoch, f"{self.root}/_snapshots/epoch={epoch:020d}/attempt={snaps[epoch]}"
+
+    def committed_paths(self) -> list[str]:
+        """Data folder of the newest committed attempt of every epoch after the snapshot, in order."""
+        snap = self.snapshot()
+        after = snap[0] if snap else -1
+        newest = self._newest_attempts("_commits")
+        return [
+            f"{self.root}/_data/epoch={e:020d}/attempt={a}" for e, a in sorted(newest.items()) if e > after
+        ]
+
+    def _read_path(self, path: str, epoch: int) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path).withColumn("_epoch", F.lit(epoch))
 
     def read(self) -> DataFrame | None:
         """All committed rows, with the epoch number as ``_epoch``; ``None`` before the first commit."""
-        paths = self.committed_paths()
-        if not paths:
-            return None
         frames = []
-        for p in paths:
-            reader = self.spark.read
-            if self.schema is not None:
-                reader = reader.schema(self.schema)
-            epoch = int(p.split("epoch=")[1].split("/")[0])
-            frames.append(reader.parquet(p).withColumn("_epoch", F.lit(epoch)))
+        snap = self.snapshot()
+        if snap is not None:
+            frames.append(self._read_path(snap[1], snap[0]))
+        for p in self.committed_paths():
+            frames.append(self._read_path(p, int(p.split("epoch=")[1].split("/")[0])))
+        if not frames:
+            return None
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -169,3 +196,27 @@ class EpochTable:
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_epoch")).alias("_row")
         )
         return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def pending_epochs(self) -> int:
+        """Committed epochs not yet folded into a snapshot."""
+        return len(self.committed_paths())
+
+    def compact(self, keys: list[str] | None = None) -> int | None:
+        """Fold the snapshot and the epochs after it into a new snapshot; return the epoch it covers.
+
+        With ``keys`` the snapshot keeps the newest row per key (update
+        tables); without, it keeps every row (append tables).
+        """
+        paths = self.committed_paths()
+        if not paths:
+            return None
+        covered = int(paths[-1].split("epoch=")[1].split("/")[0])
+        if keys:
+            data = self.latest_by_key(keys)
+        else:
+            rows = self.read()
+            data = rows.drop("_epoch") if rows is not None else None
+        if data is None:
+            return None
+        self._write(data, "_snapshots", "_snapshot_commits", covered)
+        return covered

@@ -40,6 +40,8 @@ from shelfwise.streaming import stock_state
 cloudpickle.register_pickle_by_value(stock_state)
 
 DEDUP_DELAY = "2 days"
+# Epochs a sink table may collect before a run folds them into a snapshot.
+COMPACT_AFTER = 50
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -95,6 +97,8 @@ def order_items_dedup_stream(
     stream = stream.withColumn("month", F.date_format(utc_date(stream, "created_at"), "yyyy-MM"))
     table = EpochTable(spark, f"{root}/table", schema=stream.schema, partition_by=["month"])
     _run(stream, checkpoint, lambda batch, epoch_id: table.write_epoch(batch, epoch_id), "append")
+    if table.pending_epochs() >= COMPACT_AFTER:
+        table.compact()
     out = table.read()
     cols = list(SCHEMAS["order_items"].fieldNames())
     if out is None:
@@ -109,6 +113,8 @@ def _aggregate_stream(spark, name, base_dir, root, stream, keys):
     root, checkpoint = _locations(spark, name, base_dir, root)
     table = EpochTable(spark, f"{root}/table", schema=stream.schema)
     _run(stream, checkpoint, lambda batch, epoch_id: table.write_epoch(batch, epoch_id))
+    if table.pending_epochs() >= COMPACT_AFTER:
+        table.compact(keys)
     current = table.latest_by_key(keys)
     if current is None:
         return spark.createDataFrame([], stream.schema)

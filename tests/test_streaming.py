@@ -55,7 +55,9 @@ def _duck(src):
     return con
 
 
-def test_monthly_sales_stream_resumes_without_double_counting(spark, scratch, arriving):
+@pytest.mark.parametrize("compact_after", [50, 1])
+def test_monthly_sales_stream_resumes_without_double_counting(spark, scratch, arriving, monkeypatch, compact_after):
+    monkeypatch.setattr(SJ, "COMPACT_AFTER", compact_after)
     src, release, _ = arriving
     root = os.path.join(scratch, "monthly")
     release(0)
