@@ -267,7 +267,7 @@ GROUP BY ALL
 """
 
 HOURLY_SALES_STREAM_SQL = f"""
-SELECT v.base_sku AS sku, date_trunc('hour', o.created_at) AS window_start,
+SELECT v.base_sku AS sku, timezone('UTC', date_trunc('hour', timezone('UTC', o.created_at))) AS window_start,
        count(*) AS lines, CAST(sum(o.item_quantity) AS BIGINT) AS units
 FROM {_DISTINCT_LINES} o JOIN variants v ON o.variant_id = v.id
 GROUP BY ALL
