@@ -40,7 +40,12 @@ def size_curve_clusters(
     seed: int = 7,
 ) -> DataFrame:
     """Cluster of every selling base SKU, its category and the cluster's typical size split."""
-    shares = size_curve_share(order_items, variants, as_of, months)
+    from shelfwise.plans.workspace import shared_dir
+
+    shared_dir(order_items.sparkSession)
+    # One row per (SKU, size label), checkpointed so that listing the labels, training and
+    # assigning clusters read it instead of scanning the sales three times.
+    shares = size_curve_share(order_items, variants, as_of, months).checkpoint(eager=True)
     vectors, labels = size_curve_vectors(shares)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)

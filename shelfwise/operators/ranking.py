@@ -37,16 +37,21 @@ def running_sum(
     out: str = "running",
     descending: bool = True,
     buckets: int = 64,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including each row.
 
     Rows are ordered by ``value`` (descending by default) and then by
     ``tie_breakers``, which must make the order total.  The input is
-    checkpointed to the cluster's shared folder first, so that the quantile
-    pass and the main pass read the same rows without recomputing them.
+    checkpointed to the cluster's shared folder first (unless the caller
+    already did), so that the quantile pass and the main pass read the same
+    rows without recomputing them.
     """
-    shared_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        base = df.checkpoint(eager=True)
+    else:
+        base = df
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(base.approxQuantile(value, probs, 0.001)), reverse=descending)
     v = F.col(value)
