@@ -40,9 +40,28 @@ def _partition_root(root: str, day: dt.date) -> str:
     return f"{root}/as_of={day.isoformat()}"
 
 
+def committed_partitions(spark: SparkSession, root: str) -> dict[dt.date, str]:
+    """Newest committed version of every date partition under ``root``, read in one pass."""
+    try:
+        markers = spark.read.text(f"{root}/as_of=*/_commits/*/*.txt").select(
+            "value", F.input_file_name().alias("path")
+        )
+        rows = markers.collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return {}
+        raise
+    newest: dict[dt.date, str] = {}
+    for r in rows:
+        day = dt.date.fromisoformat(r.path.split("as_of=")[1][:10])
+        newest[day] = max(r.value, newest.get(day, r.value))
+    return newest
+
+
 def finished_dates(spark: SparkSession, root: str, days: list[dt.date]) -> set[dt.date]:
     """Dates of ``days`` that already have a committed partition under ``root``."""
-    return {d for d in days if sinks.current_version(spark, _partition_root(root, d)) is not None}
+    done = committed_partitions(spark, root)
+    return {d for d in days if d in done}
 
 
 class BackfillInputs:
@@ -102,7 +121,8 @@ def run_backfill(
     """
     spark = inventory.sparkSession
     days = date_range(start, end)
-    todo = [d for d in days if not (resume and d in finished_dates(spark, root, [d]))]
+    done = finished_dates(spark, root, days) if resume else set()
+    todo = [d for d in days if d not in done]
     if not todo:
         return []
     inputs = BackfillInputs(inventory, products, variants, purchase_order_details, order_items, open_orders,
@@ -114,14 +134,8 @@ def run_backfill(
 
 def read_backfill(spark: SparkSession, root: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """The committed partitions of ``[start, end]`` as one table with an ``as_of`` column."""
-    frames = []
-    for day in date_range(start, end):
-        part = sinks.read_current(spark, _partition_root(root, day))
-        if part is not None:
-            frames.append(part.select(*BACKFILL_COLUMNS))
-    if not frames:
+    done = committed_partitions(spark, root)
+    paths = [f"{_partition_root(root, d)}/_versions/{done[d]}" for d in date_range(start, end) if d in done]
+    if not paths:
         raise LookupError(f"no committed backfill partitions under {root}")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.read.parquet(*paths).select(*BACKFILL_COLUMNS)
