@@ -10,21 +10,26 @@ OUTPUT_SCHEMA = "product_id bigint, warehouse string, latest_date date, quantity
 
 
 def current_stock(key, batches, state):
-    """Keep, per (product, warehouse), the latest date and the distinct quantities reported on it."""
+    """Keep, per (product, warehouse), the latest date and the distinct quantities reported on it.
+
+    Rows arrive in Arrow chunks; each chunk is reduced with vectorised
+    pandas operations and dropped, so even a pair with a very large number
+    of repeated rows is processed in bounded memory.
+    """
     if state.exists:
         latest, quantities, has_null = state.get
         values = set(quantities)
     else:
         latest, values, has_null = None, set(), False
     for pdf in batches:
-        for d, q in zip(pdf["date"], pdf["quantity"]):
-            if latest is None or d > latest:
-                latest, values, has_null = d, set(), False
-            if d == latest:
-                if q is None or pd.isna(q):
-                    has_null = True
-                else:
-                    values.add(int(q))
+        if pdf.empty:
+            continue
+        newest = pdf["date"].max()
+        if latest is None or newest > latest:
+            latest, values, has_null = newest, set(), False
+        on_latest = pdf.loc[pdf["date"] == latest, "quantity"]
+        has_null = has_null or bool(on_latest.isna().any())
+        values.update(int(q) for q in on_latest.dropna().unique())
     state.update((latest, sorted(values), has_null))
     total = sum(values) if values else None
     yield pd.DataFrame(
