@@ -48,6 +48,12 @@ SELECT m.sku, c.name, c.category, c.cluster, c.gender, c.imageUrl, c.lead_time,
 FROM metrics m LEFT JOIN sku_catalog c ON c.base_sku = m.sku
 """
 
+SKU_METRICS_JSON_EXPORT_SQL_TAIL = (
+    ", cat AS (" + SKU_METRICS_CATALOG_SQL_TAIL + ")\nSELECT CAST(to_json(struct_pack("
+    + ", ".join(f'"{c}" := "{c}"' for c in CATALOG_COLUMNS)
+    + ")) AS VARCHAR) AS json FROM cat\n"
+)
+
 CATALOG_ATTRIBUTE_CONFLICTS_SQL = (
     """
 WITH d AS (SELECT DISTINCT * FROM sku_catalog),

@@ -35,6 +35,14 @@ SELECT * FROM (
 ) WHERE len(items) > 0
 """
 
+PURCHASE_ORDERS_JSON_EXPORT_SQL = """
+SELECT CAST(to_json(struct_pack(id := id, delivery_date := delivery_date, status := status, supplier := supplier,
+  updated_at := strftime(timezone('UTC', updated_at), '%Y-%m-%dT%H:%M:%S.%fZ'),
+  items := list_filter(items, lambda x: x.product_id IS NOT NULL AND x.product_id <> 0))) AS VARCHAR) AS json
+FROM purchase_orders
+WHERE len(list_filter(items, lambda x: x.product_id IS NOT NULL AND x.product_id <> 0)) > 0
+"""
+
 PURCHASE_ORDERS_LATEST_SQL = """
 SELECT DISTINCT ON (id) * FROM purchase_orders ORDER BY id, updated_at DESC
 """

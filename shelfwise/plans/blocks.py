@@ -15,7 +15,7 @@ from shelfwise.functions import dates as D
 from shelfwise.functions import sku as K
 from shelfwise.operators import metrics as M
 from shelfwise.operators import relational as R
-from shelfwise.operators.purchase_orders import pos_with_valid_items
+from shelfwise.operators.purchase_orders import PURCHASE_ORDERS_JSON_EXPORT_SQL, pos_with_valid_items
 from shelfwise.operators.sales import DEFAULT_MONTHS, window_start
 from shelfwise.operators.supply import confirmed_lines
 from shelfwise.plans import jobs
@@ -35,6 +35,14 @@ _AS_OF_SQL = "(SELECT CAST(max(date) + 1 AS DATE) FROM inventory WHERE warehouse
 
 SCAN_TABLE_SQL = "SELECT * FROM order_items"
 SCAN_NESTED_TABLE_SQL = "SELECT * FROM purchase_orders"
+JSON_RECORDS_SQL = (
+    "WITH "
+    + M._METRICS_CTES
+    + "SELECT CAST(to_json(struct_pack("
+    + ", ".join(f'"{c}" := "{c}"' for c in M.OUTPUT_COLUMNS)
+    + ")) AS VARCHAR) AS json FROM metrics\n"
+)
+JSON_NESTED_RECORDS_SQL = PURCHASE_ORDERS_JSON_EXPORT_SQL
 PROJECT_ALIAS_SQL = "SELECT id AS product_id, sku FROM products"
 PROJECT_EXCEPT_SQL = """
 SELECT * EXCLUDE (items),
