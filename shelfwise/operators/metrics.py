@@ -177,6 +177,34 @@ FROM pick
 """
 )
 
+REORDER_SUGGESTIONS_SQL = (
+    "WITH "
+    + _METRICS_CTES
+    + """,
+rec AS (SELECT sku, size, sum(item_quantity) AS r FROM sl
+        WHERE day >= DATE '$as_of' - INTERVAL 56 DAY AND day < DATE '$as_of' GROUP BY ALL),
+pick AS (
+  SELECT DISTINCT ON ("""
+    + _METRIC_KEY
+    + """) m.*, rec.r / 8.0 AS weekly_rate
+  FROM metrics_raw m LEFT JOIN rec ON m.sku = rec.sku AND m.raw_size = rec.size
+  ORDER BY """
+    + _METRIC_KEY
+    + """, m.raw_size
+),
+lead AS (SELECT base_sku, max(lead_time) AS lead_time FROM sku_catalog GROUP BY base_sku),
+plan AS (
+  SELECT p.sku, p.size, p.product_id, p.weekly_rate, l.lead_time AS lead_time_days,
+         p.available_count + p.purchased_count AS position,
+         CAST(greatest(0, ceil(greatest(coalesce(p.weekly_rate, 0), 0)
+              * (coalesce(l.lead_time, 0) / 7.0 + $safety_weeks)
+              - (p.available_count + p.purchased_count))) AS BIGINT) AS reorder_units
+  FROM pick p LEFT JOIN lead l ON l.base_sku = p.sku
+)
+SELECT * FROM plan WHERE reorder_units > 0
+"""
+)
+
 
 def _check_sku_id(sku_id: str | None) -> str:
     if sku_id is None or sku_id == "":
@@ -503,3 +531,42 @@ def stock_projection_weekly(
         F.element_at(F.col("_weekly_in"), F.col("pos") + 1).alias("inbound"),
         "projected",
     )
+
+
+def reorder_suggestions(
+    inventory: DataFrame,
+    products: DataFrame,
+    variants: DataFrame,
+    purchase_order_details: DataFrame,
+    order_items: DataFrame,
+    open_orders: DataFrame,
+    sku_catalog: DataFrame,
+    as_of: dt.date | str | None = None,
+    months: int = DEFAULT_MONTHS,
+    open_since: dt.date | str = DEFAULT_OPEN_SINCE,
+    safety_weeks: float = 2.0,
+    recent_days: int = 56,
+) -> DataFrame:
+    """Units to order per size so that stock plus confirmed inbound covers lead time plus a safety margin.
+
+    Demand is the recent weekly sales rate (as in ``weeks_of_cover``, never
+    negative); the cover target is the base SKU's catalogue lead time (the
+    longest if listed twice, 0 if unknown) plus ``safety_weeks``.  Only
+    sizes that need an order are returned.
+    """
+    rows = _cover(
+        inventory, products, variants, purchase_order_details, order_items, open_orders,
+        as_of, months, open_since, recent_days,
+    )
+    lead = bounded_broadcast(
+        sku_catalog.groupBy(F.col("base_sku").alias("_lead_sku")).agg(F.max("lead_time").alias("lead_time_days"))
+    )
+    joined = rows.join(lead, F.col("sku") == F.col("_lead_sku"), "left")
+    position = F.col("available_count") + F.col("purchased_count")
+    demand = F.greatest(F.coalesce(F.col("weekly_rate"), F.lit(0.0)), F.lit(0.0))
+    target = demand * (F.coalesce(F.col("lead_time_days"), F.lit(0)) / F.lit(7.0) + F.lit(float(safety_weeks)))
+    units = F.greatest(F.lit(0), F.ceil(target - position)).cast("long")
+    return joined.select(
+        "sku", "size", "product_id", "weekly_rate", "lead_time_days", position.alias("position"),
+        units.alias("reorder_units"),
+    ).where(F.col("reorder_units") > 0)

@@ -352,6 +352,13 @@ def stock_projection_weekly(spark: SparkSession, base_dir: str, as_of=None) -> D
     return M.stock_projection_weekly(*_metric_tables(spark, base_dir), day)
 
 
+def reorder_suggestions(spark: SparkSession, base_dir: str, as_of=None, safety_weeks: float = 2.0) -> DataFrame:
+    """Units to order per size so that stock plus inbound covers lead time plus safety weeks."""
+    day = resolve_as_of(spark, base_dir, as_of)
+    t = Tables(spark, base_dir)
+    return M.reorder_suggestions(*_metric_tables(spark, base_dir), t.sku_catalog, day, safety_weeks=safety_weeks)
+
+
 # ---------------------------------------------------------------- catalogue table and exports
 
 
