@@ -56,3 +56,27 @@ def test_upcoming_lines_prune_to_used_fields(spark, test_data_dir):
     plan = _plan(upcoming_po_lines(read_table(spark, _folder(test_data_dir), "purchase_orders"), AS_OF))
     assert "GreaterThanOrEqual(delivery_date,2025-06-15)" in plan
     assert "supplier" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+WINDOWED_JOBS = [
+    lambda s, d: jobs.sales_rolling_28d(s, d),
+    lambda s, d: jobs.inventory_daily_change(s, d),
+    lambda s, d: jobs.po_status_durations(s, d),
+    lambda s, d: jobs.yoy_monthly_sales(s, d),
+    lambda s, d: jobs.top_selling_skus_per_category(s, d, AS_OF),
+    lambda s, d: jobs.size_curve_share(s, d, AS_OF),
+    lambda s, d: jobs.category_seasonality(s, d, AS_OF),
+    lambda s, d: jobs.sales_anomaly_days(s, d),
+]
+
+
+def test_windows_never_gather_a_table_into_one_task(spark, test_data_dir):
+    for build in WINDOWED_JOBS:
+        plan = _plan(build(spark, _folder(test_data_dir)))
+        assert "Window" in plan
+        assert "SinglePartition" not in plan
+
+
+def test_running_total_windows_are_partitioned_by_bucket(spark, test_data_dir):
+    plan = _plan(jobs.abc_sales_classification(spark, _folder(test_data_dir), AS_OF))
+    assert "hashpartitioning(_bucket" in plan
