@@ -4,8 +4,9 @@ Nodes are the distinct SKU texts of variants and products.  Two SKUs are
 linked when one product id carries both, or when they are equal after
 trimming white space and upper-casing.  Links are emitted as stars (each
 member to its group's smallest SKU), never as all pairs, and the connected
-components come from iterative minimum-label propagation.  Each round is a
-join and an aggregation; the labels are checkpointed to the shared folder
+components come from iterative minimum-label propagation with pointer
+jumping (a node also adopts its label's label), so long chains converge in
+a logarithmic number of rounds.  Each round is a few joins and an aggregation; the labels are checkpointed to the shared folder
 every round so that the lineage stays short and a lost executor only
 recomputes one round.
 """
@@ -49,9 +50,14 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "sku", F.col("label").alias("offer")
         )
         best = offers.groupBy("sku").agg(F.min("offer").alias("offer"))
+        stepped = labels.join(best, "sku", "left").select(
+            "sku", F.least("label", F.coalesce("offer", "label")).alias("label")
+        )
+        # Pointer jumping: a node also takes its label's label, so labels travel twice as far per round.
+        hop = stepped.select(F.col("sku").alias("label"), F.col("label").alias("_hop"))
         updated = (
-            labels.join(best, "sku", "left")
-            .select("sku", F.least("label", F.coalesce("offer", "label")).alias("label"))
+            stepped.join(hop, "label", "left")
+            .select("sku", F.least("label", F.coalesce("_hop", "label")).alias("label"))
             .checkpoint(eager=True)
         )
         changed = updated.join(labels.withColumnRenamed("label", "old"), "sku").where(

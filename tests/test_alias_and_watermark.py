@@ -83,3 +83,13 @@ def test_watermarked_windows_equal_whole_table_windows_for_ordered_input(spark,
     last = max(k[1] for k in whole)
     closed = {k for k in whole if k[1] + dt.timedelta(hours=3) <= last}
     assert closed <= set(emitted)
+
+
+def test_long_alias_chain_forms_one_group(spark):
+    n = 24
+    # Made-up SKUs: product i carries spellings i and i+1, so they form one long path.
+    variants = spark.createDataFrame([(i, f"S{i:04d}") for i in range(n + 1)], "id bigint, sku string")
+    products = spark.createDataFrame([(i, f"S{j:04d}") for i in range(n) for j in (i, i + 1)], "id bigint, sku string")
+    rows = sku_alias_groups(variants, products).collect()
+    assert len(rows) == n + 1
+    assert {(r.group_sku, r.group_size) for r in rows} == {("S0000", n + 1)}
