@@ -150,6 +150,26 @@ WHERE coalesce(c.confirmed_units, 0) - coalesce(o.ordered_units, 0) <> 0
 )
 
 
+SUPPLIER_DELIVERY_DELAY_SQL = (
+    "WITH "
+    + _LATEST_CTE
+    + f""",
+o AS (SELECT id, supplier, CAST(try_strptime(delivery_date, '%Y-%m-%d') AS DATE) AS planned
+      FROM latest WHERE {_VALID_DELIVERY}),
+d AS (SELECT DISTINCT * FROM purchase_order_details
+      WHERE regexp_full_match(confirmed_delivery_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        AND try_strptime(confirmed_delivery_date, '%Y-%m-%d') IS NOT NULL),
+j AS (SELECT o.supplier, CAST(date_trunc('month', o.planned) AS DATE) AS month,
+             CAST(CAST(try_strptime(d.confirmed_delivery_date, '%Y-%m-%d') AS DATE) - o.planned AS INTEGER) AS delay
+      FROM d JOIN o ON d.purchase_order_id = o.id)
+SELECT supplier, month, count(*) AS lines, count(*) FILTER (WHERE delay > 0) AS late_lines,
+       avg(delay) AS avg_delay_days, max(delay) AS max_delay_days,
+       (count(*) FILTER (WHERE delay > 0)) / count(*) AS late_share
+FROM j GROUP BY supplier, month
+"""
+)
+
+
 def _is_real_item(item: F.Column) -> F.Column:
     return item["product_id"].isNotNull() & (item["product_id"] != 0)
 
@@ -339,3 +359,37 @@ def po_detail_reconciliation(latest: DataFrame, details: DataFrame) -> DataFrame
         (c_units - o_units).alias("diff"),
     )
     return out.where(F.col("diff") != 0)
+
+
+def supplier_delivery_delay(latest: DataFrame, details: DataFrame) -> DataFrame:
+    """Days between planned and supplier-confirmed delivery, per supplier and planned month.
+
+    Planned dates come from the current version of each order, confirmed
+    dates from the distinct supplier lines; both must be real ``YYYY-MM-DD``
+    dates.  The orders side is one row per order and is broadcast after a
+    size check; the supplier lines are aggregated after the join.
+    """
+    from shelfwise.operators.joins import bounded_broadcast
+
+    planned = iso_date(F.col("delivery_date"))
+    orders = bounded_broadcast(
+        latest.select(F.col("id").alias("purchase_order_id"), "supplier", planned.alias("planned"))
+        .where(F.col("planned").isNotNull())
+    )
+    lines = (
+        details.distinct()
+        .select("purchase_order_id", iso_date(F.col("confirmed_delivery_date")).alias("confirmed"))
+        .where(F.col("confirmed").isNotNull())
+    )
+    delay = F.datediff(F.col("confirmed"), F.col("planned"))
+    joined = lines.join(orders, "purchase_order_id").select(
+        "supplier", F.trunc("planned", "month").alias("month"), delay.alias("delay")
+    )
+    late = F.col("delay") > 0
+    return joined.groupBy("supplier", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(late, 1)).alias("late_lines"),
+        F.avg("delay").alias("avg_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+        (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
+    )

@@ -236,6 +236,12 @@ def po_delivery_date_audit(spark: SparkSession, base_dir: str, out_dir: str | No
     return sinks.read_current(spark, root)
 
 
+def supplier_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between planned and supplier-confirmed delivery per supplier and planned month."""
+    t = Tables(spark, base_dir)
+    return PO.supplier_delivery_delay(_latest_orders(spark, base_dir), t.purchase_order_details)
+
+
 def po_detail_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered against supplier-confirmed units per order, base SKU and size label."""
     t = Tables(spark, base_dir)
