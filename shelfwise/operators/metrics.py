@@ -205,6 +205,35 @@ SELECT * FROM plan WHERE reorder_units > 0
 """
 )
 
+DAYS_OF_INVENTORY_SQL = """
+WITH latest AS (SELECT max(date) AS d FROM inventory WHERE warehouse IS NOT NULL),
+inv AS (
+  SELECT v.base_sku AS sku, i.date, i.quantity
+  FROM inventory i JOIN products p ON i.product_id = p.id JOIN variants v ON p.sku = v.sku
+  WHERE i.warehouse IS NOT NULL AND i.date > (SELECT d FROM latest) - INTERVAL ($days) DAY
+    AND i.date <= (SELECT d FROM latest)
+),
+snapshot_days AS (SELECT count(DISTINCT date) AS n FROM inventory
+                  WHERE warehouse IS NOT NULL AND date > (SELECT d FROM latest) - INTERVAL ($days) DAY),
+stock AS (SELECT sku, sum(quantity) AS units FROM inv GROUP BY sku),
+sold AS (
+  SELECT v.base_sku AS sku, sum(o.item_quantity) AS units
+  FROM order_items o JOIN variants v ON o.variant_id = v.id
+  WHERE CAST(timezone('UTC', o.created_at) AS DATE) > (SELECT d FROM latest) - INTERVAL ($days) DAY
+    AND CAST(timezone('UTC', o.created_at) AS DATE) <= (SELECT d FROM latest)
+  GROUP BY ALL
+),
+k AS (SELECT sku FROM stock UNION SELECT sku FROM sold)
+SELECT k.sku,
+       coalesce(stock.units, 0) / (SELECT n FROM snapshot_days) AS avg_stock,
+       coalesce(sold.units, 0) / $days.0 AS daily_sales,
+       CASE WHEN coalesce(sold.units, 0) > 0
+            THEN (coalesce(stock.units, 0) / (SELECT n FROM snapshot_days)) / (sold.units / $days.0) END
+         AS days_of_inventory
+FROM k LEFT JOIN stock ON stock.sku IS NOT DISTINCT FROM k.sku LEFT JOIN sold ON sold.sku IS NOT DISTINCT FROM k.sku
+WHERE k.sku IS NOT NULL
+"""
+
 
 def _check_sku_id(sku_id: str | None) -> str:
     if sku_id is None or sku_id == "":
@@ -570,3 +599,52 @@ def reorder_suggestions(
         "sku", "size", "product_id", "weekly_rate", "lead_time_days", position.alias("position"),
         units.alias("reorder_units"),
     ).where(F.col("reorder_units") > 0)
+
+
+def days_of_inventory(
+    inventory: DataFrame, products: DataFrame, variants: DataFrame, order_items: DataFrame, days: int = 28
+) -> DataFrame:
+    """Average on-hand units over the last ``days`` snapshot days against average daily net sales.
+
+    The window is the ``days`` calendar days ending on the table-wide
+    latest snapshot date.  Average stock divides the units of the window's
+    snapshots (rows naming a warehouse, matched to sizes as in the
+    per-size report) by the number of snapshot dates in the window; daily
+    sales divide the window's net units by ``days``.  ``days_of_inventory``
+    is NULL without positive sales.  Stock and sales are combined with one
+    union and one aggregation per base SKU.
+    """
+    from shelfwise.operators.sales import sales_lines
+    from shelfwise.operators.stock import latest_inventory_date, product_sizes
+
+    latest = latest_inventory_date(inventory).scalar()
+    first = F.date_sub(latest, days - 1)
+    in_window = F.col("date").between(first, latest)
+    warehouse_rows = inventory.where(F.col("warehouse").isNotNull() & in_window)
+    snapshot_days = warehouse_rows.agg(F.countDistinct("date")).scalar()
+    mapping = bounded_broadcast(product_sizes(products, variants))
+    stock = (
+        warehouse_rows.join(mapping, "product_id")
+        .groupBy("sku")
+        .agg(F.sum("quantity").alias("stock_units"))
+    )
+    sold = (
+        sales_lines(order_items, variants)
+        .where(F.col("day").between(first, latest))
+        .groupBy("sku")
+        .agg(F.sum("item_quantity").alias("sold_units"))
+    )
+    combined = (
+        stock.unionByName(sold, allowMissingColumns=True)
+        .where(F.col("sku").isNotNull())
+        .groupBy("sku")
+        .agg(F.max("stock_units").alias("stock_units"), F.max("sold_units").alias("sold_units"))
+    )
+    avg_stock = F.coalesce(F.col("stock_units"), F.lit(0)) / snapshot_days
+    daily = F.coalesce(F.col("sold_units"), F.lit(0)) / F.lit(float(days))
+    return combined.select(
+        "sku",
+        avg_stock.alias("avg_stock"),
+        daily.alias("daily_sales"),
+        F.when(F.col("sold_units") > 0, avg_stock / daily).alias("days_of_inventory"),
+    )

@@ -358,6 +358,12 @@ def stock_projection_weekly(spark: SparkSession, base_dir: str, as_of=None) -> D
     return M.stock_projection_weekly(*_metric_tables(spark, base_dir), day)
 
 
+def days_of_inventory(spark: SparkSession, base_dir: str, days: int = 28) -> DataFrame:
+    """Average stock over the last 28 snapshot days against average daily net sales, per base SKU."""
+    t = Tables(spark, base_dir)
+    return M.days_of_inventory(t.inventory, t.products, t.variants, t.order_items, days)
+
+
 def reorder_suggestions(spark: SparkSession, base_dir: str, as_of=None, safety_weeks: float = 2.0) -> DataFrame:
     """Units to order per size so that stock plus inbound covers lead time plus safety weeks."""
     day = resolve_as_of(spark, base_dir, as_of)
