@@ -481,6 +481,14 @@ def approx_quantity_percentiles(spark: SparkSession, base_dir: str, as_of=None,
     return CA.approx_quantity_percentiles(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
 
 
+def sell_through_by_season(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Units sold against units sold plus units on hand, per catalogue season."""
+    t = Tables(spark, base_dir)
+    return CA.sell_through_by_season(
+        t.order_items, t.variants, t.inventory, t.products, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months
+    )
+
+
 def sampled_category_units(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Net units per category estimated from a reproducible sample of lines."""
     t = Tables(spark, base_dir)
