@@ -170,6 +170,26 @@ FROM j GROUP BY supplier, month
 )
 
 
+SUPPLIER_FILL_RATE_SQL = (
+    "WITH "
+    + _LATEST_CTE
+    + f""",
+o AS (SELECT id, supplier,
+             CASE WHEN {_VALID_DELIVERY}
+                  THEN CAST(date_trunc('month', CAST(try_strptime(delivery_date, '%Y-%m-%d') AS DATE)) AS DATE) END AS month,
+             {_OPEN_UNITS} AS ordered
+      FROM latest),
+c AS (SELECT purchase_order_id, sum(quantity) AS confirmed
+      FROM (SELECT DISTINCT * FROM purchase_order_details) GROUP BY purchase_order_id)
+SELECT o.supplier, o.month, count(*) AS orders, CAST(sum(o.ordered) AS BIGINT) AS ordered_units,
+       CAST(coalesce(sum(c.confirmed), 0) AS BIGINT) AS confirmed_units,
+       CASE WHEN sum(o.ordered) > 0 THEN coalesce(sum(c.confirmed), 0) / sum(o.ordered) END AS fill_rate
+FROM o LEFT JOIN c ON c.purchase_order_id = o.id
+GROUP BY o.supplier, o.month
+"""
+)
+
+
 def _is_real_item(item: F.Column) -> F.Column:
     return item["product_id"].isNotNull() & (item["product_id"] != 0)
 
@@ -393,3 +413,33 @@ def supplier_delivery_delay(latest: DataFrame, details: DataFrame) -> DataFrame:
         F.max("delay").alias("max_delay_days"),
         (F.count(F.when(late, 1)) / F.count(F.lit(1))).alias("late_share"),
     )
+
+
+def supplier_fill_rate(latest: DataFrame, details: DataFrame) -> DataFrame:
+    """Supplier-confirmed units against ordered units of the current orders, per supplier and planned month.
+
+    Ordered units are the real product lines of each current order;
+    confirmed units are the distinct supplier lines of the order.  Orders
+    without a valid planned date form the NULL month.  The supplier lines
+    are reduced to one row per order before the join.
+    """
+    orders = latest.select(
+        "id",
+        "supplier",
+        F.trunc(iso_date(F.col("delivery_date")), "month").alias("month"),
+        open_units(F.col("items")).alias("ordered"),
+    )
+    confirmed = (
+        details.distinct()
+        .groupBy(F.col("purchase_order_id").alias("id"))
+        .agg(F.sum("quantity").alias("confirmed"))
+    )
+    joined = orders.join(confirmed, "id", "left")
+    ordered_units = F.sum("ordered")
+    confirmed_units = F.coalesce(F.sum("confirmed"), F.lit(0).cast("long"))
+    return joined.groupBy("supplier", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        ordered_units.alias("ordered_units"),
+        confirmed_units.alias("confirmed_units"),
+        F.when(ordered_units > 0, confirmed_units / ordered_units).alias("fill_rate"),
+    )

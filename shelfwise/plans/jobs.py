@@ -242,6 +242,12 @@ def supplier_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     return PO.supplier_delivery_delay(_latest_orders(spark, base_dir), t.purchase_order_details)
 
 
+def supplier_fill_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Supplier-confirmed against ordered units of current orders, per supplier and planned month."""
+    t = Tables(spark, base_dir)
+    return PO.supplier_fill_rate(_latest_orders(spark, base_dir), t.purchase_order_details)
+
+
 def po_detail_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered against supplier-confirmed units per order, base SKU and size label."""
     t = Tables(spark, base_dir)
