@@ -152,6 +152,29 @@ SELECT sku, size_label, units, units / sum(units) OVER (PARTITION BY sku) AS sha
 """
 )
 
+SIZE_CURVE_DRIFT_SQL = """
+WITH l AS (
+  SELECT v.base_sku AS sku,
+         CASE substring(v.sku, 10) WHEN '385' THEN '38.5' WHEN '395' THEN '39.5' WHEN '425' THEN '42.5'
+              WHEN '435' THEN '43.5' ELSE substring(v.sku, 10) END AS size_label,
+         o.item_quantity AS q,
+         CAST(timezone('UTC', o.created_at) AS DATE) >= DATE '$as_of' - INTERVAL 12 MONTH AS recent
+  FROM order_items o JOIN variants v ON o.variant_id = v.id
+  WHERE CAST(timezone('UTC', o.created_at) AS DATE) >= DATE '$as_of' - INTERVAL 24 MONTH
+    AND CAST(timezone('UTC', o.created_at) AS DATE) < DATE '$as_of'
+    AND o.item_quantity > 0 AND v.base_sku IS NOT NULL AND substring(v.sku, 10) IS NOT NULL
+),
+g AS (SELECT sku, size_label, sum(q) FILTER (WHERE NOT recent) AS prior_units,
+             sum(q) FILTER (WHERE recent) AS recent_units FROM l GROUP BY ALL),
+t AS (SELECT sku, sum(prior_units) AS prior_total, sum(recent_units) AS recent_total FROM g GROUP BY sku)
+SELECT g.sku, g.size_label,
+       CASE WHEN t.prior_total > 0 THEN coalesce(g.prior_units, 0) / t.prior_total END AS prior_share,
+       CASE WHEN t.recent_total > 0 THEN coalesce(g.recent_units, 0) / t.recent_total END AS recent_share,
+       CASE WHEN t.prior_total > 0 AND t.recent_total > 0
+            THEN coalesce(g.recent_units, 0) / t.recent_total - coalesce(g.prior_units, 0) / t.prior_total END AS drift
+FROM g JOIN t ON g.sku = t.sku
+"""
+
 BASKET_SIZE_DISTRIBUTION_SQL = """
 WITH d AS (SELECT DISTINCT id, order_id, item_quantity FROM order_items),
 o AS (SELECT order_id, count(*) AS line_count, sum(item_quantity) AS units FROM d GROUP BY order_id)
@@ -466,3 +489,47 @@ def late_sales_restatement(order_items: DataFrame, close_days: int = 3) -> DataF
         F.coalesce(F.sum(F.when(late, F.col("item_quantity"))), F.lit(0).cast("long")).alias("late_units"),
         F.count(F.when(late, 1)).alias("late_lines"),
     )
+
+
+def size_curve_drift(order_items: DataFrame, variants: DataFrame, as_of=None) -> DataFrame:
+    """Each size label's share of a base SKU's positive units: last twelve months against the twelve before.
+
+    Both periods end before the as-of date.  A share is NULL when the SKU
+    sold nothing in that period; ``drift`` (recent minus prior share) is
+    NULL unless both periods have sales.  One scan and two aggregations:
+    per (SKU, label) with both periods as conditional sums, then the SKU
+    totals from a window over those rows (a SKU's labels, never the data).
+    """
+    from pyspark.sql import Window
+
+    from shelfwise.functions.sku import size_label
+
+    day = as_date(as_of)
+    middle = add_months(day, -12)
+    lines = (
+        sales_lines(order_items, variants, add_months(day, -24))
+        .where(
+            (F.col("day") < F.lit(day))
+            & (F.col("item_quantity") > 0)
+            & F.col("sku").isNotNull()
+            & F.col("size").isNotNull()
+        )
+    )
+    recent = F.col("day") >= F.lit(middle)
+    per_label = lines.groupBy("sku", size_label(F.col("size")).alias("size_label")).agg(
+        F.sum(F.when(~recent, F.col("item_quantity"))).alias("prior_units"),
+        F.sum(F.when(recent, F.col("item_quantity"))).alias("recent_units"),
+    )
+    w = Window.partitionBy("sku")
+    prior_total = F.sum("prior_units").over(w)
+    recent_total = F.sum("recent_units").over(w)
+    zero = F.lit(0)
+    prior_share = F.when(prior_total > 0, F.coalesce(F.col("prior_units"), zero) / prior_total)
+    recent_share = F.when(recent_total > 0, F.coalesce(F.col("recent_units"), zero) / recent_total)
+    return per_label.select(
+        "sku",
+        "size_label",
+        prior_share.alias("prior_share"),
+        recent_share.alias("recent_share"),
+        (recent_share - prior_share).alias("drift"),
+    )

@@ -149,6 +149,12 @@ def size_curve_share(spark: SparkSession, base_dir: str, as_of=None, months: int
     return S.size_curve_share(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
 
 
+def size_curve_drift(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Size-label shares of each base SKU in the last twelve months against the twelve before."""
+    t = Tables(spark, base_dir)
+    return S.size_curve_drift(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of))
+
+
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of shop orders and their units by count of distinct lines."""
     return S.basket_size_distribution(Tables(spark, base_dir).order_items)
