@@ -501,6 +501,15 @@ def sell_through_by_season(spark: SparkSession, base_dir: str, as_of=None, month
     )
 
 
+def markdown_candidates(spark: SparkSession, base_dir: str, as_of=None, max_sell_through: float = 0.3) -> DataFrame:
+    """Base SKUs of ended seasons still holding stock with low sell-through."""
+    t = Tables(spark, base_dir)
+    return CA.markdown_candidates(
+        t.order_items, t.variants, t.inventory, t.products, t.sku_catalog, resolve_as_of(spark, base_dir, as_of),
+        max_sell_through=max_sell_through,
+    )
+
+
 def sampled_category_units(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Net units per category estimated from a reproducible sample of lines."""
     t = Tables(spark, base_dir)
