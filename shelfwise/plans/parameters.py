@@ -11,6 +11,11 @@ from shelfwise.operators.stock import latest_inventory_date
 from shelfwise.sources.tables import read_table
 
 
+# The data's present per exact inventory file list: Parquet files are immutable, so new
+# snapshots arrive as new files and give a new key.
+_PRESENT: dict[tuple, dt.date] = {}
+
+
 def data_as_of(spark: SparkSession, base_dir: str) -> dt.date:
     """The data's present: the day after the latest warehouse stock snapshot.
 
@@ -19,9 +24,16 @@ def data_as_of(spark: SparkSession, base_dir: str) -> dt.date:
     data makes a rerun over the same tables reproducible; today's UTC date
     is used when the inventory holds no warehouse row.
     """
-    row = latest_inventory_date(read_table(spark, base_dir, "inventory")).first()
+    inventory = read_table(spark, base_dir, "inventory")
+    key = tuple(sorted(inventory.inputFiles()))
+    if key in _PRESENT:
+        return _PRESENT[key]
+    row = latest_inventory_date(inventory).first()
     latest = row["max_date"] if row else None
-    return latest + dt.timedelta(days=1) if latest else today_utc()
+    if not latest:
+        return today_utc()
+    _PRESENT[key] = latest + dt.timedelta(days=1)
+    return _PRESENT[key]
 
 
 def resolve_as_of(spark: SparkSession, base_dir: str, as_of: dt.date | str | None) -> dt.date:
