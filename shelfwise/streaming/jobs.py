@@ -5,9 +5,9 @@ new data; ``max_files`` bounds a micro-batch).  Every job keeps a
 checkpoint under the shared folder and resumes from it after a stop; sinks
 are ``EpochTable``s (or the versioned current-orders table), so a batch
 replayed after a restart never counts twice.  Jobs run with an
-``availableNow`` trigger: they process what has arrived and stop, which is
-how a scheduler runs them; the same query runs continuously with a
-processing-time trigger.
+``availableNow`` trigger: they process what has arrived and stop; a
+scheduler reruns them, and every run resumes from the checkpoint where the
+previous one ended.
 
 Sales lines are counted once per id.  Copies of a line are exact, so they
 share ``synced_at``; de-duplicating within a watermark on ``synced_at``
