@@ -61,3 +61,15 @@ def test_bounded_broadcast_respects_its_bound(spark):
     small = spark.range(10)
     assert "broadcast" in bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
     assert bounded_broadcast(small, 9) is small
+
+
+def test_broadcast_check_is_redone_when_files_change(spark, scratch):
+    import os
+
+    folder = os.path.join(scratch, "dim")
+    spark.range(5).write.parquet(os.path.join(folder, "a"))
+    first = spark.read.parquet(os.path.join(folder, "*"))
+    assert bounded_broadcast(first, 5) is not first
+    spark.range(5, 10).write.parquet(os.path.join(folder, "b"))
+    grown = spark.read.parquet(os.path.join(folder, "*"))
+    assert bounded_broadcast(grown, 5) is grown
