@@ -100,3 +100,22 @@ def test_append_epoch_table_compaction_keeps_every_row(spark, scratch):
     assert table.compact() == 2
     table.write_epoch(spark.createDataFrame([(99,)], "id bigint"), 3)
     assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11, 12, 20, 21, 22, 99]
+
+
+def test_upcoming_lines_export_is_sorted_and_keeps_nulls(spark, scratch):
+    from shelfwise.plans import jobs
+
+    folder = os.path.join(scratch, "tables")
+    E.purchase_orders(spark).withColumn("supplier", F.lit(None).cast("string")).withColumn(
+        "updated_at", F.lit(dt.datetime(2025, 6, 1, tzinfo=dt.timezone.utc))
+    ).select("id", "delivery_date", "items", "status", "supplier", "updated_at").write.parquet(
+        os.path.join(folder, "purchase_orders.parquet")
+    )
+    out = os.path.join(scratch, "export")
+    jobs.upcoming_po_lines(spark, folder, E.AS_OF, out_dir=out)
+    files = sorted(f for f in os.listdir(out) if f.endswith(".json"))
+    docs = [json.loads(line) for f in files for line in open(os.path.join(out, f))]
+    keys = [(d["delivery_date"], d["id"]) for d in docs]
+    assert keys == sorted(keys) and len(docs) == 6
+    assert docs[0] == {"id": 1, "delivery_date": "2025-06-15", "product_id": 0, "sku": "FREIGHT", "size": None,
+                       "quantity": 1}
