@@ -82,7 +82,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     )
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__text_key"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__removed", i))
-    return keyed.join(marks, same, "left").select(
+    # The marks grow with the corpus, so texts and marks are merged by key at every size.
+    return keyed.join(marks.hint("merge"), same, "left").select(
         *[
             F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
             if name == "text"
