@@ -301,7 +301,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
             )
 
     texts = documents.select("doc_id", "text").withColumn("__text_key", F.xxhash64("text"))
-    found = texts.join(chosen, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")))
+    # Both sides grow with the corpus, so they are merged by key at every size.
+    found = texts.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")))
     members = found.select("class", "label", "text").mapInArrow(gather, "class long, label long, grams binary")
     members = stored(members.dropDuplicates(["class"]), "members")
     links = stored(_verified(members, percent), "links")

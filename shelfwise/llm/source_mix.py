@@ -210,5 +210,6 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
         & F.col("source").eqNullSafe(F.col("__source"))
         & (F.col("__size") == F.col("__plan_size"))
     )
-    repeated = sized.join(stored(copies, "copies"), same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    # Both sides grow with the corpus, so they are merged by key at every size.
+    repeated = sized.join(stored(copies, "copies").hint("merge"), same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
     return repeated.select(*documents.columns)
