@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     keyed = docs.withColumn("__text_key", F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key"))
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    once = keyed.where(~wordless).join(heads, same, "left_semi").dropDuplicates(["doc_id", "__text_key"])
+    once = keyed.where(~wordless).join(heads.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "__text_key"])
     return once.unionByName(keyed.where(wordless)).select(*docs.columns)
 
 
