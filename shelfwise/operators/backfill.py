@@ -6,8 +6,8 @@ therefore reduces the facts once -- sales to one row per (sku, size, day),
 confirmed supply to one row per (sku, size, delivery date) -- checkpoints
 these small tables to the shared folder, and then builds each date from
 them.  Each date is written as its own committed table version, so a
-stopped backfill resumes with the dates that are missing, and a rerun of a
-date replaces it atomically.
+stopped backfill resumes with the dates that it missed, and any other run
+replaces its dates atomically.
 """
 
 from __future__ import annotations
@@ -58,10 +58,31 @@ def committed_partitions(spark: SparkSession, root: str) -> dict[dt.date, str]:
     return newest
 
 
-def finished_dates(spark: SparkSession, root: str, days: list[dt.date]) -> set[dt.date]:
-    """Dates of ``days`` that already have a committed partition under ``root``."""
-    done = committed_partitions(spark, root)
-    return {d for d in days if d in done}
+def _run_markers(spark: SparkSession, root: str) -> list[str]:
+    """Lines ``<version> <start> <end> started`` or ``... finished`` of the runs under ``root``."""
+    try:
+        return [r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{root}/_runs").collect()]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return []
+        raise
+
+
+def _mark_run(spark: SparkSession, root: str, run: str, state: str) -> None:
+    marker = spark.createDataFrame([(f"{run} {state}",)], "value string").coalesce(1)
+    marker.write.mode("errorifexists").text(f"{root}/_runs/{run.replace(' ', '_')}-{state}")
+
+
+def unfinished_run(spark: SparkSession, root: str, days: list[dt.date]) -> str | None:
+    """The newest run over exactly ``days`` if it was stopped before its end."""
+    span = f" {days[0]} {days[-1]} "
+    states: dict[str, set[str]] = {}
+    for line in _run_markers(spark, root):
+        if span in line:
+            run, _, state = line.rpartition(" ")
+            states.setdefault(run, set()).add(state)
+    newest = max(states, default=None)
+    return newest if newest and "finished" not in states[newest] else None
 
 
 class BackfillInputs:
@@ -115,20 +136,26 @@ def run_backfill(
 ) -> list[dt.date]:
     """Write the metrics of every date in ``[start, end]`` under ``root``; return the dates computed.
 
-    With ``resume`` (the default) dates that already have a committed
-    partition are skipped; without it every date is recomputed and its
-    partition replaced.
+    Every date is recomputed and its partition replaced.  Only a run over the
+    same range that was stopped before its end is resumed: then the dates that
+    it had finished are skipped, unless ``resume`` is false.
     """
     spark = inventory.sparkSession
     days = date_range(start, end)
-    done = finished_dates(spark, root, days) if resume else set()
-    todo = [d for d in days if d not in done]
+    run = unfinished_run(spark, root, days) if resume else None
+    done = committed_partitions(spark, root) if run else {}
+    todo = [d for d in days if done.get(d, "") < (run or "~").split(" ")[0]]
+    if run is None:
+        run = f"{sinks.new_version()} {days[0]} {days[-1]}"
+        _mark_run(spark, root, run, "started")
     if not todo:
+        _mark_run(spark, root, run, "finished")
         return []
     inputs = BackfillInputs(inventory, products, variants, purchase_order_details, order_items, open_orders,
                             todo[0], months, open_since)
     for day in todo:
         sinks.write_versioned(inputs.metrics_for(day), _partition_root(root, day))
+    _mark_run(spark, root, run, "finished")
     return todo
 
 
@@ -136,6 +163,7 @@ def read_backfill(spark: SparkSession, root: str, start: dt.date | str, end: dt.
     """The committed partitions of ``[start, end]`` as one table with an ``as_of`` column."""
     done = committed_partitions(spark, root)
     paths = [f"{_partition_root(root, d)}/_versions/{done[d]}" for d in date_range(start, end) if d in done]
-    if not paths:
-        raise LookupError(f"no committed backfill partitions under {root}")
+    missing = [d.isoformat() for d in date_range(start, end) if d not in done]
+    if missing:
+        raise LookupError(f"dates without a committed partition under {root}: {', '.join(missing)}")
     return spark.read.parquet(*paths).select(*BACKFILL_COLUMNS)

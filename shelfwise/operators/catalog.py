@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.sources.schemas import SOLD_MONTH_COLUMNS
 
 CATALOG_COLUMNS = [
@@ -40,20 +39,6 @@ _ATTRIBUTES = [
     "season", "has_half_sizes", "is_mto",
 ]
 
-SKU_METRICS_CATALOG_SQL_TAIL = """
-SELECT m.sku, c.name, c.category, c.cluster, c.gender, c.imageUrl, c.lead_time, c.purchase_price, c.class,
-       m.size, m.available_count, m.purchased_count, m.sold_last_24_months, m.open_orders_quantity,
-       c.has_half_sizes, c.is_mto, c.season, m.product_id,
-""" + ", ".join(f"m.{c}" for c in SOLD_MONTH_COLUMNS) + """
-FROM metrics m LEFT JOIN sku_catalog c ON c.base_sku = m.sku
-"""
-
-SKU_METRICS_JSON_EXPORT_SQL_TAIL = (
-    ", cat AS (" + SKU_METRICS_CATALOG_SQL_TAIL + ")\nSELECT CAST(to_json(struct_pack("
-    + ", ".join(f'"{c}" := "{c}"' for c in CATALOG_COLUMNS)
-    + ")) AS VARCHAR) AS json FROM cat\n"
-)
-
 CATALOG_ATTRIBUTE_CONFLICTS_SQL = (
     """
 WITH d AS (SELECT DISTINCT * FROM sku_catalog),
@@ -81,7 +66,7 @@ def sku_metrics_catalog(metrics: DataFrame, sku_catalog: DataFrame) -> DataFrame
     Several catalogue rows give one output row each; none gives NULL
     attributes.  Columns follow the stored table's order.
     """
-    attrs = bounded_broadcast(sku_catalog.select(F.col("base_sku").alias("sku"), *_ATTRIBUTES))
+    attrs = sku_catalog.select(F.col("base_sku").alias("sku"), *_ATTRIBUTES)
     return metrics.join(attrs, "sku", "left").select(*CATALOG_COLUMNS)
 
 

@@ -14,7 +14,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.sales import DEFAULT_MONTHS, size_curve_share
 
 
@@ -50,12 +49,12 @@ def size_curve_clusters(
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors)
     centres = [
-        (i, {label: float(v) for label, v in zip(labels, c) if v >= 0.001})
+        (i, {label: float(v) for label, v in zip(labels, c) if v > 0})
         for i, c in enumerate(model.clusterCenters())
     ]
     spark = vectors.sparkSession
     splits = F.broadcast(spark.createDataFrame(centres, "cluster int, typical_split map<string,double>"))
-    cats = bounded_broadcast(
+    cats = (
         sku_catalog.groupBy(F.col("base_sku").alias("_cat_sku")).agg(F.min("category").alias("category"))
     )
     return (

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import add_months, as_date
-from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.sales import sales_daily_by_base_sku, sales_lines
 from shelfwise.plans.workspace import shared_dir
 
@@ -51,7 +50,7 @@ def demand_forecast_next_month(
     base_ids = [m - 12 for m in level_ids]
     last_year_target = m0 + 1 - 12
 
-    cats = bounded_broadcast(
+    cats = (
         sku_catalog.groupBy(F.col("base_sku").alias("_cat_sku")).agg(F.min("category").alias("category"))
     )
     m = F.col("m")
@@ -80,7 +79,7 @@ def demand_forecast_next_month(
         "sku", "size", "category", (F.coalesce("_level_sum", F.lit(0)) / F.lit(float(level_months))).alias("level")
     )
     joined = keys.join(
-        bounded_broadcast(seasonal), F.col("category").eqNullSafe(F.col("_category")), "left"
+        seasonal, F.col("category").eqNullSafe(F.col("_category")), "left"
     ).withColumn("seasonal_index", F.coalesce("seasonal_index", F.lit(1.0)))
     return joined.select(
         "sku",
@@ -95,9 +94,23 @@ def demand_forecast_next_month(
 def sales_anomaly_days(
     order_items: DataFrame, variants: DataFrame, threshold: float = 4.0, history_days: int = 28
 ) -> DataFrame:
-    """(base SKU, day) rows whose net units deviate strongly from the SKU's previous ``history_days``."""
+    """(base SKU, day) rows whose net units deviate strongly from the SKU's previous ``history_days``.
+
+    A day without sales counts 0 units, from the SKU's first day to the
+    last day of the whole table, so a steady seller that stops is noticed.
+    """
     daily = sales_daily_by_base_sku(order_items, variants).where(F.col("sku").isNotNull())
-    return anomalies_of_daily(daily, threshold, history_days)
+    return anomalies_of_daily(with_idle_days(daily), threshold, history_days)
+
+
+def with_idle_days(daily: DataFrame) -> DataFrame:
+    """Complete a (sku, day, units) series with rows of 0 units up to the last day of the table."""
+    spans = daily.groupBy("sku").agg(F.min("day").alias("first")).where(F.col("first").isNotNull())
+    last = daily.agg(F.max("day").alias("last"))
+    idle = spans.join(F.broadcast(last)).select(
+        "sku", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).cast("long").alias("units")
+    )
+    return daily.select("sku", "day", "units").unionByName(idle).groupBy("sku", "day").agg(F.sum("units").alias("units"))
 
 
 def anomalies_of_daily(daily: DataFrame, threshold: float = 4.0, history_days: int = 28) -> DataFrame:

@@ -30,22 +30,21 @@ def alias_edges(variants: DataFrame, products: DataFrame) -> tuple[DataFrame, Da
     valid = F.col("sku").isNotNull() & (F.col("sku") != "")
     nodes = variants.select("sku").unionByName(products.select("sku")).where(valid).distinct()
     by_product = products.where(valid & F.col("id").isNotNull()).select("id", "sku").distinct()
-    by_spelling = nodes.withColumn("norm", F.upper(F.trim(F.regexp_replace("sku", r"^\s+|\s+$", ""))))
+    by_spelling = nodes.withColumn("norm", F.upper(F.trim(F.regexp_replace("sku", r"(?U)^\s+|\s+$", ""))))
     edges = _star_edges(by_product, "id").unionByName(_star_edges(by_spelling, "norm"))
     both = edges.unionByName(edges.select(F.col("other").alias("sku"), F.col("sku").alias("other"))).distinct()
     return nodes, both
 
 
-def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(sku, label)``: the smallest node of each node's connected component.
 
-    Runs until no label changes (the check is one count per round);
-    ``max_rounds`` only guards against a malformed graph and raises.
+    Runs until no label changes; labels only fall, so that always happens.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
     labels = nodes.select("sku", F.col("sku").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("sku", "other"), "other").select(
             "sku", F.col("label").alias("offer")
         )
@@ -66,7 +65,6 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         labels = updated
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"alias groups did not converge in {max_rounds} rounds")
 
 
 def sku_alias_groups(variants: DataFrame, products: DataFrame) -> DataFrame:

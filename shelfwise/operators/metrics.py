@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date
 from shelfwise.functions.sku import size_label, sku_full, sku_has_base
-from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE, open_order_counts
 from shelfwise.operators.sales import DEFAULT_MONTHS, sales_profile
 from shelfwise.operators.stock import available_stock
@@ -47,164 +46,8 @@ MEASURES = [
 ]
 OUTPUT_COLUMNS = ["sku", "product_id", "size", *MEASURES]
 
-_METRICS_CTES = """
-latest_inventory_date AS (SELECT max(date) AS max_date FROM inventory WHERE warehouse IS NOT NULL),
-inv AS (
-  SELECT v.base_sku AS sku, v.size, sum(i.quantity) AS available_count
-  FROM inventory i JOIN products p ON i.product_id = p.id JOIN variants v ON p.sku = v.sku
-  WHERE i.warehouse IS NOT NULL AND i.date = (SELECT max_date FROM latest_inventory_date)
-  GROUP BY ALL
-),
-pur AS (
-  SELECT base_sku AS sku, size, sum(quantity) AS purchased_count
-  FROM purchase_order_details
-  WHERE regexp_full_match(confirmed_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-    AND CAST(try_strptime(confirmed_delivery_date, '%Y-%m-%d') AS DATE) >= DATE '$as_of'
-  GROUP BY ALL
-),
-sl AS (
-  SELECT v.base_sku AS sku, substring(v.sku, 10) AS size, o.item_quantity,
-         CAST(timezone('UTC', o.created_at) AS DATE) AS day
-  FROM order_items o JOIN variants v ON o.variant_id = v.id
-  WHERE CAST(timezone('UTC', o.created_at) AS DATE) >= DATE '$as_of' - INTERVAL ($months) MONTH
-),
-st AS (SELECT sku, size, sum(item_quantity) AS total_sold FROM sl GROUP BY ALL),
-sm AS (SELECT sku, size, month(day) AS mn, year(day) AS y, sum(item_quantity) AS s FROM sl GROUP BY ALL),
-smp AS (
-  SELECT sku, size,
-""" + ",\n".join(
-    f"    max(CASE WHEN mn = {i} THEN s ELSE 0 END) AS {c}" for i, c in enumerate(SOLD_MONTH_COLUMNS, 1)
-) + """
-  FROM sm GROUP BY sku, size
-),
-oo AS (
-  SELECT substring(product_sku, 1, 9) AS base_sku, substring(product_sku, 10) AS size, count(*) AS quantity
-  FROM open_orders WHERE product_sku IS NOT NULL AND order_date >= DATE '$open_since'
-  GROUP BY ALL
-),
-all_sizes AS (
-  SELECT DISTINCT sku, size FROM (
-    SELECT sku, size FROM inv WHERE size IS NOT NULL
-    UNION ALL SELECT sku, size FROM pur WHERE size IS NOT NULL
-    UNION ALL SELECT sku, size FROM st WHERE size IS NOT NULL
-    UNION ALL SELECT base_sku AS sku, size FROM oo WHERE size IS NOT NULL
-  ) WHERE sku IS NOT NULL AND sku <> ''
-),
-metrics_raw AS (
-  SELECT
-    a.sku, pr.id AS product_id, a.size AS raw_size,
-    CASE WHEN a.size = '385' THEN '38.5' WHEN a.size = '395' THEN '39.5'
-         WHEN a.size = '425' THEN '42.5' WHEN a.size = '435' THEN '43.5' ELSE a.size END AS size,
-    CAST(coalesce(i.available_count, 0) AS BIGINT) AS available_count,
-    CAST(coalesce(p.purchased_count, 0) AS BIGINT) AS purchased_count,
-    CAST(coalesce(st.total_sold, 0) AS BIGINT) AS sold_last_24_months,
-""" + ",\n".join(f"    CAST(coalesce(smp.{c}, 0) AS BIGINT) AS {c}" for c in SOLD_MONTH_COLUMNS) + """,
-    CAST(coalesce(oo.quantity, 0) AS BIGINT) AS open_orders_quantity
-  FROM all_sizes a
-  LEFT JOIN inv i ON a.sku = i.sku AND a.size = i.size
-  LEFT JOIN pur p ON a.sku = p.sku AND a.size = p.size
-  LEFT JOIN st ON a.sku = st.sku AND a.size = st.size
-  LEFT JOIN smp ON a.sku = smp.sku AND a.size = smp.size
-  LEFT JOIN oo ON a.sku = oo.base_sku AND a.size = oo.size
-  LEFT JOIN products pr ON a.sku || a.size = pr.sku
-),
-metrics AS (SELECT DISTINCT * EXCLUDE (raw_size) FROM metrics_raw)
-"""
-
-SKU_SIZE_METRICS_ALL_SQL = "WITH " + _METRICS_CTES + "SELECT * FROM metrics\n"
-
-SKU_SIZE_METRICS_SQL = "WITH " + _METRICS_CTES + "SELECT * FROM metrics WHERE sku = '$sku_id'\n"
-
-SIZE_UNIVERSE_SQL = (
-    "WITH "
-    + _METRICS_CTES
-    + """
-SELECT DISTINCT sku, size FROM (
-  SELECT sku, size FROM inv UNION ALL SELECT sku, size FROM pur
-  UNION ALL SELECT sku, size FROM st UNION ALL SELECT base_sku AS sku, size FROM oo
-) WHERE size IS NOT NULL
-"""
-)
-
-STOCKOUT_SIZES_SQL = (
-    "WITH "
-    + _METRICS_CTES
-    + """
-SELECT sku, size, product_id, sold_last_24_months, available_count, purchased_count, open_orders_quantity
-FROM metrics WHERE sold_last_24_months > 0 AND available_count <= 0 AND purchased_count <= 0
-"""
-)
-
-STALE_STOCK_SQL = (
-    "WITH "
-    + _METRICS_CTES
-    + """
-SELECT sku, size, product_id, available_count, sold_last_24_months
-FROM metrics WHERE available_count > 0 AND sold_last_24_months <= 0
-"""
-)
-
-OPEN_ORDER_BACKLOG_GAP_SQL = (
-    "WITH "
-    + _METRICS_CTES
-    + """
-SELECT sku, size, product_id, open_orders_quantity, available_count, purchased_count,
-       open_orders_quantity - (available_count + purchased_count) AS gap
-FROM metrics WHERE open_orders_quantity - (available_count + purchased_count) > 0
-"""
-)
-
 _METRIC_KEY = ", ".join(OUTPUT_COLUMNS)
 
-WEEKS_OF_COVER_SQL = (
-    "WITH "
-    + _METRICS_CTES
-    + """,
-rec AS (SELECT sku, size, sum(item_quantity) AS r FROM sl
-        WHERE day >= DATE '$as_of' - INTERVAL 56 DAY AND day < DATE '$as_of' GROUP BY ALL),
-pick AS (
-  SELECT DISTINCT ON ("""
-    + _METRIC_KEY
-    + """) m.*, rec.r / 8.0 AS weekly_rate
-  FROM metrics_raw m LEFT JOIN rec ON m.sku = rec.sku AND m.raw_size = rec.size
-  ORDER BY """
-    + _METRIC_KEY
-    + """, m.raw_size
-)
-SELECT sku, size, product_id, available_count, weekly_rate,
-       CASE WHEN weekly_rate > 0 THEN available_count / weekly_rate END AS cover_weeks
-FROM pick
-"""
-)
-
-REORDER_SUGGESTIONS_SQL = (
-    "WITH "
-    + _METRICS_CTES
-    + """,
-rec AS (SELECT sku, size, sum(item_quantity) AS r FROM sl
-        WHERE day >= DATE '$as_of' - INTERVAL 56 DAY AND day < DATE '$as_of' GROUP BY ALL),
-pick AS (
-  SELECT DISTINCT ON ("""
-    + _METRIC_KEY
-    + """) m.*, rec.r / 8.0 AS weekly_rate
-  FROM metrics_raw m LEFT JOIN rec ON m.sku = rec.sku AND m.raw_size = rec.size
-  ORDER BY """
-    + _METRIC_KEY
-    + """, m.raw_size
-),
-lead AS (SELECT base_sku, max(lead_time) AS lead_time FROM sku_catalog GROUP BY base_sku),
-plan AS (
-  SELECT p.sku, p.size, p.product_id, p.weekly_rate, l.lead_time AS lead_time_days,
-         p.available_count + p.purchased_count AS position,
-         CAST(greatest(0, ceil(greatest(coalesce(p.weekly_rate, 0), 0)
-              * (coalesce(l.lead_time, 0) / 7.0 + $safety_weeks)
-              - (p.available_count + p.purchased_count))) AS BIGINT) AS reorder_units
-  FROM pick p LEFT JOIN lead l ON l.base_sku = p.sku
-)
-SELECT * FROM plan WHERE reorder_units > 0
-"""
-)
-
 DAYS_OF_INVENTORY_SQL = """
 WITH latest AS (SELECT max(date) AS d FROM inventory WHERE warehouse IS NOT NULL),
 inv AS (
@@ -241,24 +84,6 @@ def _check_sku_id(sku_id: str | None) -> str:
     return sku_id
 
 
-SKU_VARIANT_IDS_MAX = 10_000
-
-
-def _sales_of_variants(order_items: DataFrame, variants: DataFrame) -> DataFrame:
-    """Sales lines restricted to the ids of ``variants`` by a filter that reaches the scan.
-
-    The ids of one SKU's variants are few; they are collected (at most
-    ``SKU_VARIANT_IDS_MAX``, checked) and become an ``IN`` predicate that
-    Parquet can use to skip row groups.  Beyond the bound the join alone
-    restricts the lines.
-    """
-    ids = [r.id for r in variants.select("id").where(F.col("id").isNotNull()).distinct()
-           .limit(SKU_VARIANT_IDS_MAX + 1).collect()]
-    if len(ids) > SKU_VARIANT_IDS_MAX:
-        return order_items
-    return order_items.where(F.col("variant_id").isin(ids))
-
-
 def metric_sources(
     inventory: DataFrame,
     products: DataFrame,
@@ -285,7 +110,6 @@ def metric_sources(
         variants = variants.where(F.col("base_sku") == F.lit(sku_id))
         purchase_order_details = purchase_order_details.where(F.col("base_sku") == F.lit(sku_id))
         open_orders = open_orders.where(sku_has_base(F.col("product_sku"), sku_id))
-        order_items = _sales_of_variants(order_items, variants)
     stock = available_stock(inventory, products, variants)
     if inbound_weeks:
         inbound = weekly_inbound(purchase_order_details, as_of, inbound_weeks)
@@ -342,7 +166,7 @@ def weekly_inbound(details: DataFrame, as_of: dt.date | str | None, weeks: int)
 
 def attach_products(combined: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join every product whose SKU is base SKU + raw size, relabel sizes, fill 0 and de-duplicate."""
-    prods = bounded_broadcast(products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id")))
+    prods = products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id"))
     joined = combined.join(prods, sku_full(F.col("sku"), F.col("size")) == F.col("_full_sku"), "left")
     zero = F.lit(0).cast("long")
     return joined.select(
@@ -446,7 +270,7 @@ def open_order_backlog_gap(metrics: DataFrame) -> DataFrame:
 
 def _raw_key_metrics(combined: DataFrame, products: DataFrame, extras: tuple[str, ...] = ()) -> DataFrame:
     """Metrics rows that still carry the raw size (``raw_size``) beside the display label."""
-    prods = bounded_broadcast(
+    prods = (
         products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id")).distinct()
     )
     joined = combined.join(prods, sku_full(F.col("sku"), F.col("size")) == F.col("_full_sku"), "left")
@@ -587,7 +411,7 @@ def reorder_suggestions(
         inventory, products, variants, purchase_order_details, order_items, open_orders,
         as_of, months, open_since, recent_days,
     )
-    lead = bounded_broadcast(
+    lead = (
         sku_catalog.groupBy(F.col("base_sku").alias("_lead_sku")).agg(F.max("lead_time").alias("lead_time_days"))
     )
     joined = rows.join(lead, F.col("sku") == F.col("_lead_sku"), "left")
@@ -622,7 +446,7 @@ def days_of_inventory(
     in_window = F.col("date").between(first, latest)
     warehouse_rows = inventory.where(F.col("warehouse").isNotNull() & in_window)
     snapshot_days = warehouse_rows.agg(F.countDistinct("date")).scalar()
-    mapping = bounded_broadcast(product_sizes(products, variants))
+    mapping = product_sizes(products, variants)
     stock = (
         warehouse_rows.join(mapping, "product_id")
         .groupBy("sku")

@@ -328,7 +328,7 @@ def po_delivery_date_audit(purchase_orders: DataFrame) -> DataFrame:
     bad = purchase_orders.where(text.isNull() | iso_date(text).isNull())
     reason = (
         F.when(text.isNull(), F.lit("missing"))
-        .when(text.rlike(r"^\s*$"), F.lit("empty"))
+        .when(text.rlike(r"(?U)^\s*$"), F.lit("empty"))
         .otherwise(F.lit("malformed"))
     )
     return bad.select("id", "updated_at", "delivery_date", reason.alias("reason")).dropDuplicates(
@@ -389,10 +389,8 @@ def supplier_delivery_delay(latest: DataFrame, details: DataFrame) -> DataFrame:
     dates.  The orders side is one row per order and is broadcast after a
     size check; the supplier lines are aggregated after the join.
     """
-    from shelfwise.operators.joins import bounded_broadcast
-
     planned = iso_date(F.col("delivery_date"))
-    orders = bounded_broadcast(
+    orders = (
         latest.select(F.col("id").alias("purchase_order_id"), "supplier", planned.alias("planned"))
         .where(F.col("planned").isNotNull())
     )

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.sku import half_size_label, size_label, sku_base, sku_full, sku_size_code
-from shelfwise.operators.joins import bounded_broadcast
-
 SKU_CODE_SPLIT_SQL = """
 SELECT id, sku,
        substring(sku, 1, 9) AS base,
@@ -108,7 +106,7 @@ def variant_sku_layout_audit(variants: DataFrame) -> DataFrame:
     sku = F.col("sku")
     reason = (
         F.when(sku.isNull() | (sku == ""), F.lit("no_sku"))
-        .when(sku.rlike(r"\s"), F.lit("whitespace"))
+        .when(sku.rlike(r"(?U)\s"), F.lit("whitespace"))
         .when(sku.rlike(r"\p{Ll}"), F.lit("lower_case"))
         .when(F.col("base_sku").isNull(), F.lit("no_base"))
         .when(sku_base(sku) != F.col("base_sku"), F.lit("base_mismatch"))
@@ -136,7 +134,7 @@ def sku_product_fanout(variants: DataFrame, products: DataFrame) -> DataFrame:
 
 def _reference_counts(source: str, refs: DataFrame, ref: F.Column, keys: DataFrame, null_ref: F.Column) -> DataFrame:
     """Count references examined, NULL ones and non-NULL ones without a match in ``keys.key``."""
-    hits = bounded_broadcast(keys.select(F.col("key").alias("_key")).where(F.col("_key").isNotNull()).distinct())
+    hits = keys.select(F.col("key").alias("_key")).where(F.col("_key").isNotNull()).distinct()
     flagged = refs.select(ref.alias("_ref"), null_ref.alias("_null")).join(
         hits.withColumn("_hit", F.lit(True)), F.col("_ref") == F.col("_key"), "left"
     )
@@ -203,7 +201,7 @@ def order_items_clean(order_items: DataFrame, variants: DataFrame) -> tuple[Data
     every distinct line id exactly once.
     """
     lines = order_items.dropDuplicates(["id"])
-    known = bounded_broadcast(variants.select(F.col("id").alias("_vid")).distinct()).withColumn("_known", F.lit(True))
+    known = variants.select(F.col("id").alias("_vid")).distinct().withColumn("_known", F.lit(True))
     flagged = lines.join(known, F.col("variant_id") == F.col("_vid"), "left")
     cols = order_items.columns
     clean = flagged.where(F.col("_known").isNotNull()).select(*cols)
@@ -221,7 +219,7 @@ def inventory_clean(inventory: DataFrame, products: DataFrame) -> tuple[DataFram
     """
     cols = ["product_id", "warehouse", "date", "quantity"]
     rows = inventory.select(*cols).distinct()
-    known = bounded_broadcast(products.select(F.col("id").alias("_pid")).distinct()).withColumn("_known", F.lit(True))
+    known = products.select(F.col("id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
     flagged = rows.join(known, F.col("product_id") == F.col("_pid"), "left")
     ok = F.col("_known").isNotNull() & F.col("quantity").isNotNull()
     clean = flagged.where(ok).select(*cols)

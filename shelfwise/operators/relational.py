@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date, since_utc_day
 from shelfwise.functions.sku import size_label, sku_full, sku_has_base
-from shelfwise.operators.joins import bounded_broadcast
-
-
 def project_alias(df: DataFrame, columns: Sequence[str] | Mapping[str, str | Column]) -> DataFrame:
     """Select columns in order; a mapping renames (``{"product_id": "id"}``) or computes them."""
     if isinstance(columns, Mapping):
@@ -102,7 +99,7 @@ def join_variant_stock(variants: DataFrame, products: DataFrame, inventory: Data
     """Stock rows with the variant they belong to: variant -> product (full SKU) -> stock (product id)."""
     from shelfwise.operators.stock import product_sizes
 
-    mapping = bounded_broadcast(product_sizes(products, variants))
+    mapping = product_sizes(products, variants)
     return inventory.join(mapping, "product_id")
 
 
@@ -115,7 +112,7 @@ def join_sales_variant(order_items: DataFrame, variants: DataFrame) -> DataFrame
 
 def lookup_product_id(df: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join every product whose SKU equals base SKU + raw size (``product_id`` NULL if none)."""
-    prods = bounded_broadcast(products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id")))
+    prods = products.select(F.col("sku").alias("_full_sku"), F.col("id").alias("product_id"))
     return df.join(prods, sku_full(F.col("sku"), F.col("size")) == F.col("_full_sku"), "left").drop("_full_sku")
 
 

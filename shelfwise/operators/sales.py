@@ -32,7 +32,6 @@ from shelfwise.functions.dates import (
     year_month_text,
 )
 from shelfwise.functions.sku import sku_size_code
-from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.sources.schemas import MONTHS, SOLD_MONTH_COLUMNS
 
 DEFAULT_MONTHS = 24
@@ -225,7 +224,7 @@ def sales_lines(
     if with_day:
         facts = facts.withColumn("day", utc_date(facts, "created_at"))
     facts = facts.where(F.col("variant_id").isNotNull())
-    return facts.join(bounded_broadcast(variant_keys(variants)), "variant_id")
+    return facts.join(variant_keys(variants), "variant_id")
 
 
 def trailing_lines(

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import bounded_broadcast
-
 LATEST_INVENTORY_DATE_SQL = """
 SELECT max(date) AS max_date FROM inventory WHERE warehouse IS NOT NULL
 """
@@ -99,7 +97,7 @@ def product_sizes(products: DataFrame, variants: DataFrame) -> DataFrame:
 def stock_rows_latest(inventory: DataFrame, products: DataFrame, variants: DataFrame) -> DataFrame:
     """Latest-snapshot stock rows mapped to (sku, size), one row per catalogue match."""
     snapshot = inventory_latest_snapshot(inventory)
-    mapping = bounded_broadcast(product_sizes(products, variants))
+    mapping = product_sizes(products, variants)
     return snapshot.join(mapping, "product_id")
 
 

@@ -99,7 +99,7 @@ def confirmed_date_audit(details: DataFrame) -> DataFrame:
             "id",
             "purchase_order_id",
             "confirmed_delivery_date",
-            F.when(text.rlike(r"^\s*$"), F.lit("empty")).otherwise(F.lit("malformed")).alias("reason"),
+            F.when(text.rlike(r"(?U)^\s*$"), F.lit("empty")).otherwise(F.lit("malformed")).alias("reason"),
         )
         .dropDuplicates(["id"])
     )

@@ -19,7 +19,7 @@ from shelfwise.operators.purchase_orders import PURCHASE_ORDERS_JSON_EXPORT_SQL,
 from shelfwise.operators.sales import DEFAULT_MONTHS, window_start
 from shelfwise.operators.supply import confirmed_lines
 from shelfwise.plans import jobs
-from shelfwise.plans.parameters import data_as_of, resolve_as_of
+from shelfwise.plans.parameters import resolve_as_of
 from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
@@ -31,17 +31,8 @@ BEST_SELLING_SKU_SQL = """(
   WHERE v.base_sku IS NOT NULL AND v.base_sku <> ''
   GROUP BY v.base_sku ORDER BY count(*) DESC, v.base_sku LIMIT 1)"""
 
-_AS_OF_SQL = "(SELECT CAST(max(date) + 1 AS DATE) FROM inventory WHERE warehouse IS NOT NULL)"
-
 SCAN_TABLE_SQL = "SELECT * FROM order_items"
 SCAN_NESTED_TABLE_SQL = "SELECT * FROM purchase_orders"
-JSON_RECORDS_SQL = (
-    "WITH "
-    + M._METRICS_CTES
-    + "SELECT CAST(to_json(struct_pack("
-    + ", ".join(f'"{c}" := "{c}"' for c in M.OUTPUT_COLUMNS)
-    + ")) AS VARCHAR) AS json FROM metrics\n"
-)
 JSON_NESTED_RECORDS_SQL = PURCHASE_ORDERS_JSON_EXPORT_SQL
 PROJECT_ALIAS_SQL = "SELECT id AS product_id, sku FROM products"
 PROJECT_EXCEPT_SQL = """
@@ -85,41 +76,6 @@ SELECT o.variant_id, o.id, o.order_id, o.item_quantity, o.created_at, o.synced_a
 FROM order_items o JOIN variants v ON o.variant_id = v.id
 """
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM products"
-LOOKUP_PRODUCT_ID_SQL = (
-    "WITH "
-    + M._METRICS_CTES
-    + "SELECT a.sku, a.size, p.id AS product_id FROM all_sizes a LEFT JOIN products p ON a.sku || a.size = p.sku\n"
-)
-UNION_SIZE_KEYS_SQL = (
-    "WITH "
-    + M._METRICS_CTES
-    + """
-SELECT sku, size FROM inv WHERE size IS NOT NULL
-UNION ALL SELECT sku, size FROM pur WHERE size IS NOT NULL
-UNION ALL SELECT sku, size FROM st WHERE size IS NOT NULL
-UNION ALL SELECT base_sku AS sku, size FROM oo WHERE size IS NOT NULL
-"""
-)
-ZERO_FILL_SQL = (
-    "WITH "
-    + M._METRICS_CTES
-    + """
-SELECT a.sku, a.size,
-       CAST(coalesce(i.available_count, 0) AS BIGINT) AS available_count,
-       CAST(coalesce(p.purchased_count, 0) AS BIGINT) AS purchased_count,
-       CAST(coalesce(st.total_sold, 0) AS BIGINT) AS sold_last_24_months,
-"""
-    + ",\n".join(f"       CAST(coalesce(smp.{c}, 0) AS BIGINT) AS {c}" for c in M.SOLD_MONTH_COLUMNS)
-    + """,
-       CAST(coalesce(oo.quantity, 0) AS BIGINT) AS open_orders_quantity
-FROM all_sizes a
-LEFT JOIN inv i ON a.sku = i.sku AND a.size = i.size
-LEFT JOIN pur p ON a.sku = p.sku AND a.size = p.size
-LEFT JOIN st ON a.sku = st.sku AND a.size = st.size
-LEFT JOIN smp ON a.sku = smp.sku AND a.size = smp.size
-LEFT JOIN oo ON a.sku = oo.base_sku AND a.size = oo.size
-"""
-)
 SKU_BASE_SQL = "SELECT id, sku, substring(sku, 1, 9) AS base FROM variants"
 SKU_SIZE_CODE_SQL = "SELECT id, sku, substring(sku, 10) AS size_code FROM variants"
 SKU_FULL_SQL = "SELECT id, base_sku, size, base_sku || size AS full_sku FROM variants"
@@ -128,8 +84,6 @@ SELECT id, size, CASE size WHEN '385' THEN '38.5' WHEN '395' THEN '39.5' WHEN '4
                            WHEN '435' THEN '43.5' ELSE size END AS size_label
 FROM variants
 """
-AS_OF_DATE_SQL = f"SELECT {_AS_OF_SQL} AS as_of"
-MONTHS_BEFORE_SQL = f"SELECT CAST({_AS_OF_SQL} - INTERVAL ($months) MONTH AS DATE) AS window_start"
 CAST_DATE_SQL = """
 SELECT id, confirmed_delivery_date,
        CASE WHEN regexp_full_match(confirmed_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -183,7 +137,7 @@ def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def json_nested_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned purchase orders as nested JSON objects, items as arrays of named objects."""
-    return sinks.json_column(pos_with_valid_items(_t(spark, base_dir).purchase_orders))
+    return sinks.json_column(pos_with_valid_items(read_whole_table(spark, base_dir, "purchase_orders")))
 
 
 def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -193,7 +147,7 @@ def project_alias(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def project_except(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchase orders with items replaced by their real product lines, moved last."""
-    return R.project_except(_t(spark, base_dir).purchase_orders, "items", R.filter_items("items"))
+    return R.project_except(read_whole_table(spark, base_dir, "purchase_orders"), "items", R.filter_items("items"))
 
 
 def project_struct_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -215,13 +169,13 @@ def filter_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_iso_text_date(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Purchase orders whose delivery date text is on or after the as-of date."""
     return R.filter_iso_text_date(
-        _t(spark, base_dir).purchase_orders, "delivery_date", resolve_as_of(spark, base_dir, as_of)
+        _t(spark, base_dir).purchase_orders, "delivery_date", resolve_as_of(as_of)
     )
 
 
 def filter_pending_delivery(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Supplier lines with a valid confirmed date on or after the as-of date."""
-    return confirmed_lines(_t(spark, base_dir).purchase_order_details, resolve_as_of(spark, base_dir, as_of)).drop(
+    return confirmed_lines(_t(spark, base_dir).purchase_order_details, resolve_as_of(as_of)).drop(
         "delivery"
     )
 
@@ -229,7 +183,7 @@ def filter_pending_delivery(spark: SparkSession, base_dir: str, as_of=None) -> D
 def filter_trailing_months(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Sales lines inside the trailing window."""
     return R.filter_trailing_months(
-        _t(spark, base_dir).order_items, "created_at", resolve_as_of(spark, base_dir, as_of), months
+        _t(spark, base_dir).order_items, "created_at", resolve_as_of(as_of), months
     )
 
 
@@ -276,7 +230,7 @@ def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sources(spark: SparkSession, base_dir: str, as_of=None):
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return M.metric_sources(*jobs._metric_tables(spark, base_dir), day)
 
 
@@ -343,16 +297,6 @@ def size_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return _t(spark, base_dir).variants.select("id", "size", K.size_label("size").alias("size_label"))
 
 
-def as_of_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The as-of date the jobs use for these tables (the day after the latest warehouse snapshot)."""
-    return spark.createDataFrame([(data_as_of(spark, base_dir),)], "as_of date")
-
-
-def months_before(spark: SparkSession, base_dir: str, months: int = DEFAULT_MONTHS) -> DataFrame:
-    """First day of the trailing sales window for the data's as-of date."""
-    return spark.createDataFrame([(window_start(data_as_of(spark, base_dir), months),)], "window_start date")
-
-
 def cast_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every supplier line's confirmed date text with its date (NULL when unreadable)."""
     pod = _t(spark, base_dir).purchase_order_details

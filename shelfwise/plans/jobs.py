@@ -4,7 +4,7 @@ Each job reads the tables under ``base_dir`` with their declared schemas,
 applies the report and returns a lazy DataFrame.  Jobs whose report is a
 maintained table or an export also write it under the shared folder (see
 ``plans.workspace``) and return what was stored.  Omitted ``as_of`` dates
-resolve to the data's present (``plans.parameters.data_as_of``).
+resolve to today in UTC.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from shelfwise.operators.sales import DEFAULT_MONTHS
 from shelfwise.plans.parameters import resolve_as_of
 from shelfwise.plans.workspace import job_dir, table_dir
 from shelfwise.sources import sinks
-from shelfwise.sources.tables import Tables
+from shelfwise.sources.tables import Tables, read_whole_table
 from shelfwise.streaming import jobs as SJ
 
 # ---------------------------------------------------------------- stock
@@ -76,13 +76,13 @@ def inventory_snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame
 
 def inbound_units(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Supplier units confirmed for the as-of date or later, per base SKU and size."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return SU.inbound_units(Tables(spark, base_dir).purchase_order_details, day)
 
 
 def inbound_calendar_weekly(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Confirmed inbound units and lines per base SKU and delivery week from the as-of date."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return SU.inbound_calendar_weekly(Tables(spark, base_dir).purchase_order_details, day)
 
 
@@ -100,13 +100,13 @@ def confirmed_date_audit(spark: SparkSession, base_dir: str, out_dir: str | None
 def trailing_sales(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Net units sold per base SKU and size code in the trailing window."""
     t = Tables(spark, base_dir)
-    return S.trailing_sales(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+    return S.trailing_sales(t.order_items, t.variants, resolve_as_of(as_of), months)
 
 
 def monthly_sales(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Net units sold per base SKU, size code and calendar month in the trailing window."""
     t = Tables(spark, base_dir)
-    return S.monthly_sales(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+    return S.monthly_sales(t.order_items, t.variants, resolve_as_of(as_of), months)
 
 
 def monthly_peak_pivot(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
@@ -140,19 +140,19 @@ def return_rate_by_base_sku(spark: SparkSession, base_dir: str) -> DataFrame:
 def peak_month_per_base_sku(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """The calendar month with the most net trailing units per base SKU."""
     t = Tables(spark, base_dir)
-    return S.peak_month_per_base_sku(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+    return S.peak_month_per_base_sku(t.order_items, t.variants, resolve_as_of(as_of), months)
 
 
 def size_curve_share(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Each display size's share of a base SKU's positive trailing units."""
     t = Tables(spark, base_dir)
-    return S.size_curve_share(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+    return S.size_curve_share(t.order_items, t.variants, resolve_as_of(as_of), months)
 
 
 def size_curve_drift(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Size-label shares of each base SKU in the last twelve months against the twelve before."""
     t = Tables(spark, base_dir)
-    return S.size_curve_drift(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of))
+    return S.size_curve_drift(t.order_items, t.variants, resolve_as_of(as_of))
 
 
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def open_order_counts(spark: SparkSession, base_dir: str, open_since=DEFAULT_OPE
 
 def upcoming_po_lines(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Upcoming purchase order lines, also exported as sorted JSON Lines (NULLs kept)."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     lines = PO.upcoming_po_lines(Tables(spark, base_dir).purchase_orders, day)
     path = out_dir or job_dir(spark, "exports", "upcoming_po_lines", sinks.new_version())
     sinks.write_json_lines(lines, path)
@@ -187,7 +187,7 @@ def upcoming_po_lines(spark: SparkSession, base_dir: str, as_of=None, out_dir: s
 
 def pos_with_valid_items(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Purchase orders without placeholder lines, also exported as nested JSON Lines."""
-    cleaned = PO.pos_with_valid_items(Tables(spark, base_dir).purchase_orders)
+    cleaned = PO.pos_with_valid_items(read_whole_table(spark, base_dir, "purchase_orders"))
     path = out_dir or job_dir(spark, "exports", "pos_with_valid_items", sinks.new_version())
     sinks.write_json_lines(cleaned, path)
     return cleaned
@@ -195,7 +195,7 @@ def pos_with_valid_items(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def purchase_orders_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned purchase orders as one JSON object per order, written as JSON Lines."""
-    cleaned = PO.pos_with_valid_items(Tables(spark, base_dir).purchase_orders)
+    cleaned = PO.pos_with_valid_items(read_whole_table(spark, base_dir, "purchase_orders"))
     out = sinks.json_column(cleaned)
     path = out_dir or job_dir(spark, "exports", "purchase_orders_json", sinks.new_version())
     out.write.mode("errorifexists").text(path)
@@ -220,7 +220,7 @@ def po_lines_flat(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def overdue_purchase_orders(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Current open purchase orders whose delivery date has passed."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return PO.overdue_purchase_orders(_latest_orders(spark, base_dir), day)
 
 
@@ -271,14 +271,14 @@ def _metric_tables(spark: SparkSession, base_dir: str):
 def size_universe(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
                   open_since=DEFAULT_OPEN_SINCE) -> DataFrame:
     """Every base SKU and raw size seen in stock, inbound supply, trailing sales or open orders."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return M.size_universe(M.metric_sources(*_metric_tables(spark, base_dir), day, months, open_since))
 
 
 def sku_size_metrics_all_frame(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
                                open_since=DEFAULT_OPEN_SINCE) -> DataFrame:
     """The catalogue-wide per-size metrics as a lazy DataFrame (nothing stored)."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return M.sku_size_metrics_all(*_metric_tables(spark, base_dir), day, months, open_since)
 
 
@@ -317,7 +317,7 @@ def sku_size_metrics(spark: SparkSession, base_dir: str, sku_id: str | None = No
         sku_id = best_selling_sku(spark, base_dir)
         if sku_id is None:
             raise SkuNotFoundError("the sales table names no SKU")
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return M.sku_size_metrics(*_metric_tables(spark, base_dir), sku_id, day, months, open_since)
 
 
@@ -360,13 +360,13 @@ def open_order_backlog_gap(spark: SparkSession, base_dir: str, as_of=None) -> Da
 
 def weeks_of_cover(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Weeks the current stock lasts at the recent weekly sales rate, per size."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return M.weeks_of_cover(*_metric_tables(spark, base_dir), day)
 
 
 def stock_projection_weekly(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Projected stock per size for twelve weeks from stock, inbound units and sales rate."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     return M.stock_projection_weekly(*_metric_tables(spark, base_dir), day)
 
 
@@ -378,7 +378,7 @@ def days_of_inventory(spark: SparkSession, base_dir: str, days: int = 28) -> Dat
 
 def reorder_suggestions(spark: SparkSession, base_dir: str, as_of=None, safety_weeks: float = 2.0) -> DataFrame:
     """Units to order per size so that stock plus inbound covers lead time plus safety weeks."""
-    day = resolve_as_of(spark, base_dir, as_of)
+    day = resolve_as_of(as_of)
     t = Tables(spark, base_dir)
     return M.reorder_suggestions(*_metric_tables(spark, base_dir), t.sku_catalog, day, safety_weeks=safety_weeks)
 
@@ -471,33 +471,33 @@ def top_selling_skus_per_category(spark: SparkSession, base_dir: str, as_of=None
                                   k: int = 10) -> DataFrame:
     """The top base SKUs by net trailing units in each category."""
     t = Tables(spark, base_dir)
-    return CA.top_selling_skus_per_category(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months, k)
+    return CA.top_selling_skus_per_category(t.order_items, t.variants, t.sku_catalog, resolve_as_of(as_of), months, k)
 
 
 def abc_sales_classification(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """A, B and C classes of base SKUs by cumulative share of net trailing units."""
     t = Tables(spark, base_dir)
-    return CA.abc_sales_classification(t.order_items, t.variants, resolve_as_of(spark, base_dir, as_of), months)
+    return CA.abc_sales_classification(t.order_items, t.variants, resolve_as_of(as_of), months)
 
 
 def category_seasonality(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Each calendar month's share of a category's net trailing units."""
     t = Tables(spark, base_dir)
-    return CA.category_seasonality(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
+    return CA.category_seasonality(t.order_items, t.variants, t.sku_catalog, resolve_as_of(as_of), months)
 
 
 def approx_quantity_percentiles(spark: SparkSession, base_dir: str, as_of=None,
                                 months: int = DEFAULT_MONTHS) -> DataFrame:
     """Approximate median, 90th and 99th percentile of units per line by category."""
     t = Tables(spark, base_dir)
-    return CA.approx_quantity_percentiles(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months)
+    return CA.approx_quantity_percentiles(t.order_items, t.variants, t.sku_catalog, resolve_as_of(as_of), months)
 
 
 def sell_through_by_season(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
     """Units sold against units sold plus units on hand, per catalogue season."""
     t = Tables(spark, base_dir)
     return CA.sell_through_by_season(
-        t.order_items, t.variants, t.inventory, t.products, t.sku_catalog, resolve_as_of(spark, base_dir, as_of), months
+        t.order_items, t.variants, t.inventory, t.products, t.sku_catalog, resolve_as_of(as_of), months
     )
 
 
@@ -505,7 +505,7 @@ def markdown_candidates(spark: SparkSession, base_dir: str, as_of=None, max_sell
     """Base SKUs of ended seasons still holding stock with low sell-through."""
     t = Tables(spark, base_dir)
     return CA.markdown_candidates(
-        t.order_items, t.variants, t.inventory, t.products, t.sku_catalog, resolve_as_of(spark, base_dir, as_of),
+        t.order_items, t.variants, t.inventory, t.products, t.sku_catalog, resolve_as_of(as_of),
         max_sell_through=max_sell_through,
     )
 
@@ -582,9 +582,9 @@ def stream_sync_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None, end=None,
                                  months: int = DEFAULT_MONTHS, open_since=DEFAULT_OPEN_SINCE,
                                  table_root: str | None = None, resume: bool = True) -> DataFrame:
-    """Per-size metrics for every as-of date in ``[start, end]`` (default: the week up to the data's present)."""
-    last = resolve_as_of(spark, base_dir, end)
-    first = resolve_as_of(spark, base_dir, start) if start is not None else last - dt.timedelta(days=6)
+    """Per-size metrics for every as-of date in ``[start, end]`` (default: the week up to today)."""
+    last = resolve_as_of(end)
+    first = resolve_as_of(start) if start is not None else last - dt.timedelta(days=6)
     key = f"m{months}-o{open_since}"
     root = table_root or table_dir(spark, "tables", "sku_metrics_history", base_dir) + f"/{key}"
     BF.run_backfill(*_metric_tables(spark, base_dir), root=root, start=first, end=last, months=months,
@@ -598,7 +598,7 @@ def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None,
 def demand_forecast_next_month(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Forecast of net units per base SKU and size for the month after the as-of date."""
     t = Tables(spark, base_dir)
-    return FC.demand_forecast_next_month(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
+    return FC.demand_forecast_next_month(t.order_items, t.variants, t.sku_catalog, resolve_as_of(as_of))
 
 
 def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -610,4 +610,4 @@ def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
 def size_curve_clusters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Clusters of base SKUs by size-curve shape with each cluster's typical split."""
     t = Tables(spark, base_dir)
-    return CL.size_curve_clusters(t.order_items, t.variants, t.sku_catalog, resolve_as_of(spark, base_dir, as_of))
+    return CL.size_curve_clusters(t.order_items, t.variants, t.sku_catalog, resolve_as_of(as_of))

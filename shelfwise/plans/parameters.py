@@ -4,38 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
-
 from shelfwise.functions.dates import as_date, today_utc
-from shelfwise.operators.stock import latest_inventory_date
-from shelfwise.sources.tables import read_table
-
-
-# The data's present per exact inventory file list: Parquet files are immutable, so new
-# snapshots arrive as new files and give a new key.
-_PRESENT: dict[tuple, dt.date] = {}
-
-
-def data_as_of(spark: SparkSession, base_dir: str) -> dt.date:
-    """The data's present: the day after the latest warehouse stock snapshot.
-
-    Stock is snapshotted nightly for the day before, so a report run on the
-    morning after the newest snapshot uses this date.  Deriving it from the
-    data makes a rerun over the same tables reproducible; today's UTC date
-    is used when the inventory holds no warehouse row.
-    """
-    inventory = read_table(spark, base_dir, "inventory")
-    key = tuple(sorted(inventory.inputFiles()))
-    if key in _PRESENT:
-        return _PRESENT[key]
-    row = latest_inventory_date(inventory).first()
-    latest = row["max_date"] if row else None
-    if not latest:
-        return today_utc()
-    _PRESENT[key] = latest + dt.timedelta(days=1)
-    return _PRESENT[key]
 
 
-def resolve_as_of(spark: SparkSession, base_dir: str, as_of: dt.date | str | None) -> dt.date:
-    """An explicit as-of date, else the data's present (see ``data_as_of``)."""
-    return as_date(as_of) if as_of is not None else data_as_of(spark, base_dir)
+def resolve_as_of(as_of: dt.date | str | None) -> dt.date:
+    """An explicit as-of date, else today in UTC."""
+    return as_date(as_of) if as_of is not None else today_utc()

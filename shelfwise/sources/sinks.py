@@ -18,9 +18,11 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -118,7 +120,7 @@ class EpochTable:
     def __init__(self, spark: SparkSession, root: str, schema=None, partition_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by or []
 
     def _write(self, df: DataFrame, data_dir: str, marker_dir: str, epoch_id: int) -> None:
@@ -165,26 +167,24 @@ class EpochTable:
             f"{self.root}/_data/epoch={e:020d}/attempt={a}" for e, a in sorted(newest.items()) if e > after
         ]
 
-    def _read_path(self, path: str, epoch: int) -> DataFrame:
-        reader = self.spark.read
+    def _read_paths(self, folder: str, paths: list[str]) -> DataFrame:
+        """One scan of any number of slices; each row's epoch is the one in its folder's name."""
+        reader = self.spark.read.option("basePath", f"{self.root}/{folder}")
         if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(path).withColumn("_epoch", F.lit(epoch))
+            reader = reader.schema(T.StructType([*self.schema, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]))
+        return reader.parquet(*paths).withColumnRenamed("epoch", "_epoch").drop("attempt")
 
     def read(self) -> DataFrame | None:
         """All committed rows, with the epoch number as ``_epoch``; ``None`` before the first commit."""
         frames = []
         snap = self.snapshot()
         if snap is not None:
-            frames.append(self._read_path(snap[1], snap[0]))
-        for p in self.committed_paths():
-            frames.append(self._read_path(p, int(p.split("epoch=")[1].split("/")[0])))
+            frames.append(self._read_paths("_snapshots", [snap[1]]))
+        if paths := self.committed_paths():
+            frames.append(self._read_paths("_data", paths))
         if not frames:
             return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
 
     def latest_by_key(self, keys: list[str]) -> DataFrame | None:
         """The current table: for each key, the row written by the newest epoch."""
@@ -201,11 +201,12 @@ class EpochTable:
         """Committed epochs not yet folded into a snapshot."""
         return len(self.committed_paths())
 
-    def compact(self, keys: list[str] | None = None) -> int | None:
+    def compact(self, keys: list[str] | None = None, fold: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
         """Fold the snapshot and the epochs after it into a new snapshot; return the epoch it covers.
 
         With ``keys`` the snapshot keeps the newest row per key (update
-        tables); without, it keeps every row (append tables).
+        tables); with ``fold`` it keeps what that makes of all rows (tables of
+        partial results); without either, it keeps every row (append tables).
         """
         paths = self.committed_paths()
         if not paths:
@@ -216,6 +217,8 @@ class EpochTable:
         else:
             rows = self.read()
             data = rows.drop("_epoch") if rows is not None else None
+            if fold and data is not None:
+                data = fold(data)
         if data is None:
             return None
         self._write(data, "_snapshots", "_snapshot_commits", covered)

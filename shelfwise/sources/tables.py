@@ -31,6 +31,24 @@ def read_table(
     )
 
 
+def _with_extras(declared: T.DataType, found: T.DataType) -> T.DataType:
+    """``declared`` with the fields that only ``found`` has, at every level of nesting."""
+    if isinstance(declared, T.StructType) and isinstance(found, T.StructType):
+        known = {f.name for f in declared}
+        kinds = {f.name: f.dataType for f in found}
+        fields = [T.StructField(f.name, _with_extras(f.dataType, kinds.get(f.name, f.dataType)), f.nullable) for f in declared]
+        return T.StructType(fields + [f for f in found if f.name not in known])
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(_with_extras(declared.elementType, found.elementType), declared.containsNull)
+    return declared
+
+
+def read_whole_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` with its declared columns and any others that its files hold."""
+    found = spark.read.parquet(table_path(base_dir, name)).schema
+    return read_table(spark, base_dir, name, _with_extras(SCHEMAS[name], found))
+
+
 class Tables:
     """Lazy accessor for the tables under one folder: ``Tables(spark, d).variants``."""
 

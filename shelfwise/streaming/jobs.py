@@ -9,25 +9,26 @@ replayed after a restart never counts twice.  Jobs run with an
 scheduler reruns them, and every run resumes from the checkpoint where the
 previous one ended.
 
-Sales lines are counted once per id.  Copies of a line are exact, so they
-share ``synced_at``; de-duplicating within a watermark on ``synced_at``
-keeps the state bounded by the watermark delay instead of by every id
-ever seen, and a copy arriving after the watermark is dropped as late, so
-it can never produce a second row either.
+Sales lines are counted once per id, however late or out of order they
+arrive.  Every job keeps the lines it has counted in a table partitioned by
+the month of ``created_at``.  Copies of a line are exact and so share its
+month; a batch is compared with the stored ids of its own months only, and
+the lines that remain are added to the table and to the job's totals.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions.dates import MICROS_PER_DAY, utc_date
 from shelfwise.functions.sku import sku_base, sku_size_code
-from shelfwise.operators.joins import bounded_broadcast
 from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE
 from shelfwise.operators.sales import variant_keys
 from shelfwise.plans.workspace import table_dir
@@ -39,7 +40,6 @@ from shelfwise.streaming import stock_state
 # Executors need not have the package installed: the state function travels with the task.
 cloudpickle.register_pickle_by_value(stock_state)
 
-DEDUP_DELAY = "2 days"
 # Epochs a sink table may collect before a run folds them into a snapshot.
 COMPACT_AFTER = 50
 
@@ -56,9 +56,25 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int |
     return reader.parquet(table_path(base_dir, name) + "*")
 
 
-def distinct_lines(lines: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Sales lines once per id, with state bounded by a watermark on arrival time."""
-    return lines.withWatermark("synced_at", delay).dropDuplicatesWithinWatermark(["id"])
+class SeenLines:
+    """The sales lines that a stream has counted, each id once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        schema = SCHEMAS["order_items"]
+        self.table = EpochTable(spark, root, schema=T.StructType([*schema, T.StructField("month", T.StringType())]), partition_by=["month"])
+
+    def add(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """Store the batch's new lines and return them; a replayed batch gives the same ones again."""
+        month = F.coalesce(F.date_format(utc_date(batch, "created_at"), "yyyy-MM"), F.lit("none"))
+        lines = batch.withColumn("month", month).dropDuplicates(["id"])
+        stored = self.table.read()
+        if stored is not None:
+            # A batch holds few months, and only their partitions are read.
+            months = [r.month for r in lines.select("month").distinct().collect()]
+            known = stored.where(F.col("month").isin(months) & (F.col("_epoch") != epoch_id)).select("month", "id")
+            lines = lines.join(known, ["month", "id"], "left_anti")
+        self.table.write_epoch(lines.select(*self.table.schema.names), epoch_id)
+        return self.table.read().where(F.col("_epoch") == epoch_id).drop("_epoch", "month")
 
 
 def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "update") -> None:
@@ -86,24 +102,17 @@ def order_items_dedup_stream(
 ) -> DataFrame:
     """Ingest sales lines into a table holding each line id exactly once; return the table.
 
-    Copies are removed by the watermark-bounded de-duplication state (a copy
-    arriving after the watermark is dropped as late), and a batch replayed
-    after a restart replaces its own earlier attempt in the sink, so every
-    batch only writes its own new lines.  The sink is partitioned by the
-    UTC month of ``created_at``.
+    A batch only writes its own new lines, and one replayed after a restart
+    replaces its earlier attempt.  The table is partitioned by the UTC month
+    of ``created_at``.
     """
     root, checkpoint = _locations(spark, "order_items", base_dir, root)
-    stream = distinct_lines(read_stream(spark, base_dir, "order_items", max_files))
-    stream = stream.withColumn("month", F.date_format(utc_date(stream, "created_at"), "yyyy-MM"))
-    table = EpochTable(spark, f"{root}/table", schema=stream.schema, partition_by=["month"])
-    _run(stream, checkpoint, lambda batch, epoch_id: table.write_epoch(batch, epoch_id), "append")
-    if table.pending_epochs() >= COMPACT_AFTER:
-        table.compact()
-    out = table.read()
-    cols = list(SCHEMAS["order_items"].fieldNames())
+    seen = SeenLines(spark, f"{root}/table")
+    _run(read_stream(spark, base_dir, "order_items", max_files), checkpoint, seen.add, "append")
+    out = seen.table.read()
     if out is None:
         return spark.createDataFrame([], SCHEMAS["order_items"])
-    return out.select(*cols)
+    return out.select(*SCHEMAS["order_items"].fieldNames())
 
 
 # ---------------------------------------------------------------- aggregations kept up to date
@@ -121,37 +130,66 @@ def _aggregate_stream(spark, name, base_dir, root, stream, keys):
     return current
 
 
+def _line_totals(
+    spark: SparkSession,
+    name: str,
+    base_dir: str,
+    root: str | None,
+    max_files: int | None,
+    partial: Callable[[DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Totals over all sales lines: ``partial`` results of each batch's new lines, put together by ``fold``."""
+    root, checkpoint = _locations(spark, name, base_dir, root)
+    seen, totals = SeenLines(spark, f"{root}/lines"), EpochTable(spark, f"{root}/table")
+    _run(
+        read_stream(spark, base_dir, "order_items", max_files),
+        checkpoint,
+        lambda batch, epoch_id: totals.write_epoch(partial(seen.add(batch, epoch_id)), epoch_id),
+        "append",
+    )
+    if totals.pending_epochs() >= COMPACT_AFTER:
+        totals.compact(fold=fold)
+    out = totals.read()
+    return fold(out if out is not None else partial(spark.createDataFrame([], SCHEMAS["order_items"])))
+
+
 def monthly_sales_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """Net units per (base SKU, size code, UTC year, month), updated in place as lines arrive.
+    """Net units per (base SKU, size code, UTC year, month), kept up to date as lines arrive.
 
     No date window applies: a late line updates its own month.
     """
-    lines = distinct_lines(read_stream(spark, base_dir, "order_items", max_files))
-    variants = bounded_broadcast(variant_keys(read_table(spark, base_dir, "variants")))
-    day = utc_date(lines, "created_at")
-    monthly = (
-        lines.withColumn("_day", day)
-        .join(variants, "variant_id")
-        .groupBy("sku", "size", F.year("_day").alias("year"), F.month("_day").alias("month"))
-        .agg(F.sum("item_quantity").alias("units"))
-    )
-    out = _aggregate_stream(spark, "monthly_sales", base_dir, root, monthly, ["sku", "size", "year", "month"])
-    return out.select("sku", "size", "year", "month", "units")
+    variants = variant_keys(read_table(spark, base_dir, "variants"))
+    keys = ["sku", "size", "year", "month"]
+
+    def partial(lines: DataFrame) -> DataFrame:
+        dated = lines.withColumn("_day", utc_date(lines, "created_at")).join(variants, "variant_id")
+        parts = dated.withColumns({"year": F.year("_day"), "month": F.month("_day")})
+        return parts.groupBy(*keys).agg(F.sum("item_quantity").alias("units"))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("units").alias("units"))
+
+    return _line_totals(spark, "monthly_sales", base_dir, root, max_files, partial, fold)
 
 
 def hourly_sales_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Lines and net units per (base SKU, UTC hour of ``created_at``); late lines update their hour."""
-    lines = distinct_lines(read_stream(spark, base_dir, "order_items", max_files))
-    variants = bounded_broadcast(variant_keys(read_table(spark, base_dir, "variants")))
-    hourly = (
-        lines.join(variants, "variant_id")
-        .groupBy("sku", F.window("created_at", "1 hour").start.alias("window_start"))
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("item_quantity").alias("units"))
-    )
-    out = _aggregate_stream(spark, "hourly_sales", base_dir, root, hourly, ["sku", "window_start"])
-    return out.select("sku", "window_start", "lines", "units")
+    variants = variant_keys(read_table(spark, base_dir, "variants"))
+
+    def partial(lines: DataFrame) -> DataFrame:
+        return (
+            lines.join(variants, "variant_id")
+            .groupBy("sku", F.window("created_at", "1 hour").start.alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("item_quantity").alias("units"))
+        )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("sku", "window_start").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+
+    return _line_totals(spark, "hourly_sales", base_dir, root, max_files, partial, fold)
 
 
 def hourly_sales_watermarked_stream(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -164,7 +202,7 @@ def hourly_sales_watermarked_stream(spark: SparkSession, base_dir: str, root: st
     """
     lines = read_stream(spark, base_dir, "order_items", max_files)
     lines = lines.withWatermark("created_at", lateness).dropDuplicatesWithinWatermark(["id"])
-    variants = bounded_broadcast(variant_keys(read_table(spark, base_dir, "variants")))
+    variants = variant_keys(read_table(spark, base_dir, "variants"))
     hourly = (
         lines.join(variants, "variant_id")
         .groupBy("sku", F.window("created_at", "1 hour"))
@@ -197,15 +235,21 @@ def open_order_counts_stream(spark: SparkSession, base_dir: str, root: str | Non
 def sync_lag_monitor_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Per UTC order day: lines, lines synced more than a day late, and the largest lag in seconds."""
-    lines = distinct_lines(read_stream(spark, base_dir, "order_items", max_files))
-    lag = F.unix_micros("synced_at") - F.unix_micros("created_at")
-    daily = lines.groupBy(utc_date(lines, "created_at").alias("order_date")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(lag > F.lit(MICROS_PER_DAY), 1)).alias("late_lines"),
-        F.max(F.floor(lag / F.lit(1_000_000))).cast("long").alias("max_lag_seconds"),
-    )
-    out = _aggregate_stream(spark, "sync_lag_monitor", base_dir, root, daily, ["order_date"])
-    return out.select("order_date", "lines", "late_lines", "max_lag_seconds")
+
+    def partial(lines: DataFrame) -> DataFrame:
+        lag = F.unix_micros("synced_at") - F.unix_micros("created_at")
+        return lines.groupBy(utc_date(lines, "created_at").alias("order_date")).agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(lag > F.lit(MICROS_PER_DAY), 1)).alias("late_lines"),
+            F.max(F.floor(lag / F.lit(1_000_000))).cast("long").alias("max_lag_seconds"),
+        )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_date").agg(
+            F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"), F.max("max_lag_seconds").alias("max_lag_seconds")
+        )
+
+    return _line_totals(spark, "sync_lag_monitor", base_dir, root, max_files, partial, fold)
 
 
 # ---------------------------------------------------------------- current stock

@@ -1,29 +1,46 @@
-"""History backfill: each date equals the single-date report; a resumed run skips finished dates."""
+"""History backfill: dates equal the single-date report, and only a stopped run is resumed."""
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.backfill import read_backfill, run_backfill
 from shelfwise.operators.metrics import sku_size_metrics_all
+from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables
 
 
-def test_backfill_dates_equal_single_date_reports(spark, scratch, test_data_dir):
+def _rows(df):
+    return sorted(repr(tuple(r)) for r in df.collect())
+
+
+def test_backfill_resumes_a_stopped_run_and_replaces_after_a_finished_one(spark, scratch, test_data_dir, monkeypatch):
     t = Tables(spark, os.path.join(test_data_dir, "odd"))
-    args = (t.inventory, t.products, t.variants, t.purchase_order_details, t.order_items, t.open_orders)
+    args = [t.inventory, t.products, t.variants, t.purchase_order_details, t.order_items, t.open_orders]
     root = os.path.join(scratch, "history")
-    start, end = dt.date(2025, 6, 13), dt.date(2025, 6, 15)
-    done = run_backfill(*args, root=root, start=start, end=dt.date(2025, 6, 14))
-    assert done == [start, dt.date(2025, 6, 14)]
-    # A later run over a wider range computes only the missing date.
+    start, end = dt.date(2025, 6, 14), dt.date(2025, 6, 15)
+    write = sinks.write_versioned
+
+    def stop_at_end(df, path):
+        if str(end) in path:
+            raise RuntimeError("stopped")
+        return write(df, path)
+
+    monkeypatch.setattr(sinks, "write_versioned", stop_at_end)
+    with pytest.raises(RuntimeError):
+        run_backfill(*args, root=root, start=start, end=end)
+    with pytest.raises(LookupError, match="2025-06-15"):
+        read_backfill(spark, root, start, end)
+    monkeypatch.setattr(sinks, "write_versioned", write)
     assert run_backfill(*args, root=root, start=start, end=end) == [end]
     table = read_backfill(spark, root, start, end)
     for day in [start, end]:
-        got = sorted(repr(tuple(r)) for r in table.where(F.col("as_of") == day).drop("as_of").collect())
-        want = sorted(repr(tuple(r)) for r in sku_size_metrics_all(*args, as_of=day).collect())
-        assert got == want
-    # An explicit rerun replaces a date instead of adding to it.
-    assert run_backfill(*args, root=root, start=end, end=end, resume=False) == [end]
-    assert read_backfill(spark, root, end, end).count() == table.where(F.col("as_of") == end).count()
+        assert _rows(table.where(F.col("as_of") == day).drop("as_of")) == _rows(sku_size_metrics_all(*args, as_of=day))
+    # After a finished run, another one reads its input anew.
+    args[5] = t.open_orders.unionByName(t.open_orders)
+    opened = F.sum("open_orders_quantity")
+    before = read_backfill(spark, root, end, end).agg(opened).first()[0]
+    assert run_backfill(*args, root=root, start=start, end=end) == [start, end]
+    assert read_backfill(spark, root, end, end).agg(opened).first()[0] == 2 * before

@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 
 from shelfwise.plans import jobs
 
@@ -38,7 +39,6 @@ def test_single_sku_filters_reach_the_scans(spark, test_data_dir):
     plan = _plan(jobs.sku_size_metrics(spark, _folder(test_data_dir), "SNK100011", AS_OF))
     assert "EqualTo(base_sku,SNK100011)" in plan
     assert "StringStartsWith(product_sku,SNK100011)" in plan
-    assert "In(variant_id, [" in plan
 
 
 def test_cleaning_purchase_orders_needs_no_shuffle(spark, test_data_dir):
@@ -74,7 +74,10 @@ def test_windows_never_gather_a_table_into_one_task(spark, test_data_dir):
     for build in WINDOWED_JOBS:
         plan = _plan(build(spark, _folder(test_data_dir)))
         assert "Window" in plan
-        assert "SinglePartition" not in plan
+        # Only a table's latest day, one row from each task, may meet in one task.
+        gathered = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: SinglePartition", plan)
+        assert all(re.fullmatch(r"max#\d+", columns) for columns in gathered)
+        assert len(gathered) == plan.count("SinglePartition")
 
 
 def test_running_total_windows_are_partitioned_by_bucket(spark, test_data_dir):

@@ -7,7 +7,6 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from shelfwise.operators import sales as S
-from shelfwise.operators.joins import BROADCAST_MAX_ROWS_CONF, bounded_broadcast
 from shelfwise.sources.tables import read_table
 
 AS_OF = dt.date(2025, 6, 15)
@@ -41,35 +40,15 @@ def _pandas_trailing(lines, variants):
 def test_hot_variant_without_broadcast_matches_brute_force(spark, test_data_dir):
     lines, variants = _skewed_lines(spark, os.path.join(test_data_dir, "odd"))
     with_broadcast = [tuple(r) for r in S.trailing_sales(lines, variants, AS_OF).collect()]
-    spark.conf.set(BROADCAST_MAX_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         no_broadcast = S.trailing_sales(lines, variants, AS_OF)
         assert "BroadcastHashJoin" not in no_broadcast._jdf.queryExecution().sparkPlan().toString()
         without = [tuple(r) for r in no_broadcast.collect()]
     finally:
-        spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     def key(r):
         return tuple("" if v is None else str(v) for v in r)
 
     assert sorted(with_broadcast, key=key) == sorted(without, key=key)
     assert sorted(without, key=key) == sorted(_pandas_trailing(lines, variants), key=key)
-
-
-def test_bounded_broadcast_respects_its_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in bounded_broadcast(small, 10)._jdf.queryExecution().logical().toString().lower()
-    assert bounded_broadcast(small, 9) is small
-
-
-def test_broadcast_check_is_redone_when_files_change(spark, scratch):
-    import os
-
-    folder = os.path.join(scratch, "dim")
-    spark.range(5).write.parquet(os.path.join(folder, "a"))
-    first = spark.read.parquet(os.path.join(folder, "*"))
-    assert bounded_broadcast(first, 5) is not first
-    spark.range(5, 10).write.parquet(os.path.join(folder, "b"))
-    grown = spark.read.parquet(os.path.join(folder, "*"))
-    assert bounded_broadcast(grown, 5) is grown

@@ -89,3 +89,16 @@ def test_sync_lag_stream_matches_batch(spark, scratch, arriving):
     final = SJ.sync_lag_monitor_stream(spark, src, root=os.path.join(scratch, "lag"), max_files=1)
     want = _duck(src).execute(SJ.SYNC_LAG_MONITOR_SQL).fetchall()
     assert _rows(final) == sorted(repr(tuple(r)) for r in want)
+
+
+@pytest.mark.parametrize("order", [(2, 0, 1), (1, 2, 0)])
+def test_files_out_of_order_lose_no_line(spark, scratch, arriving, order):
+    src, release, lines = arriving
+    root = os.path.join(scratch, "late")
+    for i in order:
+        release(i)
+        SJ.order_items_dedup_stream(spark, src, root=root + "-lines")
+        final = SJ.monthly_sales_stream(spark, src, root=root)
+    assert _rows(SJ.order_items_dedup_stream(spark, src, root=root + "-lines")) == _rows(lines.distinct())
+    want = _duck(src).execute(render(SJ.MONTHLY_SALES_STREAM_SQL)).fetchall()
+    assert _rows(final) == sorted(repr(tuple(r)) for r in want)
