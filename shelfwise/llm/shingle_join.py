@@ -39,7 +39,7 @@ TILES = 24
 #: Groups of the count vectors, entries of a leaf, and children of a node.
 COORDINATES = 64
 FANOUT = 16
-#: Entries after which a task forgets the words or group contents it has seen.
+#: Entries after which a task forgets the words or classes it has seen.
 MEMORY = 1_000_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -103,21 +103,21 @@ class Bands:
     def groups(self, band: int) -> int:
         """More groups than two linked sets can differ in, by a few that may be empty."""
         most = self.differing(band)
-        return most + 3 + most // 20
+        return most + 3 + most // 6
 
     def differing(self, band: int) -> int:
         """Most n-grams in only one of two linked sets, the larger of which is in this band."""
         largest = int(self.edges[band + 1]) - 1
         return 2 * largest * (100 - self.percent) // (100 + self.percent)
 
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """A hash of each group's content, for each band of the set.
+    def signatures(self, grams: np.ndarray) -> tuple[np.ndarray, int]:
+        """A hash of each group's content, for each band of the set, and how many of them any linked set shares.
 
         Two linked sets have equal content in all groups but ``differing``
         ones.  Unless a set has as many empty groups as that leaves, one of
         the equal ones holds n-grams; just otherwise do empty groups count.
         """
-        out = []
+        out, least = [], []
         spread = _scramble(grams)
         for band, groups in self.of(len(grams)):
             of = (spread % np.uint64(groups)).astype(np.int64)
@@ -125,64 +125,66 @@ class Bands:
             starts = np.flatnonzero(np.r_[True, np.diff(of[order]) > 0])
             content = np.add.reduceat(_scramble(spread[order] + _MIX[1]), starts)
             filled = of[order][starts]
-            if groups - len(filled) >= groups - self.differing(band):
+            least.append(len(filled) - self.differing(band))
+            if least[-1] <= 0:
+                least[-1] = groups - self.differing(band)
                 empty = np.setdiff1d(np.arange(groups), filled)
                 filled, content = np.r_[filled, empty], np.r_[content, np.zeros(len(empty), np.uint64)]
             out.append(_scramble(content + _scramble((filled + (band << 32)).astype(np.uint64))))
-        return np.concatenate(out)
+        return np.concatenate(out), min(least)
 
 
-PROFILE = "doc_id long, text_key long, n_shingles long, class long, signatures array<long>, peers array<long>"
+PROFILE = "doc_id long, text_key long, n_shingles long, class long, signatures array<long>, needed int"
 
 
 def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """One row per document: its set's size and class, and what it shares.
 
-    ``class`` is a hash of the set.  ``signatures`` are those group contents
-    that the task meets for the first time, and ``peers`` the classes that
-    had the others, so a content shared by many documents leaves a task once.
-    Further copies of a class carry neither.
+    ``class`` is a hash of the set.  ``signatures`` are its groups' contents,
+    ``needed`` of which any linked set shares.  Only the first copy of a class
+    that a task meets carries them.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bands, seen, classes = _WordHashes(), Bands(percent), {}, set()
+        hashes, bands, classes = _WordHashes(), Bands(percent), set()
         for batch in batches:
-            sizes, names, signatures, peers = [], [], [], []
+            sizes, names, signatures, needed = [], [], [], []
             for text in batch.column("text").cast(pa.binary()):
                 grams = shingle_set(text.as_py(), words, hashes)
                 sizes.append(len(grams))
                 name = xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
                 names.append(name)
-                fresh, known = [], set()
+                found, least = None, None
                 if name is not None and name not in classes:
-                    if len(seen) >= MEMORY:
-                        seen.clear()
+                    if len(classes) >= MEMORY:
                         classes.clear()
                     classes.add(name)
-                    for s in bands.signatures(grams).view(np.int64).tolist():
-                        first = seen.setdefault(s, name)
-                        if first == name:
-                            fresh.append(s)
-                        else:
-                            known.add(first)
-                signatures.append(fresh)
-                peers.append(sorted(known))
+                    found, least = bands.signatures(grams)
+                    found = found.view(np.int64)
+                signatures.append(found)
+                needed.append(least)
             columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())]
-            lists = [pa.array(x, pa.list_(pa.int64())) for x in (signatures, peers)]
-            yield pa.RecordBatch.from_arrays(columns + lists, names=["doc_id", "text_key", "n_shingles", "class", "signatures", "peers"])
+            lists = [pa.array(signatures, pa.list_(pa.int64())), pa.array(needed, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns + lists, names=["doc_id", "text_key", "n_shingles", "class", "signatures", "needed"])
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     return keyed.mapInArrow(scan, PROFILE)
 
 
 def _blocks(profiles: DataFrame) -> DataFrame:
-    """``(node, label)``: the block of every class that shares a group with another."""
-    contents = profiles.select("class", F.explode("signatures").alias("signature"))
-    shared = contents.groupBy("signature").agg(F.min("class").alias("a"), F.max("class").alias("b"), F.count(F.lit(1)).alias("n"))
-    shared = stored(shared.where("a != b"), "shared")
-    more = contents.join(shared.where("n > 2").select("signature", "a"), "signature").select("a", F.col("class").alias("b"))
-    local = profiles.select(F.col("class").alias("a"), F.explode("peers").alias("b"))
-    return connected_components(shared.select("a", "b").unionByName(more).unionByName(local).distinct())
+    """``(node, label)``: the block of every class that may link.
+
+    A class that shares fewer groups with all others together than a link
+    takes is left out first, so chance matches join no blocks.
+    """
+    contents = profiles.select("class", "needed", F.explode("signatures").alias("signature"))
+    repeated = contents.groupBy("signature").agg(F.min("class").alias("a"), F.max("class").alias("b"))
+    shared = contents.join(stored(repeated.where("a != b").select("signature"), "repeated"), "signature")
+    shared = stored(shared.distinct(), "shared")
+    able = shared.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed")
+    left = stored(shared.select("signature", "class").join(able.select("class"), "class"), "able")
+    heads = left.groupBy("signature").agg(F.min("class").alias("a"))
+    return connected_components(left.join(heads, "signature").select("a", F.col("class").alias("b")))
 
 
 class CountTree:
