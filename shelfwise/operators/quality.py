@@ -193,36 +193,29 @@ def half_size_label_conflicts(variants: DataFrame, details: DataFrame) -> DataFr
     return grouped.where(F.size("raw_sizes") >= 2)
 
 
-def order_items_clean(order_items: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sales lines once each, split into (clean, quarantine).
+def checked_order_items(order_items: DataFrame, variants: DataFrame) -> DataFrame:
+    """Sales lines once each, with the ``reason`` to quarantine them.
 
-    Clean lines name a known variant; quarantined ones carry ``reason``
-    ``no_variant`` (NULL id) or ``unknown_variant``.  Together they hold
-    every distinct line id exactly once.
+    Clean lines name a known variant and have a NULL reason; the others have
+    ``no_variant`` (NULL id) or ``unknown_variant``.
     """
     lines = order_items.dropDuplicates(["id"])
     known = variants.select(F.col("id").alias("_vid")).distinct().withColumn("_known", F.lit(True))
     flagged = lines.join(known, F.col("variant_id") == F.col("_vid"), "left")
-    cols = order_items.columns
-    clean = flagged.where(F.col("_known").isNotNull()).select(*cols)
-    reason = F.when(F.col("variant_id").isNull(), F.lit("no_variant")).otherwise(F.lit("unknown_variant"))
-    quarantine = flagged.where(F.col("_known").isNull()).select(*cols, reason.alias("reason"))
-    return clean, quarantine
+    reason = F.when(F.col("variant_id").isNull(), F.lit("no_variant")).when(F.col("_known").isNull(), F.lit("unknown_variant"))
+    return flagged.select(*order_items.columns, reason.alias("reason"))
 
 
-def inventory_clean(inventory: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct stock rows split into (clean, quarantine).
+def checked_inventory(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct stock rows with the ``reason`` to quarantine them.
 
-    A row is clean when its product exists and it has a quantity; rows with
-    a NULL warehouse and negative quantities stay.  Rejected rows carry
-    ``reason`` ``unknown_product`` (checked first) or ``no_quantity``.
+    A row is clean (NULL reason) when its product exists and it has a
+    quantity; rows with a NULL warehouse and negative quantities stay.  The
+    others have ``unknown_product`` (checked first) or ``no_quantity``.
     """
     cols = ["product_id", "warehouse", "date", "quantity"]
     rows = inventory.select(*cols).distinct()
     known = products.select(F.col("id").alias("_pid")).distinct().withColumn("_known", F.lit(True))
     flagged = rows.join(known, F.col("product_id") == F.col("_pid"), "left")
-    ok = F.col("_known").isNotNull() & F.col("quantity").isNotNull()
-    clean = flagged.where(ok).select(*cols)
-    reason = F.when(F.col("_known").isNull(), F.lit("unknown_product")).otherwise(F.lit("no_quantity"))
-    quarantine = flagged.where(~ok).select(*cols, reason.alias("reason"))
-    return clean, quarantine
+    reason = F.when(F.col("_known").isNull(), F.lit("unknown_product")).when(F.col("quantity").isNull(), F.lit("no_quantity"))
+    return flagged.select(*cols, reason.alias("reason"))

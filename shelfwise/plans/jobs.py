@@ -396,15 +396,32 @@ def sku_metrics_catalog(spark: SparkSession, base_dir: str, as_of=None, months:
     return sinks.read_current(spark, root)
 
 
-def sku_metrics_json_export(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
-                            table_root: str | None = None) -> DataFrame:
-    """Rebuild the stored metrics table and export it as JSON Lines, one object per row."""
-    stored = sku_metrics_catalog(spark, base_dir, as_of, table_root=table_root)
+def stored_sku_metrics(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """The metrics table as its last build left it; no other table is read.
+
+    Raises ``LookupError`` before the first build.
+    """
+    table = sinks.read_current(spark, table_root or table_dir(spark, "tables", "sku_sizes_metrics", base_dir))
+    if table is None:
+        raise LookupError("the metrics table is not built yet: run sku_metrics_catalog first")
+    return table
+
+
+def export_stored_sku_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              table_root: str | None = None) -> DataFrame:
+    """Export the stored metrics table as JSON Lines, one object per row, without rebuilding it."""
     path = out_dir or job_dir(spark, "exports", "sku_metrics_json", sinks.new_version())
-    sinks.json_column(stored).write.mode("errorifexists").text(path)
+    sinks.json_column(stored_sku_metrics(spark, base_dir, table_root)).write.mode("errorifexists").text(path)
     return spark.read.text(path).withColumnRenamed("value", "json")
 
 
+def sku_metrics_json_export(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
+                            table_root: str | None = None) -> DataFrame:
+    """Bring the stored metrics table up to date, then export it as JSON Lines."""
+    sku_metrics_catalog(spark, base_dir, as_of, table_root=table_root)
+    return export_stored_sku_metrics(spark, base_dir, out_dir, table_root)
+
+
 def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Base SKUs listed more than once in the catalogue with differing attributes."""
     return CAT.catalog_attribute_conflicts(Tables(spark, base_dir).sku_catalog)
@@ -441,27 +458,33 @@ def half_size_label_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.half_size_label_conflicts(t.variants, t.purchase_order_details)
 
 
+def _store_checked(checked: DataFrame, root: str, partition_by: list[str]) -> DataFrame:
+    """Store clean and quarantined rows in one pass, as partitions ``status=clean`` and ``status=quarantine``.
+
+    Returns the clean rows.  The rows of a partition are gathered before they
+    are written, so that each gets few files.
+    """
+    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    table = checked.withColumn("status", status)
+    if partition_by:
+        table = table.hint("rebalance", "status", *partition_by)
+    sinks.write_versioned(table, root, partition_by=["status", *partition_by])
+    stored = sinks.read_current(checked.sparkSession, root, table.schema)
+    return stored.where("status = 'clean'").select(*[c for c in checked.columns if c != "reason"])
+
+
 def order_items_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load sales lines once each; store the clean lines and the quarantined ones with their reason."""
     t = Tables(spark, base_dir)
-    clean, quarantine = Q.order_items_clean(t.order_items, t.variants)
-    root = out_dir or table_dir(spark, "tables", "order_items_clean", base_dir)
-    version = sinks.new_version()
-    sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
-    sinks.write_versioned(clean, f"{root}/clean", version=version)
-    return sinks.read_current(spark, f"{root}/clean")
+    root = out_dir or table_dir(spark, "tables", "order_items_checked", base_dir)
+    return _store_checked(Q.checked_order_items(t.order_items, t.variants), root, [])
 
 
 def inventory_clean(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load distinct stock rows; store the clean snapshot table partitioned by date and the quarantine."""
-    t = Tables(spark, base_dir)
-    clean, quarantine = Q.inventory_clean(t.inventory, t.products)
-    root = out_dir or table_dir(spark, "tables", "inventory_clean", base_dir)
-    version = sinks.new_version()
-    sinks.write_versioned(quarantine, f"{root}/quarantine", version=version)
-    sinks.write_versioned(clean, f"{root}/clean", partition_by=["date"], version=version)
-    stored = sinks.read_current(spark, f"{root}/clean")
-    return stored.select("product_id", "warehouse", F.col("date").cast("date").alias("date"), "quantity")
+    """Load distinct stock rows; store them by date, the clean ones apart from the quarantined."""
+    t = Tables(spark, base_dir)
+    root = out_dir or table_dir(spark, "tables", "inventory_checked", base_dir)
+    return _store_checked(Q.checked_inventory(t.inventory, t.products), root, ["date"])
 
 
 # ---------------------------------------------------------------- categories and estimates

@@ -21,11 +21,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions.dates import MICROS_PER_DAY, utc_date
 from shelfwise.functions.sku import sku_base, sku_size_code
@@ -35,10 +33,6 @@ from shelfwise.plans.workspace import table_dir
 from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.sources.sinks import EpochTable
 from shelfwise.sources.tables import read_table, table_path
-from shelfwise.streaming import stock_state
-
-# Executors need not have the package installed: the state function travels with the task.
-cloudpickle.register_pickle_by_value(stock_state)
 
 # Epochs a sink table may collect before a run folds them into a snapshot.
 COMPACT_AFTER = 50
@@ -255,21 +249,38 @@ def sync_lag_monitor_stream(spark: SparkSession, base_dir: str, root: str | None
 # ---------------------------------------------------------------- current stock
 
 
+def _latest_quantities(rows: DataFrame) -> DataFrame:
+    """Per (product, warehouse), its latest date and the distinct quantities reported on it."""
+    pair = ["product_id", "warehouse"]
+    days = rows.groupBy(*pair, "latest_date").agg(F.array_distinct(F.flatten(F.collect_set("quantities"))).alias("quantities"))
+    newest = days.groupBy(*pair).agg(F.max(F.struct("latest_date", "quantities")).alias("newest"))
+    return newest.select(*pair, "newest.latest_date", "newest.quantities")
+
+
 def inventory_current_stock_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                                    max_files: int | None = None) -> DataFrame:
     """Current on-hand units per (product, warehouse) from the stream of stock snapshots.
 
-    State per pair is its latest date and the distinct quantities seen on
-    it, so identical rows count once and a snapshot arriving out of date
-    order never replaces a later one.
+    Each batch adds, per pair, its latest date and the distinct quantities
+    seen on it, so identical rows count once and a snapshot arriving out of
+    date order never replaces a later one.
     """
+    root, checkpoint = _locations(spark, "inventory_latest_quantities", base_dir, root)
+    table = EpochTable(spark, f"{root}/table", schema="product_id bigint, warehouse string, latest_date date, quantities array<bigint>")
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        quantities = F.array_compact(F.array("quantity")).alias("quantities")
+        table.write_epoch(_latest_quantities(batch.select("product_id", "warehouse", F.col("date").alias("latest_date"), quantities)), epoch_id)
+
     rows = read_stream(spark, base_dir, "inventory", max_files).where(F.col("warehouse").isNotNull())
-    current = rows.groupBy("product_id", "warehouse").applyInPandasWithState(
-        stock_state.current_stock, stock_state.OUTPUT_SCHEMA, stock_state.STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    out = _aggregate_stream(spark, "inventory_current_stock", base_dir, root, current, ["product_id", "warehouse"])
-    return out.select("product_id", "warehouse", "latest_date", "quantity")
+    _run(rows, checkpoint, add, "append")
+    if table.pending_epochs() >= COMPACT_AFTER:
+        table.compact(fold=_latest_quantities)
+    out = table.read()
+    if out is None:
+        out = spark.createDataFrame([], table.schema)
+    units = F.when(F.size("quantities") > 0, F.aggregate("quantities", F.lit(0).cast("long"), lambda total, x: total + x))
+    return _latest_quantities(out).select("product_id", "warehouse", "latest_date", units.alias("quantity"))
 
 
 # ---------------------------------------------------------------- purchase order changes
