@@ -36,6 +36,8 @@ from shelfwise.llm.workspace import stored
 #: Classes of a block that one tile holds while the block has no more than TILES of them.
 TILE = 100
 TILES = 24
+#: Parts that the members of a large block are split into where they meet its size.
+SALTS = 32
 #: Groups of the count vectors, entries of a leaf, and children of a node.
 COORDINATES = 64
 FANOUT = 16
@@ -262,11 +264,17 @@ def _verified(members: DataFrame, percent: int) -> DataFrame:
         found = links > 0
         return pd.DataFrame({"a": names[found], "b": names[root[found]], "links": links[found]})
 
-    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    tiles = F.greatest(F.ceil(F.col("n") / F.greatest(F.lit(TILE), F.ceil(F.col("n") / TILES))), F.lit(1))
-    dealt = members.join(sizes, "label").withColumn("tiles", tiles).withColumn("tile", F.pmod(F.xxhash64("class"), "tiles"))
+    # Blocks of one tile need no size, so this table has at most one row and its salts per TILE members.
+    sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE)
+    sizes = stored(sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "sizes")
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("class"), F.lit(SALTS)).cast("int"))
+    tiles = F.coalesce(F.ceil(F.col("n") / F.greatest(F.lit(TILE), F.ceil(F.col("n") / TILES))), F.lit(1).cast("long"))
+    dealt = salted.join(sizes, ["label", "salt"], "left").withColumn("tiles", tiles)
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("class", "label"), "tiles"))
     paired = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
     paired = paired.select("class", "grams", "label", "tile", F.least("tile", "with").alias("one"), F.greatest("tile", "with").alias("other"))
+    # Dealt by all three, or a partitioning by label alone would keep a block's pairs of tiles in one task.
+    paired = paired.repartition("label", "one", "other")
     return paired.groupBy("label", "one", "other").applyInPandas(compare, "a long, b long, links long")
 
 

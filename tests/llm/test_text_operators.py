@@ -97,8 +97,9 @@ def test_the_mix_meets_its_targets(spark, odd):
     assert source_mix.mix_sources(odd).columns == odd.columns and source_mix.mix_sources(odd.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (2, 60)])
-def test_groups_equal_brute_force(spark, odd, words, percent):
+@pytest.mark.parametrize(("words", "percent", "tile"), [(4, 85, 100), (2, 60, 100), (4, 85, 2)])
+def test_groups_equal_brute_force(spark, monkeypatch, words, percent, tile):
+    monkeypatch.setattr(shingle_join, "TILE", tile)
     rng = random.Random(words)
     texts = list(ODD)
     for _ in range(40):
@@ -125,6 +126,22 @@ def test_groups_equal_brute_force(spark, odd, words, percent):
     assert got == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+def test_one_block_is_compared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TILE", 10)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        members = spark.range(100).selectExpr("id class", "id div 100 label", "cast('12345678' as binary) grams")
+        links = shingle_join._verified(members, 80).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({r.task for r in links}) > 1
+    assert sum(r.links for r in links) == 100 * 99
+
+
 def test_toxic_words_are_learned_without_clean_labels(spark, odd):
     rng = random.Random(3)
     plain = ["".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(300)]
