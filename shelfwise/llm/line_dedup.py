@@ -4,8 +4,9 @@ Every run of ``WINDOW`` consecutive lines of every text is hashed.  A window
 whose hash occurs more than once anywhere in the corpus is repeated; its
 first occurrence (smallest document id, then earliest line) stays and every
 later one is removed.  Overlapping windows cover a repeated passage of any
-length, so the lines to remove are the union of the covered positions.  All
-of it is built-in expressions; a passage shared by many documents is counted
+length, so the lines to remove are the union of the covered positions.  A
+text of fewer lines is one window, so later copies of it go as well.  All of
+it is built-in expressions; a passage shared by many documents is counted
 with partial aggregation, and the join that marks its occurrences reads
 stored tables, which adaptive execution can split.
 """
@@ -24,19 +25,23 @@ BLANKS = " \t\r\x0b\x0c"
 
 
 def _windows(keyed: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, line, hash)``: every window of three lines that aren't all blank."""
+    """``(doc_id, text_key, line, span, hash)``: every window of lines that aren't all blank.
+
+    ``span`` is its number of lines: three, or all of a shorter text.
+    """
     lines = F.transform(F.split("text", "\n"), lambda s: F.xxhash64(F.trim(s, F.lit(BLANKS))))
     hashed = keyed.where(F.col("text").isNotNull()).select("doc_id", "text_key", lines.alias("lines"))
-    last = F.size("lines") - WINDOW
+    span = F.least(F.size("lines"), F.lit(WINDOW))
+    # Lines past the end are null, which a hash passes over.
     windows = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.xxhash64(*[F.element_at("lines", i + 1 + k) for k in range(WINDOW)]),
+        F.sequence(F.lit(0), F.size("lines") - span),
+        lambda i: F.xxhash64(*[F.get("lines", i + k) for k in range(WINDOW)]),
     )
-    blank = F.xxhash64(*[F.xxhash64(F.lit(""))] * WINDOW)
+    blank = [F.xxhash64(*[F.xxhash64(F.lit(""))] * n) for n in range(1, WINDOW + 1)]
     return (
-        hashed.where(last >= 0)
-        .select("doc_id", "text_key", F.posexplode(windows).alias("line", "hash"))
-        .where(F.col("hash") != blank)
+        hashed.select("doc_id", "text_key", span.alias("span"), F.posexplode(windows).alias("line", "hash"))
+        .where(~F.col("hash").isin(*blank))
+        .select("doc_id", "text_key", "line", "span", "hash")
     )
 
 
@@ -56,9 +61,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         "repeated",
     )
     later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
-    covered = F.flatten(
-        F.transform(F.collect_set("line"), lambda i: F.array(*[i + F.lit(k) for k in range(WINDOW)]))
-    )
+    covered = F.flatten(F.transform(F.collect_set("line"), lambda i: F.sequence(i, i + F.max("span") - 1)))
     return later.groupBy("doc_id", "text_key").agg(F.array_distinct(covered).alias("removed"))
 
 
@@ -67,8 +70,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Needs columns ``doc_id`` and ``text``; other columns pass through, and
     ``lines_removed`` (int) is added.  A null text stays null.  A text of
-    fewer than three lines has no window and stays as it is.  A text that
-    loses every line becomes empty.  Rows repeated exactly (same id and
+    fewer than three lines goes where an earlier text has just the same
+    lines.  A text that loses every line becomes empty.  Rows repeated exactly (same id and
     text) count as one document and all keep the same lines; rows that share
     only an id count as separate documents, ordered by their text's hash.  A
     null id sorts first.  Where a passage repeats itself within a text, its

@@ -81,6 +81,13 @@ def test_repeated_passages_stay_once(spark, odd):
     assert kept.columns == [*odd.columns, "lines_removed"]
 
 
+def test_copies_of_texts_of_one_and_two_lines_stay_once(spark):
+    texts = ["one line", "one line ", "one\ntwo", "one\ntwo", "one", "one line\n", " ", " ", "\n", "\n", "one\ntwo\nthree", "one line"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert out == {i: (t, 0) for i, t in enumerate(texts)} | {1: ("", 1), 3: ("", 2), 11: ("", 1)}
+
+
 def test_the_mix_meets_its_targets(spark, odd):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randint(0, 60), rng.choice(["a", "a", "a", "b", "c", None]), None, 0) for i in range(3000)]
