@@ -397,11 +397,14 @@ def sku_metrics_catalog(spark: SparkSession, base_dir: str, as_of=None, months:
 
 
 def stored_sku_metrics(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """The metrics table as its last build left it; no other table is read.
+    """Every row of the table ``sku_sizes_metrics`` as it is stored; no other table is read.
 
-    Raises ``LookupError`` before the first build.
+    With ``table_root``, the table that ``sku_metrics_catalog`` keeps there
+    is read instead; before its first build that raises ``LookupError``.
     """
-    table = sinks.read_current(spark, table_root or table_dir(spark, "tables", "sku_sizes_metrics", base_dir))
+    if table_root is None:
+        return Tables(spark, base_dir).sku_sizes_metrics
+    table = sinks.read_current(spark, table_root)
     if table is None:
         raise LookupError("the metrics table is not built yet: run sku_metrics_catalog first")
     return table
@@ -418,8 +421,9 @@ def export_stored_sku_metrics(spark: SparkSession, base_dir: str, out_dir: str |
 def sku_metrics_json_export(spark: SparkSession, base_dir: str, as_of=None, out_dir: str | None = None,
                             table_root: str | None = None) -> DataFrame:
     """Bring the stored metrics table up to date, then export it as JSON Lines."""
-    sku_metrics_catalog(spark, base_dir, as_of, table_root=table_root)
-    return export_stored_sku_metrics(spark, base_dir, out_dir, table_root)
+    root = table_root or table_dir(spark, "tables", "sku_sizes_metrics", base_dir)
+    sku_metrics_catalog(spark, base_dir, as_of, table_root=root)
+    return export_stored_sku_metrics(spark, base_dir, out_dir, root)
 
 
 def catalog_attribute_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,6 +119,30 @@ MONTHS = [
 ]
 SOLD_MONTH_COLUMNS = [f"sold_{m}" for m in MONTHS]
 
+SKU_SIZES_METRICS = T.StructType(
+    [
+        T.StructField("sku", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("cluster", T.StringType()),
+        T.StructField("gender", T.StringType()),
+        T.StructField("imageUrl", T.StringType()),
+        T.StructField("lead_time", T.LongType()),
+        T.StructField("purchase_price", T.DoubleType()),
+        T.StructField("class", T.StringType()),
+        T.StructField("size", T.StringType()),
+        T.StructField("available_count", T.LongType()),
+        T.StructField("purchased_count", T.LongType()),
+        T.StructField("sold_last_24_months", T.LongType()),
+        T.StructField("open_orders_quantity", T.LongType()),
+        T.StructField("has_half_sizes", T.BooleanType()),
+        T.StructField("is_mto", T.BooleanType()),
+        T.StructField("season", T.StringType()),
+        T.StructField("product_id", T.LongType()),
+        *[T.StructField(c, T.LongType()) for c in SOLD_MONTH_COLUMNS],
+    ]
+)
+
 SCHEMAS = {
     "variants": VARIANTS,
     "products": PRODUCTS,
@@ -128,4 +152,5 @@ SCHEMAS = {
     "purchase_order_details": PURCHASE_ORDER_DETAILS,
     "order_items": ORDER_ITEMS,
     "open_orders": OPEN_ORDERS,
+    "sku_sizes_metrics": SKU_SIZES_METRICS,
 }

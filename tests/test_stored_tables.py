@@ -4,9 +4,11 @@ import datetime as dt
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.operators import quality as Q
+from shelfwise.operators.catalog import CATALOG_COLUMNS
 from shelfwise.plans import jobs
 from shelfwise.sources import sinks
 
@@ -48,3 +50,12 @@ def test_stored_metrics_are_read_and_exported_without_other_tables(spark, tmp_pa
     # The input folder doesn't exist, so any read of a source table would fail.
     export = jobs.export_stored_sku_metrics(spark, "no-such-folder", str(tmp_path / "json"), root)
     assert export.count() == built.count() == jobs.stored_sku_metrics(spark, "no-such-folder", root).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_given_metrics_are_returned_as_stored(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    given = pq.read_table(f"{base}/sku_sizes_metrics.parquet")
+    found = jobs.stored_sku_metrics(spark, base)
+    assert found.columns == CATALOG_COLUMNS and len(found.columns) == 30
+    assert sorted(repr(tuple(r)) for r in found.collect()) == sorted(repr(tuple(r[c] for c in CATALOG_COLUMNS)) for r in given.to_pylist())
