@@ -118,6 +118,8 @@ class Bands:
         Two linked sets have equal content in all groups but ``differing``
         ones.  Unless a set has as many empty groups as that leaves, one of
         the equal ones holds n-grams; just otherwise do empty groups count.
+        Such a set is sure of one shared group only, since a partner that
+        fills more groups has no hashes of its empty ones.
         """
         out, least = [], []
         spread = _scramble(grams)
@@ -129,7 +131,7 @@ class Bands:
             filled = of[order][starts]
             least.append(len(filled) - self.differing(band))
             if least[-1] <= 0:
-                least[-1] = groups - self.differing(band)
+                least[-1] = 1
                 empty = np.setdiff1d(np.arange(groups), filled)
                 filled, content = np.r_[filled, empty], np.r_[content, np.zeros(len(empty), np.uint64)]
             out.append(_scramble(content + _scramble((filled + (band << 32)).astype(np.uint64))))

@@ -133,6 +133,18 @@ def test_groups_equal_brute_force(spark, monkeypatch, words, percent, tile):
     assert got == {i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+def test_short_linked_sets_share_as_many_groups_as_they_need(spark):
+    bands, rng = shingle_join.Bands(80), np.random.default_rng(3)
+    for size in [4] * 3000 + list(range(5, 40)) * 20:
+        larger = rng.integers(0, 2**63, size * 5 // 4, np.uint64)
+        (one, least), (other, most) = bands.signatures(np.sort(larger[:size])), bands.signatures(np.sort(larger))
+        assert len(np.intersect1d(one, other)) >= max(least, most)
+    # Four n-grams that fall into one group, and a fifth in another.
+    words = [f"w{i}" for i in range(162, 171)]
+    documents = spark.createDataFrame([(1, " ".join(words[:8])), (2, " ".join(words))], "doc_id long, text string")
+    assert [r.component_id for r in shingle_join.similar_documents(documents).collect()] == [1, 1]
+
+
 def test_one_block_is_compared_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 10)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
