@@ -3,7 +3,8 @@
 Every stage takes ``(spark, docs, base_dir)``, reads all of ``docs`` and
 returns what it keeps.  Each result is written as Parquet and read again as
 the next stage's input.  All stages but the last return the columns of
-``docs``; the last adds each text's token ids.
+``docs``; the last adds each text's token ids and the text that they
+decode to.
 """
 
 from __future__ import annotations
@@ -56,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with their token ids (``token_ids``, little-endian 32-bit integers)."""
-    return bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json"), texts=False)
+    """Documents with their token ids (``token_ids``, little-endian 32-bit integers) and those ids' text (``decoded``)."""
+    return bpe.encode_texts(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
