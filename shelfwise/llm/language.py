@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.workspace import stored
@@ -103,14 +103,13 @@ def fit_text_model(documents: DataFrame) -> TextModel:
     Rows without a text or language teach nothing.
     """
     usable = documents.where("text is not null and lang is not null")
-    languages = [r[0] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()]
     order = F.xxhash64("doc_id")
-    ids = None
-    for name in languages:
-        some = usable.where(F.col("lang") == name).select("doc_id", "lang").orderBy(order, "doc_id").limit(EXAMPLES)
-        ids = some if ids is None else ids.unionByName(some)
-    if ids is None:
-        return TextModel({}, [])
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # About twice the examples pass by their hash, so a common language's documents don't gather in one task.
+    early = order / F.lit(2.0**64) + 0.5 <= 2 * EXAMPLES / F.col("n")
+    some = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(early)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
+    ids = some.withColumn("place", place).where(F.col("place") <= EXAMPLES).select("doc_id", "lang")
     rows = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", "text").collect()
     examples: dict[str, list[str]] = {}
     for row in rows:

@@ -178,6 +178,16 @@ def test_toxic_words_are_learned_without_clean_labels(spark, odd):
     assert toxicity.score(odd, nothing).where("predicted = 1").count() == 0
 
 
+def test_every_language_is_learned_from_a_bounded_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "EXAMPLES", 20)
+    letters = "abcdefghijklmnop"
+    rows = [(i, "common", "q" + letters[i // 16] + letters[i % 16]) for i in range(200)] + [(1000 + i, f"rare{i}", "word") for i in range(205)]
+    model = language.fit_text_model(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert len(model.languages) == 206
+    assert sum(u.startswith("q") for u in model.tables["common"]) == 20
+    assert language.fit_text_model(spark.createDataFrame([], "doc_id long, lang string, text string")).languages == []
+
+
 def test_a_page_without_text_gets_the_language_of_its_host(spark):
     english, german = "the house and the garden of this town", "das haus und der garten von dieser stadt"
     texts = spark.createDataFrame([(1, english, "en"), (2, german, "de"), (3, None, "fr"), (4, "x", None)], "doc_id long, text string, lang string")
