@@ -54,30 +54,51 @@ class ByteEncoder:
     they have within the text.
     """
 
-    def __init__(self, specification: str):
+    def __init__(self, specification: str, special: bool = True, memory: int = MEMORY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(specification)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        self.tokenizer.encode_special_tokens = not special
+        entries = self.tokenizer.get_vocab()
+        self.type = np.dtype("<u2" if len(entries) <= 2**16 else "<u4")
+        # Entries that begin with a space, which byte-level vocabularies write as this letter.
+        self.spaced = np.zeros(max(entries.values()) + 1, bool)
+        self.spaced[[i for entry, i in entries.items() if entry.startswith("\u0120")]] = True
+        self.memory, self.known = memory, {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(coded.ids, self.type) for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks, each with a space first.  Those without another go as one text, which is much faster."""
+        joined = "".join(chunks)
+        if joined.count(" ") != len(chunks) or "<" in joined:
+            plain = [c for c in chunks if c.count(" ") == 1 and "<" not in c]
+            others = list(set(chunks).difference(plain))
+            self.known.update(zip(others, (i.tobytes() for i in self._ids(others))))
+            chunks, joined = plain, "".join(plain)
+        ids = self._ids([joined])[0]
+        size, coded = self.type.itemsize, ids.tobytes()
+        edges = [*(np.flatnonzero(self.spaced[ids]) * size).tolist(), len(coded)]
+        self.known.update(zip(chunks, map(coded.__getitem__, map(slice, edges, edges[1:])), strict=True))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text in the encoder's ``type``.  Null counts as empty."""
         text = text or ""
         chunks = _CUT.split(text) if _UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
         known = self.known
-        try:
-            return b"".join(map(known.__getitem__, chunks))
-        except KeyError:
-            if len(known) >= MEMORY:
+        if new := set(chunks).difference(known):
+            if len(known) >= self.memory:
                 known.clear()
-            new = list({c for c in chunks if c not in known})
-            for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[chunk] = np.array(coded.ids, self.type).tobytes()
-            return b"".join(map(known.__getitem__, chunks))
+                new = set(chunks)
+            if chunks[0] in new and chunks[0][:1] != " ":
+                known[chunks[0]] = self._ids(chunks[:1])[0].tobytes()
+                new.remove(chunks[0])
+            self._learn(list(new))
+        return b"".join(map(known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
