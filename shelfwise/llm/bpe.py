@@ -36,7 +36,7 @@ _NOT_SPACE = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(f"[^{_SPACE}]+")
 
 
-def _byte_letters() -> dict[str, str]:
+def byte_letters() -> dict[str, str]:
     """The letters that stand for bytes in vocabulary files, each with its byte as a character.
 
     Printable Latin-1 characters stand for themselves, the others for
@@ -53,7 +53,7 @@ class Encoder:
     def __init__(self, specification: str):
         file = json.loads(specification)
         model, self.suffix = file["model"], file["model"]["end_of_word_suffix"]
-        letters = _byte_letters()
+        letters = byte_letters()
 
         def plain(token: str) -> str:
             end = token.endswith(self.suffix)

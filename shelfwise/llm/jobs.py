@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import block_neighbours, bpe, language, line_dedup, metric_tree, shingle_join, source_mix, token_stream, toxicity
-from shelfwise.llm.workspace import fresh_dir
+from shelfwise.llm import alignment, block_neighbours, bpe, language, line_dedup, metric_tree, shingle_join, source_mix, suffix_dedup, token_stream, toxicity
+from shelfwise.llm.workspace import fresh_dir, stored
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -89,3 +89,23 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_tokens(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: digests of every document's ids and decoded text."""
     return bpe.token_digests(read(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+
+
+def without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256)``: what is left of each document without strings of 200 bytes that occur again."""
+    kept = suffix_dedup.remove_repeated_bytes(read(spark, base_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How well a byte-level and a sentencepiece vocabulary agree on each document.
+
+    Columns: ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``.
+    """
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    documents = read(spark, base_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_texts(documents, tokenizer_file("byte_bpe_50k.json", tokenizers), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    scored = alignment.score_links(stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "aligned"), alignment.piece_count(model))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
