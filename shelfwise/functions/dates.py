@@ -101,6 +101,11 @@ def since_utc_day(df: DataFrame, name: str, day: dt.date) -> Column:
     return F.col(name) >= utc_instant(df, name, day)
 
 
+def week_start(day: Column) -> Column:
+    """The Monday on or before ``day``."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)).cast("int"))
+
+
 def year_month_text(year: Column, month: Column) -> Column:
     """``YYYYMM`` text of a (year, month) pair."""
     return F.format_string("%04d%02d", year, month)

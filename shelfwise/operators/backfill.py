@@ -5,9 +5,9 @@ Only inbound supply and the sales window depend on the as-of date; stock
 therefore reduces the facts once -- sales to one row per (sku, size, day),
 confirmed supply to one row per (sku, size, delivery date) -- checkpoints
 these small tables to the shared folder, and then builds each date from
-them.  Each date is written as its own committed table version, so a
-stopped backfill resumes with the dates that it missed, and any other run
-replaces its dates atomically.
+them.  Each date overwrites its own partition of one Parquet table, so a
+rerun replaces its dates, and a stopped backfill can go on with those that
+it missed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.dates import add_months, as_date
 from shelfwise.operators.metrics import OUTPUT_COLUMNS, attach_products, combine_sources
@@ -24,9 +25,11 @@ from shelfwise.operators.sales import DEFAULT_MONTHS, daily_sales, profile_of_li
 from shelfwise.operators.stock import available_stock
 from shelfwise.operators.supply import confirmed_lines
 from shelfwise.plans.workspace import shared_dir
-from shelfwise.sources import sinks
+from shelfwise.sources.schemas import SKU_SIZES_METRICS
+from shelfwise.sources.sinks import overwrite_partitions, read_partitions
 
 BACKFILL_COLUMNS = ["as_of", *OUTPUT_COLUMNS]
+_SCHEMA = T.StructType([*(SKU_SIZES_METRICS[c] for c in OUTPUT_COLUMNS), T.StructField("as_of", T.DateType())])
 
 
 def date_range(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
@@ -36,53 +39,9 @@ def date_range(start: dt.date | str, end: dt.date | str) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def _partition_root(root: str, day: dt.date) -> str:
-    return f"{root}/as_of={day.isoformat()}"
-
-
-def committed_partitions(spark: SparkSession, root: str) -> dict[dt.date, str]:
-    """Newest committed version of every date partition under ``root``, read in one pass."""
-    try:
-        markers = spark.read.text(f"{root}/as_of=*/_commits/*/*.txt").select(
-            "value", F.input_file_name().alias("path")
-        )
-        rows = markers.collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
-    newest: dict[dt.date, str] = {}
-    for r in rows:
-        day = dt.date.fromisoformat(r.path.split("as_of=")[1][:10])
-        newest[day] = max(r.value, newest.get(day, r.value))
-    return newest
-
-
-def _run_markers(spark: SparkSession, root: str) -> list[str]:
-    """Lines ``<version> <start> <end> started`` or ``... finished`` of the runs under ``root``."""
-    try:
-        return [r.value for r in spark.read.option("recursiveFileLookup", "true").text(f"{root}/_runs").collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-
-
-def _mark_run(spark: SparkSession, root: str, run: str, state: str) -> None:
-    marker = spark.createDataFrame([(f"{run} {state}",)], "value string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{root}/_runs/{run.replace(' ', '_')}-{state}")
-
-
-def unfinished_run(spark: SparkSession, root: str, days: list[dt.date]) -> str | None:
-    """The newest run over exactly ``days`` if it was stopped before its end."""
-    span = f" {days[0]} {days[-1]} "
-    states: dict[str, set[str]] = {}
-    for line in _run_markers(spark, root):
-        if span in line:
-            run, _, state = line.rpartition(" ")
-            states.setdefault(run, set()).add(state)
-    newest = max(states, default=None)
-    return newest if newest and "finished" not in states[newest] else None
+def finished_dates(spark: SparkSession, root: str) -> set[dt.date]:
+    """Dates that have a partition in the history table at ``root``."""
+    return {r.as_of for r in read_partitions(spark, root, _SCHEMA).select("as_of").distinct().collect()}
 
 
 class BackfillInputs:
@@ -132,38 +91,29 @@ def run_backfill(
     end: dt.date | str,
     months: int = DEFAULT_MONTHS,
     open_since=DEFAULT_OPEN_SINCE,
-    resume: bool = True,
+    resume: bool = False,
 ) -> list[dt.date]:
-    """Write the metrics of every date in ``[start, end]`` under ``root``; return the dates computed.
+    """Write the metrics of every date in ``[start, end]`` to the table at ``root``; return the dates computed.
 
-    Every date is recomputed and its partition replaced.  Only a run over the
-    same range that was stopped before its end is resumed: then the dates that
-    it had finished are skipped, unless ``resume`` is false.
+    Every date is recomputed and its partition replaced.  With ``resume``, as
+    after a stop, dates that have a partition are left as they are.
     """
-    spark = inventory.sparkSession
     days = date_range(start, end)
-    run = unfinished_run(spark, root, days) if resume else None
-    done = committed_partitions(spark, root) if run else {}
-    todo = [d for d in days if done.get(d, "") < (run or "~").split(" ")[0]]
-    if run is None:
-        run = f"{sinks.new_version()} {days[0]} {days[-1]}"
-        _mark_run(spark, root, run, "started")
+    done = finished_dates(inventory.sparkSession, root) if resume else set()
+    todo = [d for d in days if d not in done]
     if not todo:
-        _mark_run(spark, root, run, "finished")
         return []
     inputs = BackfillInputs(inventory, products, variants, purchase_order_details, order_items, open_orders,
                             todo[0], months, open_since)
     for day in todo:
-        sinks.write_versioned(inputs.metrics_for(day), _partition_root(root, day))
-    _mark_run(spark, root, run, "finished")
+        overwrite_partitions(inputs.metrics_for(day), root, ["as_of"])
     return todo
 
 
 def read_backfill(spark: SparkSession, root: str, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """The committed partitions of ``[start, end]`` as one table with an ``as_of`` column."""
-    done = committed_partitions(spark, root)
-    paths = [f"{_partition_root(root, d)}/_versions/{done[d]}" for d in date_range(start, end) if d in done]
-    missing = [d.isoformat() for d in date_range(start, end) if d not in done]
+    """The rows of ``[start, end]`` with their ``as_of`` date; a date without a partition raises ``LookupError``."""
+    days = date_range(start, end)
+    missing = sorted(set(days) - finished_dates(spark, root))
     if missing:
-        raise LookupError(f"dates without a committed partition under {root}: {', '.join(missing)}")
-    return spark.read.parquet(*paths).select(*BACKFILL_COLUMNS)
+        raise LookupError(f"dates without a partition under {root}: {', '.join(map(str, missing))}")
+    return read_partitions(spark, root, _SCHEMA).where(F.col("as_of").between(days[0], days[-1])).select(*BACKFILL_COLUMNS)

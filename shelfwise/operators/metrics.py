@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_date
@@ -46,8 +46,6 @@ MEASURES = [
 ]
 OUTPUT_COLUMNS = ["sku", "product_id", "size", *MEASURES]
 
-_METRIC_KEY = ", ".join(OUTPUT_COLUMNS)
-
 DAYS_OF_INVENTORY_SQL = """
 WITH latest AS (SELECT max(date) AS d FROM inventory WHERE warehouse IS NOT NULL),
 inv AS (
@@ -472,3 +470,27 @@ def days_of_inventory(
         daily.alias("daily_sales"),
         F.when(F.col("sold_units") > 0, avg_stock / daily).alias("days_of_inventory"),
     )
+
+
+def metrics_changes(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """What replacing ``stored`` metrics by ``rebuilt`` ones would add, remove or change.
+
+    Returns ``(sku, size, product_id, change, measures)``: ``change`` is
+    ``added``, ``removed`` or ``changed``, and ``measures`` names the measures
+    that differ.  Rows that share a key are summed, exact copies among the
+    stored ones count once, and missing measures read as 0.  One aggregation
+    over both sides compares them, so missing keys match each other.
+    """
+    keys = ["sku", "size", "product_id"]
+    sides = stored.distinct().select(*keys, *MEASURES, F.lit(1).alias("side")).unionByName(rebuilt.select(*keys, *MEASURES, F.lit(2).alias("side")))
+
+    def total(measure: str, side: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col(measure))), F.lit(0))
+
+    both = sides.groupBy(*keys).agg(
+        F.min("side").alias("first"), F.max("side").alias("last"),
+        F.array_compact(F.array(*[F.when(total(m, 1) != total(m, 2), F.lit(m)) for m in MEASURES])).alias("differing"),
+    )
+    change = F.when(F.col("first") == 2, "added").when(F.col("last") == 1, "removed").when(F.size("differing") > 0, "changed")
+    measures = F.when(change == "changed", F.col("differing")).otherwise(F.array().cast("array<string>"))
+    return both.select(*keys, change.alias("change"), measures.alias("measures")).where("change is not null")

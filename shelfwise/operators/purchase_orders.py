@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import as_date, iso_date
+from shelfwise.functions.dates import MICROS_PER_DAY, as_date, iso_date, week_start
 from shelfwise.functions.sku import half_size_label
 
 OPEN_STATUSES = ("open", "confirmed", "partially_received")
@@ -190,6 +190,23 @@ GROUP BY o.supplier, o.month
 )
 
 
+PO_BACKLOG_WEEKLY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM purchase_orders),
+w AS (SELECT CAST(unnest(generate_series(date_trunc('week', min(timezone('UTC', updated_at))), max(timezone('UTC', updated_at)), INTERVAL 7 DAY)) AS DATE) AS week_start FROM v),
+m AS (SELECT week_start FROM w WHERE week_start >= (SELECT min(timezone('UTC', updated_at)) FROM v)),
+k AS (
+  SELECT m.week_start, v.*, row_number() OVER (PARTITION BY m.week_start, v.id ORDER BY v.updated_at DESC) AS n
+  FROM m JOIN v ON timezone('UTC', v.updated_at) <= m.week_start
+)
+SELECT week_start, supplier, count(*) AS orders,
+       CAST(sum(coalesce(list_sum(list_transform(list_filter(items, lambda x: x.product_id IS NOT NULL AND x.product_id <> 0), lambda x: x.quantity)), 0)) AS BIGINT) AS units,
+       count(*) FILTER (WHERE regexp_full_match(delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                        AND CAST(try_strptime(delivery_date, '%Y-%m-%d') AS DATE) < week_start) AS overdue_orders
+FROM k WHERE n = 1 AND status IN ('open', 'confirmed', 'partially_received')
+GROUP BY week_start, supplier
+"""
+
+
 def _is_real_item(item: F.Column) -> F.Column:
     return item["product_id"].isNotNull() & (item["product_id"] != 0)
 
@@ -441,3 +458,45 @@ def supplier_fill_rate(latest: DataFrame, details: DataFrame) -> DataFrame:
         confirmed_units.alias("confirmed_units"),
         F.when(ordered_units > 0, confirmed_units / ordered_units).alias("fill_rate"),
     )
+
+
+def _monday_from(day: F.Column) -> F.Column:
+    """The first Monday on or after ``day``."""
+    return week_start(F.date_add(day, 6))
+
+
+def po_backlog_weekly(purchase_orders: DataFrame) -> DataFrame:
+    """Open orders, their units and the overdue ones per supplier on every Monday 00:00 UTC, as then known.
+
+    A version holds from its ``updated_at`` until the order's next one.  It
+    adds to its supplier's figures on the first Monday it holds and takes
+    that back on the first one after; running totals give the weeks between.
+    So an order costs a few rows however long it stays open.
+    """
+    micros = F.unix_micros("updated_at")
+    versions = purchase_orders.dropDuplicates(["id", "updated_at"]).select(
+        "id", "supplier", "status", open_units("items").alias("units"), iso_date(F.col("delivery_date")).alias("due"),
+        _monday_from(F.date_from_unix_date(F.ceil(micros / F.lit(MICROS_PER_DAY)).cast("int"))).alias("start"), "updated_at",
+    )
+    versions = versions.withColumn("end", F.lead("start").over(Window.partitionBy("id").orderBy("updated_at")))
+    held = versions.where(F.col("status").isin(*OPEN_STATUSES) & (F.col("end").isNull() | (F.col("start") < F.col("end"))))
+    late = F.greatest("start", _monday_from(F.date_add("due", 1)))
+    late = F.when(F.col("due").isNotNull() & (F.col("end").isNull() | (late < F.col("end"))), late)
+
+    def event(week: F.Column, orders: int, units: F.Column, overdue: int) -> F.Column:
+        return F.struct(week.alias("week"), F.lit(orders).alias("orders"), units.alias("units"), F.lit(overdue).alias("overdue"))
+
+    none, units = F.lit(0).cast("long"), F.coalesce("units", F.lit(0)).cast("long")
+    ended = F.when(late.isNotNull(), F.col("end"))
+    events = F.array(event(F.col("start"), 1, units, 0), event(F.col("end"), -1, -units, 0), event(late, 0, none, 1), event(ended, 0, none, -1))
+    weekly = held.select("supplier", F.inline(events)).where("week is not null").groupBy("supplier", "week").agg(
+        *[F.sum(c).alias(c) for c in ("orders", "units", "overdue")]
+    )
+    # One row per supplier and week with a change.
+    line = Window.partitionBy("supplier").orderBy("week")
+    totals = weekly.select("supplier", "week", F.lead("week").over(line).alias("next"), *[F.sum(c).over(line).alias(c) for c in ("orders", "units", "overdue")])
+    last = purchase_orders.agg(week_start(F.date_from_unix_date(F.floor(F.max(micros) / F.lit(MICROS_PER_DAY)).cast("int")))).scalar()
+    until = F.least(F.coalesce(F.date_sub("next", 7), last), last)
+    shown = totals.where((F.col("orders") > 0) & (F.col("week") <= last))
+    weeks = F.explode(F.sequence("week", until, F.expr("interval 7 days"))).alias("week_start")
+    return shown.select(weeks, "supplier", "orders", "units", F.col("overdue").alias("overdue_orders"))

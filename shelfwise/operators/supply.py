@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import as_date, iso_date
+from shelfwise.functions.dates import as_date, iso_date, week_start
 
 _VALID_ISO_DUCKDB = (
     "regexp_full_match(confirmed_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
@@ -73,11 +73,6 @@ def inbound_units(details: DataFrame, as_of: dt.date | str | None = None) -> Dat
     )
 
 
-def week_start(day: F.Column) -> F.Column:
-    """The Monday on or before ``day``."""
-    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)).cast("int"))
-
-
 def inbound_calendar_weekly(details: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """Confirmed inbound units and lines per (base SKU, delivery week starting Monday)."""
     return (

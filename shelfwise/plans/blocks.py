@@ -25,12 +25,6 @@ from shelfwise.sources.tables import Tables, read_whole_table
 
 ITEM_FIELDS = ["product_id", "sku", "size", "quantity"]
 
-# The base SKU with the most sales lines over the whole history (ties: smallest text).
-BEST_SELLING_SKU_SQL = """(
-  SELECT v.base_sku FROM order_items o JOIN variants v ON o.variant_id = v.id
-  WHERE v.base_sku IS NOT NULL AND v.base_sku <> ''
-  GROUP BY v.base_sku ORDER BY count(*) DESC, v.base_sku LIMIT 1)"""
-
 SCAN_TABLE_SQL = "SELECT * FROM order_items"
 SCAN_NESTED_TABLE_SQL = "SELECT * FROM purchase_orders"
 JSON_NESTED_RECORDS_SQL = PURCHASE_ORDERS_JSON_EXPORT_SQL
@@ -44,7 +38,7 @@ PROJECT_STRUCT_FIELDS_SQL = """
 SELECT id, delivery_date, it.product_id, it.sku, it.size, it.quantity
 FROM (SELECT id, delivery_date, unnest(items) AS it FROM purchase_orders)
 """
-FILTER_SKU_SQL = f"SELECT * FROM variants WHERE base_sku = {BEST_SELLING_SKU_SQL}"
+FILTER_SKU_SQL = "SELECT * FROM variants WHERE base_sku = '$sku_id'"
 FILTER_NOT_NULL_SQL = "SELECT * FROM inventory WHERE warehouse IS NOT NULL"
 FILTER_ISO_TEXT_DATE_SQL = "SELECT * FROM purchase_orders WHERE delivery_date >= '$as_of'"
 FILTER_PENDING_DELIVERY_SQL = """
@@ -57,7 +51,7 @@ SELECT * FROM order_items
 WHERE CAST(timezone('UTC', created_at) AS DATE) >= DATE '$as_of' - INTERVAL ($months) MONTH
 """
 FILTER_SINCE_CUTOFF_SQL = "SELECT * FROM open_orders WHERE order_date >= DATE '$open_since'"
-FILTER_SKU_PREFIX_SQL = f"SELECT * FROM open_orders WHERE substring(product_sku, 1, 9) = {BEST_SELLING_SKU_SQL}"
+FILTER_SKU_PREFIX_SQL = "SELECT * FROM open_orders WHERE substring(product_sku, 1, 9) = '$sku_id'"
 FILTER_NONEMPTY_ARRAY_SQL = "SELECT * FROM purchase_orders WHERE len(items) > 0"
 UNNEST_ITEMS_SQL = """
 SELECT id, delivery_date, status, supplier, updated_at, unnest(items) AS item FROM purchase_orders
@@ -113,13 +107,6 @@ def _t(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
-def _best(spark: SparkSession, base_dir: str) -> str:
-    sku = jobs.best_selling_sku(spark, base_dir)
-    if sku is None:
-        raise LookupError("the sales table names no SKU")
-    return sku
-
-
 def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sales lines table read with its declared schema."""
     return _t(spark, base_dir).order_items
@@ -130,9 +117,9 @@ def scan_nested_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return _t(spark, base_dir).purchase_orders
 
 
-def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-size metrics as one JSON object per row (NULLs kept)."""
-    return sinks.json_column(jobs.sku_size_metrics_all_frame(spark, base_dir))
+def json_records(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """The per-size metrics of the as-of date as one JSON object per row (NULLs kept)."""
+    return sinks.json_column(jobs.sku_size_metrics_all_frame(spark, base_dir, as_of))
 
 
 def json_nested_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,9 +143,9 @@ def project_struct_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.project_struct_fields(lines, "item", ITEM_FIELDS, keep=["id", "delivery_date"])
 
 
-def filter_sku(spark: SparkSession, base_dir: str, sku_id: str | None = None) -> DataFrame:
-    """Variants of one base SKU (default: the best-selling one), matched exactly."""
-    return R.filter_sku(_t(spark, base_dir).variants, "base_sku", sku_id or _best(spark, base_dir))
+def filter_sku(spark: SparkSession, base_dir: str, sku_id: str) -> DataFrame:
+    """Variants of one base SKU, matched exactly."""
+    return R.filter_sku(_t(spark, base_dir).variants, "base_sku", sku_id)
 
 
 def filter_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,9 +179,9 @@ def filter_since_cutoff(spark: SparkSession, base_dir: str, since=M.DEFAULT_OPEN
     return R.filter_since_cutoff(_t(spark, base_dir).open_orders, "order_date", since)
 
 
-def filter_sku_prefix(spark: SparkSession, base_dir: str, sku_id: str | None = None) -> DataFrame:
-    """Open order rows whose SKU starts with one base SKU (default: the best-selling one)."""
-    return R.filter_sku_prefix(_t(spark, base_dir).open_orders, "product_sku", sku_id or _best(spark, base_dir))
+def filter_sku_prefix(spark: SparkSession, base_dir: str, sku_id: str) -> DataFrame:
+    """Open order rows whose SKU starts with one base SKU."""
+    return R.filter_sku_prefix(_t(spark, base_dir).open_orders, "product_sku", sku_id)
 
 
 def filter_nonempty_array(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import allocation as AL
 from shelfwise.operators import backfill as BF
 from shelfwise.operators import catalog as CAT
 from shelfwise.operators import categories as CA
@@ -28,6 +29,7 @@ from shelfwise.operators import stock as ST
 from shelfwise.operators import quality as Q
 from shelfwise.operators import supply as SU
 from shelfwise.operators import upserts as UP
+from shelfwise.operators import warehouses as WH
 from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE
 from shelfwise.operators.sales import DEFAULT_MONTHS
 from shelfwise.plans.parameters import resolve_as_of
@@ -71,9 +73,51 @@ def inventory_snapshot_coverage(spark: SparkSession, base_dir: str) -> DataFrame
     return ST.inventory_snapshot_coverage(Tables(spark, base_dir).inventory)
 
 
+def stock_age(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Age of the stock on hand per size, taken to be the units delivered last."""
+    t = Tables(spark, base_dir)
+    return AL.stock_age(t.inventory, t.products, t.variants, t.purchase_order_details, resolve_as_of(as_of))
+
+
+def stock_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock that vanished between two snapshots without being shipped."""
+    t = Tables(spark, base_dir)
+    return WH.stock_shrinkage(t.inventory, t.products, t.variants, t.order_items, t.fulfilments)
+
+
+def stock_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest stock at purchase price per warehouse and category, with subtotals."""
+    t = Tables(spark, base_dir)
+    return WH.stock_valuation(t.inventory, t.products, t.variants, t.sku_catalog)
+
+
+def stockout_lost_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated units not sold because a SKU was out of stock everywhere."""
+    t = Tables(spark, base_dir)
+    return WH.stockout_lost_sales(t.inventory, t.products, t.variants, t.order_items)
+
+
+def warehouse_rebalancing(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS) -> DataFrame:
+    """SKUs that a warehouse sells but has run out of, and where to take them from."""
+    t = Tables(spark, base_dir)
+    return WH.warehouse_rebalancing(t.inventory, t.products, t.variants, t.order_items, t.fulfilments, resolve_as_of(as_of), months)
+
+
 # ---------------------------------------------------------------- supply
 
 
+def open_order_promise_dates(spark: SparkSession, base_dir: str, as_of=None, open_since=DEFAULT_OPEN_SINCE) -> DataFrame:
+    """A promised date for each open order line, served from stock and then from confirmed deliveries."""
+    t = Tables(spark, base_dir)
+    tables = t.open_orders, t.inventory, t.products, t.variants, t.purchase_order_details
+    return AL.open_order_promise_dates(*tables, resolve_as_of(as_of), open_since)
+
+
+def po_backlog_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open purchase orders per supplier on every Monday, as known at that moment."""
+    return PO.po_backlog_weekly(Tables(spark, base_dir).purchase_orders)
+
+
 def inbound_units(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
     """Supplier units confirmed for the as-of date or later, per base SKU and size."""
     day = resolve_as_of(as_of)
@@ -291,6 +335,13 @@ def sku_size_metrics_all(spark: SparkSession, base_dir: str, as_of=None, months:
     return sinks.read_current(spark, root)
 
 
+def sku_metrics_change_report(spark: SparkSession, base_dir: str, as_of=None, months: int = DEFAULT_MONTHS,
+                              open_since=DEFAULT_OPEN_SINCE) -> DataFrame:
+    """Sizes that rebuilt metrics would add to, remove from or change in the stored metrics table."""
+    rebuilt = sku_size_metrics_all_frame(spark, base_dir, as_of, months, open_since)
+    return M.metrics_changes(Tables(spark, base_dir).sku_sizes_metrics, rebuilt)
+
+
 def best_selling_sku(spark: SparkSession, base_dir: str) -> str | None:
     """The base SKU with the most sales lines over the whole history (ties: smallest text)."""
     t = Tables(spark, base_dir)
@@ -568,6 +619,11 @@ def stream_order_items_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return SJ.order_items_dedup_stream(spark, base_dir)
 
 
+def stream_line_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream sales lines and fulfilments into one table of lines with their shipping; return it."""
+    return SJ.line_fulfilment_stream(spark, base_dir)
+
+
 def stream_monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream net units per base SKU, size code and month; return the current table."""
     return SJ.monthly_sales_stream(spark, base_dir)
@@ -608,7 +664,7 @@ def stream_sync_lag_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sku_metrics_history_backfill(spark: SparkSession, base_dir: str, start=None, end=None,
                                  months: int = DEFAULT_MONTHS, open_since=DEFAULT_OPEN_SINCE,
-                                 table_root: str | None = None, resume: bool = True) -> DataFrame:
+                                 table_root: str | None = None, resume: bool = False) -> DataFrame:
     """Per-size metrics for every as-of date in ``[start, end]`` (default: the week up to today)."""
     last = resolve_as_of(end)
     first = resolve_as_of(start) if start is not None else last - dt.timedelta(days=6)

@@ -93,6 +93,14 @@ ORDER_ITEMS = T.StructType(
     ]
 )
 
+FULFILMENTS = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("warehouse", T.StringType()),
+        T.StructField("shipped_at", T.TimestampType()),
+    ]
+)
+
 OPEN_ORDERS = T.StructType(
     [
         T.StructField("order_id", T.LongType()),
@@ -151,6 +159,7 @@ SCHEMAS = {
     "purchase_orders": PURCHASE_ORDERS,
     "purchase_order_details": PURCHASE_ORDER_DETAILS,
     "order_items": ORDER_ITEMS,
+    "fulfilments": FULFILMENTS,
     "open_orders": OPEN_ORDERS,
     "sku_sizes_metrics": SKU_SIZES_METRICS,
 }

@@ -1,4 +1,4 @@
-"""Writers: JSON Lines exports and versioned tables with atomic replacement.
+"""Writers: JSON Lines exports, partitioned tables, and versioned tables with atomic replacement.
 
 A versioned table lives under one root folder::
 
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,127 +98,17 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return reader.parquet(f"{root}/_versions/{version}")
 
 
-class EpochTable:
-    """A table fed by a streaming query, one committed slice per micro-batch (epoch).
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Write ``df`` into the partitioned table at ``path``, replacing just the partitions it has rows for.
 
-    Each attempt at an epoch writes its rows to a fresh folder and then a
-    commit marker; readers use, for each epoch, its newest committed
-    attempt.  A batch replayed after a restart therefore replaces its own
-    earlier attempt instead of adding to it, and an attempt that failed
-    before its marker is never read.  Nothing is deleted.
-
-    Streaming aggregations in update mode emit the new value of every key
-    they touch; ``latest_by_key`` turns the slices into the current table
-    by keeping, per key, the row of the newest epoch.
-
-    ``compact`` folds everything committed so far into one snapshot; readers
-    then start from the newest committed snapshot and add only the epochs
-    after it, so the work of a read stays bounded as the stream runs on.
+    A batch or date that is written again takes the place of its earlier
+    attempt.  Rows are dealt by partition, and large partitions are split.
     """
+    rows = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
 
-    def __init__(self, spark: SparkSession, root: str, schema=None, partition_by: list[str] | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by or []
-
-    def _write(self, df: DataFrame, data_dir: str, marker_dir: str, epoch_id: int) -> None:
-        attempt = new_version()
-        writer = df.write.mode("errorifexists")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/{data_dir}/epoch={epoch_id:020d}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(f"{epoch_id:020d} {attempt}",)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.root}/{marker_dir}/{epoch_id:020d}-{attempt}")
-
-    def write_epoch(self, df: DataFrame, epoch_id: int) -> None:
-        self._write(df, "_data", "_commits", epoch_id)
-
-    def _newest_attempts(self, marker_dir: str) -> dict[int, str]:
-        try:
-            markers = self.spark.read.option("recursiveFileLookup", "true").text(f"{self.root}/{marker_dir}")
-            lines = [r.value for r in markers.collect()]
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return {}
-            raise
-        newest: dict[int, str] = {}
-        for line in lines:
-            epoch, attempt = line.split(" ")
-            e = int(epoch)
-            newest[e] = max(attempt, newest.get(e, attempt))
-        return newest
-
-    def snapshot(self) -> tuple[int, str] | None:
-        """(epoch covered, data folder) of the newest committed snapshot, if any."""
-        snaps = self._newest_attempts("_snapshot_commits")
-        if not snaps:
-            return None
-        epoch = max(snaps)
-        return epoch, f"{self.root}/_snapshots/epoch={epoch:020d}/attempt={snaps[epoch]}"
-
-    def committed_paths(self) -> list[str]:
-        """Data folder of the newest committed attempt of every epoch after the snapshot, in order."""
-        snap = self.snapshot()
-        after = snap[0] if snap else -1
-        newest = self._newest_attempts("_commits")
-        return [
-            f"{self.root}/_data/epoch={e:020d}/attempt={a}" for e, a in sorted(newest.items()) if e > after
-        ]
-
-    def _read_paths(self, folder: str, paths: list[str]) -> DataFrame:
-        """One scan of any number of slices; each row's epoch is the one in its folder's name."""
-        reader = self.spark.read.option("basePath", f"{self.root}/{folder}")
-        if self.schema is not None:
-            reader = reader.schema(T.StructType([*self.schema, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())]))
-        return reader.parquet(*paths).withColumnRenamed("epoch", "_epoch").drop("attempt")
-
-    def read(self) -> DataFrame | None:
-        """All committed rows, with the epoch number as ``_epoch``; ``None`` before the first commit."""
-        frames = []
-        snap = self.snapshot()
-        if snap is not None:
-            frames.append(self._read_paths("_snapshots", [snap[1]]))
-        if paths := self.committed_paths():
-            frames.append(self._read_paths("_data", paths))
-        if not frames:
-            return None
-        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-
-    def latest_by_key(self, keys: list[str]) -> DataFrame | None:
-        """The current table: for each key, the row written by the newest epoch."""
-        rows = self.read()
-        if rows is None:
-            return None
-        values = [c for c in rows.columns if c not in keys and c != "_epoch"]
-        best = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col("_epoch")).alias("_row")
-        )
-        return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-    def pending_epochs(self) -> int:
-        """Committed epochs not yet folded into a snapshot."""
-        return len(self.committed_paths())
-
-    def compact(self, keys: list[str] | None = None, fold: Callable[[DataFrame], DataFrame] | None = None) -> int | None:
-        """Fold the snapshot and the epochs after it into a new snapshot; return the epoch it covers.
-
-        With ``keys`` the snapshot keeps the newest row per key (update
-        tables); with ``fold`` it keeps what that makes of all rows (tables of
-        partial results); without either, it keeps every row (append tables).
-        """
-        paths = self.committed_paths()
-        if not paths:
-            return None
-        covered = int(paths[-1].split("epoch=")[1].split("/")[0])
-        if keys:
-            data = self.latest_by_key(keys)
-        else:
-            rows = self.read()
-            data = rows.drop("_epoch") if rows is not None else None
-            if fold and data is not None:
-                data = fold(data)
-        if data is None:
-            return None
-        self._write(data, "_snapshots", "_snapshot_commits", covered)
-        return covered
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The partitioned table at ``path``, made empty if there is none; ``schema`` includes the partition columns."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -2,18 +2,18 @@
 
 Sources are the same Parquet tables read as file streams (new files are
 new data; ``max_files`` bounds a micro-batch).  Every job keeps a
-checkpoint under the shared folder and resumes from it after a stop; sinks
-are ``EpochTable``s (or the versioned current-orders table), so a batch
-replayed after a restart never counts twice.  Jobs run with an
-``availableNow`` trigger: they process what has arrived and stop; a
-scheduler reruns them, and every run resumes from the checkpoint where the
-previous one ended.
-
-Sales lines are counted once per id, however late or out of order they
-arrive.  Every job keeps the lines it has counted in a table partitioned by
-the month of ``created_at``.  Copies of a line are exact and so share its
-month; a batch is compared with the stored ids of its own months only, and
-the lines that remain are added to the table and to the job's totals.
+checkpoint under the shared folder and resumes from it after a stop.  Jobs
+run with an ``availableNow`` trigger: they process what has arrived and
+stop; a scheduler reruns them.
+
+Sales lines count once per id, however late or out of order they arrive:
+Spark's state keeps the ids seen so far, without a time limit.  At scale,
+hold it in the RocksDB state store.
+
+Results are plain partitioned Parquet.  A micro-batch writes its changes to
+``updates``, a partition of its own, and then rebuilds the partitions of
+``table`` that they touch.  Both steps overwrite whole partitions, so a batch
+that is replayed after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,47 +31,40 @@ from shelfwise.operators.open_orders import DEFAULT_OPEN_SINCE
 from shelfwise.operators.sales import variant_keys
 from shelfwise.plans.workspace import table_dir
 from shelfwise.sources.schemas import SCHEMAS
-from shelfwise.sources.sinks import EpochTable
+from shelfwise.sources.sinks import overwrite_partitions, read_partitions
 from shelfwise.sources.tables import read_table, table_path
 
-# Epochs a sink table may collect before a run folds them into a snapshot.
-COMPACT_AFTER = 50
-
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Table ``name`` under ``base_dir`` as a file stream with its declared schema.
 
-    The path is a glob so that a table stored as one file or as a folder of
-    files is read the same way.
+    The path is written as a pattern that only the table itself matches, so
+    that a table stored as one file or as a folder of files is read the same
+    way.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(table_path(base_dir, name) + "*")
+    path = table_path(base_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-class SeenLines:
-    """The sales lines that a stream has counted, each id once."""
+def read_lines(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
+    """Sales lines as a stream that holds each id once."""
+    return read_stream(spark, base_dir, "order_items", max_files).dropDuplicates(["id"])
 
-    def __init__(self, spark: SparkSession, root: str):
-        schema = SCHEMAS["order_items"]
-        self.table = EpochTable(spark, root, schema=T.StructType([*schema, T.StructField("month", T.StringType())]), partition_by=["month"])
 
-    def add(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """Store the batch's new lines and return them; a replayed batch gives the same ones again."""
-        month = F.coalesce(F.date_format(utc_date(batch, "created_at"), "yyyy-MM"), F.lit("none"))
-        lines = batch.withColumn("month", month).dropDuplicates(["id"])
-        stored = self.table.read()
-        if stored is not None:
-            # A batch holds few months, and only their partitions are read.
-            months = [r.month for r in lines.select("month").distinct().collect()]
-            known = stored.where(F.col("month").isin(months) & (F.col("_epoch") != epoch_id)).select("month", "id")
-            lines = lines.join(known, ["month", "id"], "left_anti")
-        self.table.write_epoch(lines.select(*self.table.schema.names), epoch_id)
-        return self.table.read().where(F.col("_epoch") == epoch_id).drop("_epoch", "month")
+def month_of(day: Column) -> Column:
+    """``YYYY-MM`` of a date, ``none`` for NULL."""
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("none"))
 
 
-def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "update") -> None:
+def _locations(spark: SparkSession, name: str, base_dir: str, root: str | None):
+    root = root or table_dir(spark, "streams", name, base_dir)
+    return root, f"{root}/_checkpoint"
+
+
+def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "append") -> None:
     """Run a streaming query over all available input, resuming from ``checkpoint``, and wait for it."""
     q = (
         query_df.writeStream.outputMode(output_mode)
@@ -83,12 +76,49 @@ def _run(query_df: DataFrame, checkpoint: str, on_batch, output_mode: str = "upd
     q.awaitTermination()
 
 
-def _locations(spark: SparkSession, name: str, base_dir: str, root: str | None):
-    root = root or table_dir(spark, "streams", name, base_dir)
-    return root, f"{root}/_checkpoint"
+def _append(stream: DataFrame, root: str, checkpoint: str, part: Column) -> DataFrame:
+    """Add the stream's rows to a table, each batch as partitions of its own; return the table."""
+    schema = T.StructType([*stream.schema, T.StructField("part", T.StringType()), T.StructField("epoch", T.LongType())])
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        overwrite_partitions(batch.withColumns({"part": part, "epoch": F.lit(epoch_id)}), f"{root}/table", ["part", "epoch"])
+
+    _run(stream, checkpoint, add)
+    return read_partitions(stream.sparkSession, f"{root}/table", schema).drop("part", "epoch")
+
+
+def _maintain(
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    changes: Callable[[DataFrame], DataFrame],
+    fold: Callable[[DataFrame], DataFrame],
+    part: Column,
+    output_mode: str = "append",
+) -> DataFrame:
+    """Keep a table up to date with a stream; return the table.
+
+    ``changes`` turns a batch into rows that ``fold`` puts together over all
+    batches (their number is in the column ``epoch``).  ``part`` is the
+    partition of such a row; rows that ``fold`` combines must share it.
+    """
+    spark = stream.sparkSession
+    columns = changes(spark.createDataFrame([], stream.schema)).schema
+    stored = T.StructType([*columns, T.StructField("part", T.StringType()), T.StructField("epoch", T.LongType())])
+
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        overwrite_partitions(changes(batch).withColumns({"part": part, "epoch": F.lit(epoch_id)}), f"{root}/updates", ["part", "epoch"])
+        updates = read_partitions(spark, f"{root}/updates", stored)
+        touched = [r.part for r in updates.where(F.col("epoch") == epoch_id).select("part").distinct().collect()]
+        current = fold(updates.where(F.col("part").isin(touched)))
+        overwrite_partitions(current.withColumn("part", part), f"{root}/table", ["part"])
+
+    _run(stream, checkpoint, apply, output_mode)
+    result = fold(spark.createDataFrame([], stored)).schema
+    return read_partitions(spark, f"{root}/table", T.StructType([*result, T.StructField("part", T.StringType())])).drop("part")
 
 
-# ---------------------------------------------------------------- order_items ingest
+# ---------------------------------------------------------------- sales lines
 
 
 def order_items_dedup_stream(
@@ -96,56 +126,40 @@ def order_items_dedup_stream(
 ) -> DataFrame:
     """Ingest sales lines into a table holding each line id exactly once; return the table.
 
-    A batch only writes its own new lines, and one replayed after a restart
-    replaces its earlier attempt.  The table is partitioned by the UTC month
-    of ``created_at``.
+    The table is partitioned by the UTC month of ``created_at``.
     """
-    root, checkpoint = _locations(spark, "order_items", base_dir, root)
-    seen = SeenLines(spark, f"{root}/table")
-    _run(read_stream(spark, base_dir, "order_items", max_files), checkpoint, seen.add, "append")
-    out = seen.table.read()
-    if out is None:
-        return spark.createDataFrame([], SCHEMAS["order_items"])
-    return out.select(*SCHEMAS["order_items"].fieldNames())
+    root, checkpoint = _locations(spark, "sales_lines", base_dir, root)
+    lines = read_lines(spark, base_dir, max_files)
+    return _append(lines, root, checkpoint, month_of(utc_date(lines, "created_at")))
 
 
-# ---------------------------------------------------------------- aggregations kept up to date
+def line_fulfilment_stream(
+    spark: SparkSession, base_dir: str, root: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """All sales lines with their shipping warehouse and time, joined from two streams; return the table.
 
+    A line is in the table once it has arrived, and is completed when its
+    fulfilment does.  Either may come first, however much later the other
+    follows: the state holds what is known of every line id.  Copies of a row
+    change nothing.
+    """
+    lines = read_stream(spark, base_dir, "order_items", max_files)
+    shipments = read_stream(spark, base_dir, "fulfilments", max_files).withColumnRenamed("order_item_id", "id")
+    line, shipment = ["order_id", "variant_id", "item_quantity", "created_at"], ["warehouse", "shipped_at"]
+    arrivals = lines.select("id", *line).unionByName(shipments, allowMissingColumns=True)
+    # Copies are equal, so the greatest value is the value.
+    known = arrivals.groupBy("id").agg(*[F.max(c).alias(c) for c in line + shipment])
 
-def _aggregate_stream(spark, name, base_dir, root, stream, keys):
-    root, checkpoint = _locations(spark, name, base_dir, root)
-    table = EpochTable(spark, f"{root}/table", schema=stream.schema)
-    _run(stream, checkpoint, lambda batch, epoch_id: table.write_epoch(batch, epoch_id))
-    if table.pending_epochs() >= COMPACT_AFTER:
-        table.compact(keys)
-    current = table.latest_by_key(keys)
-    if current is None:
-        return spark.createDataFrame([], stream.schema)
-    return current
+    def fold(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*line, *shipment), "epoch").alias("newest")
+        return rows.groupBy("id").agg(newest).select("id", "newest.*")
 
+    root, checkpoint = _locations(spark, "line_fulfilment", base_dir, root)
+    month = month_of(utc_date(lines, "created_at"))
+    return _maintain(known, root, checkpoint, lambda rows: rows.where("created_at is not null"), fold, month, "update")
 
-def _line_totals(
-    spark: SparkSession,
-    name: str,
-    base_dir: str,
-    root: str | None,
-    max_files: int | None,
-    partial: Callable[[DataFrame], DataFrame],
-    fold: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Totals over all sales lines: ``partial`` results of each batch's new lines, put together by ``fold``."""
-    root, checkpoint = _locations(spark, name, base_dir, root)
-    seen, totals = SeenLines(spark, f"{root}/lines"), EpochTable(spark, f"{root}/table")
-    _run(
-        read_stream(spark, base_dir, "order_items", max_files),
-        checkpoint,
-        lambda batch, epoch_id: totals.write_epoch(partial(seen.add(batch, epoch_id)), epoch_id),
-        "append",
-    )
-    if totals.pending_epochs() >= COMPACT_AFTER:
-        totals.compact(fold=fold)
-    out = totals.read()
-    return fold(out if out is not None else partial(spark.createDataFrame([], SCHEMAS["order_items"])))
+
+# ---------------------------------------------------------------- totals of sales lines
 
 
 def monthly_sales_stream(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -157,7 +171,7 @@ def monthly_sales_stream(spark: SparkSession, base_dir: str, root: str | None =
     variants = variant_keys(read_table(spark, base_dir, "variants"))
     keys = ["sku", "size", "year", "month"]
 
-    def partial(lines: DataFrame) -> DataFrame:
+    def changes(lines: DataFrame) -> DataFrame:
         dated = lines.withColumn("_day", utc_date(lines, "created_at")).join(variants, "variant_id")
         parts = dated.withColumns({"year": F.year("_day"), "month": F.month("_day")})
         return parts.groupBy(*keys).agg(F.sum("item_quantity").alias("units"))
@@ -165,7 +179,9 @@ def monthly_sales_stream(spark: SparkSession, base_dir: str, root: str | None =
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.sum("units").alias("units"))
 
-    return _line_totals(spark, "monthly_sales", base_dir, root, max_files, partial, fold)
+    root, checkpoint = _locations(spark, "monthly_totals", base_dir, root)
+    part = F.coalesce(F.col("year").cast("string"), F.lit("none"))
+    return _maintain(read_lines(spark, base_dir, max_files), root, checkpoint, changes, fold, part)
 
 
 def hourly_sales_stream(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -173,7 +189,7 @@ def hourly_sales_stream(spark: SparkSession, base_dir: str, root: str | None = N
     """Lines and net units per (base SKU, UTC hour of ``created_at``); late lines update their hour."""
     variants = variant_keys(read_table(spark, base_dir, "variants"))
 
-    def partial(lines: DataFrame) -> DataFrame:
+    def changes(lines: DataFrame) -> DataFrame:
         return (
             lines.join(variants, "variant_id")
             .groupBy("sku", F.window("created_at", "1 hour").start.alias("window_start"))
@@ -183,7 +199,9 @@ def hourly_sales_stream(spark: SparkSession, base_dir: str, root: str | None = N
     def fold(rows: DataFrame) -> DataFrame:
         return rows.groupBy("sku", "window_start").agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
 
-    return _line_totals(spark, "hourly_sales", base_dir, root, max_files, partial, fold)
+    root, checkpoint = _locations(spark, "hourly_totals", base_dir, root)
+    part = month_of(F.date_from_unix_date(F.floor(F.unix_micros("window_start") / F.lit(MICROS_PER_DAY)).cast("int")))
+    return _maintain(read_lines(spark, base_dir, max_files), root, checkpoint, changes, fold, part)
 
 
 def hourly_sales_watermarked_stream(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -203,34 +221,15 @@ def hourly_sales_watermarked_stream(spark: SparkSession, base_dir: str, root: st
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("item_quantity").alias("units"))
         .select("sku", F.col("window.start").alias("window_start"), "lines", "units")
     )
-    root, checkpoint = _locations(spark, "hourly_sales_watermarked", base_dir, root)
-    table = EpochTable(spark, f"{root}/table", schema=hourly.schema)
-    _run(hourly, checkpoint, lambda batch, epoch_id: table.write_epoch(batch, epoch_id), "append")
-    out = table.read()
-    if out is None:
-        return spark.createDataFrame([], "sku string, window_start timestamp, lines bigint, units bigint")
-    return out.select("sku", "window_start", "lines", "units")
-
-
-def open_order_counts_stream(spark: SparkSession, base_dir: str, root: str | None = None,
-                             open_since: dt.date = DEFAULT_OPEN_SINCE, max_files: int | None = None) -> DataFrame:
-    """Open order line counts per (base SKU, size code) since ``open_since``, every arriving row counted."""
-    rows = read_stream(spark, base_dir, "open_orders", max_files)
-    sku = F.col("product_sku")
-    counts = (
-        rows.where(sku.isNotNull() & (F.col("order_date") >= F.lit(open_since)))
-        .groupBy(sku_base(sku).alias("base_sku"), sku_size_code(sku).alias("size"))
-        .agg(F.count(F.lit(1)).alias("quantity"))
-    )
-    out = _aggregate_stream(spark, "open_order_counts", base_dir, root, counts, ["base_sku", "size"])
-    return out.select("base_sku", "size", "quantity")
+    root, checkpoint = _locations(spark, "hourly_windows", base_dir, root)
+    return _append(hourly, root, checkpoint, F.lit("all"))
 
 
 def sync_lag_monitor_stream(spark: SparkSession, base_dir: str, root: str | None = None,
                             max_files: int | None = None) -> DataFrame:
     """Per UTC order day: lines, lines synced more than a day late, and the largest lag in seconds."""
 
-    def partial(lines: DataFrame) -> DataFrame:
+    def changes(lines: DataFrame) -> DataFrame:
         lag = F.unix_micros("synced_at") - F.unix_micros("created_at")
         return lines.groupBy(utc_date(lines, "created_at").alias("order_date")).agg(
             F.count(F.lit(1)).alias("lines"),
@@ -243,10 +242,27 @@ def sync_lag_monitor_stream(spark: SparkSession, base_dir: str, root: str | None
             F.sum("lines").alias("lines"), F.sum("late_lines").alias("late_lines"), F.max("max_lag_seconds").alias("max_lag_seconds")
         )
 
-    return _line_totals(spark, "sync_lag_monitor", base_dir, root, max_files, partial, fold)
+    root, checkpoint = _locations(spark, "sync_lags", base_dir, root)
+    return _maintain(read_lines(spark, base_dir, max_files), root, checkpoint, changes, fold, month_of(F.col("order_date")))
 
 
-# ---------------------------------------------------------------- current stock
+# ---------------------------------------------------------------- open orders and current stock
+
+
+def open_order_counts_stream(spark: SparkSession, base_dir: str, root: str | None = None,
+                             open_since: dt.date = DEFAULT_OPEN_SINCE, max_files: int | None = None) -> DataFrame:
+    """Open order line counts per (base SKU, size code) since ``open_since``, every arriving row counted."""
+    keys, sku = ["base_sku", "size"], F.col("product_sku")
+
+    def changes(rows: DataFrame) -> DataFrame:
+        counted = rows.where(sku.isNotNull() & (F.col("order_date") >= F.lit(open_since)))
+        return counted.groupBy(sku_base(sku).alias("base_sku"), sku_size_code(sku).alias("size")).agg(F.count(F.lit(1)).alias("quantity"))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("quantity").alias("quantity"))
+
+    root, checkpoint = _locations(spark, "open_order_totals", base_dir, root)
+    return _maintain(read_stream(spark, base_dir, "open_orders", max_files), root, checkpoint, changes, fold, F.lit("all"))
 
 
 def _latest_quantities(rows: DataFrame) -> DataFrame:
@@ -265,22 +281,18 @@ def inventory_current_stock_stream(spark: SparkSession, base_dir: str, root: str
     seen on it, so identical rows count once and a snapshot arriving out of
     date order never replaces a later one.
     """
-    root, checkpoint = _locations(spark, "inventory_latest_quantities", base_dir, root)
-    table = EpochTable(spark, f"{root}/table", schema="product_id bigint, warehouse string, latest_date date, quantities array<bigint>")
 
-    def add(batch: DataFrame, epoch_id: int) -> None:
+    def changes(batch: DataFrame) -> DataFrame:
         quantities = F.array_compact(F.array("quantity")).alias("quantities")
-        table.write_epoch(_latest_quantities(batch.select("product_id", "warehouse", F.col("date").alias("latest_date"), quantities)), epoch_id)
+        return _latest_quantities(batch.select("product_id", "warehouse", F.col("date").alias("latest_date"), quantities))
+
+    def fold(rows: DataFrame) -> DataFrame:
+        units = F.when(F.size("quantities") > 0, F.aggregate("quantities", F.lit(0).cast("long"), lambda total, x: total + x))
+        return _latest_quantities(rows).select("product_id", "warehouse", "latest_date", units.alias("quantity"))
 
+    root, checkpoint = _locations(spark, "current_stock", base_dir, root)
     rows = read_stream(spark, base_dir, "inventory", max_files).where(F.col("warehouse").isNotNull())
-    _run(rows, checkpoint, add, "append")
-    if table.pending_epochs() >= COMPACT_AFTER:
-        table.compact(fold=_latest_quantities)
-    out = table.read()
-    if out is None:
-        out = spark.createDataFrame([], table.schema)
-    units = F.when(F.size("quantities") > 0, F.aggregate("quantities", F.lit(0).cast("long"), lambda total, x: total + x))
-    return _latest_quantities(out).select("product_id", "warehouse", "latest_date", units.alias("quantity"))
+    return _maintain(rows, root, checkpoint, changes, fold, F.col("warehouse"))
 
 
 # ---------------------------------------------------------------- purchase order changes
@@ -352,3 +364,8 @@ GROUP BY ALL
 PURCHASE_ORDERS_UPSERT_SQL = """
 SELECT DISTINCT ON (id) * FROM purchase_orders ORDER BY id, updated_at DESC
 """
+
+LINE_FULFILMENT_SQL = f"""
+SELECT o.id, o.order_id, o.variant_id, o.item_quantity, o.created_at, f.warehouse, f.shipped_at
+FROM {_DISTINCT_LINES} o LEFT JOIN (SELECT DISTINCT * FROM fulfilments) f ON f.order_item_id = o.id
+"""

@@ -5,6 +5,7 @@ import json
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import purchase_orders as PO
 from shelfwise.operators.upserts import merge_latest_orders, upsert_latest_orders
@@ -73,33 +74,13 @@ def test_older_version_never_replaces_newer(spark):
     assert [r.status for r in after.collect()] == ["confirmed"]
 
 
-def test_epoch_table_compaction_keeps_the_current_table(spark, scratch):
-    root = os.path.join(scratch, "epochs")
-    table = sinks.EpochTable(spark, root, schema="k string, v bigint")
-
-    def batch(rows):
-        return spark.createDataFrame(rows, "k string, v bigint")
-
-    table.write_epoch(batch([("a", 1), ("b", 1)]), 0)
-    table.write_epoch(batch([("a", 2)]), 1)
-    table.write_epoch(batch([("c", 1)]), 2)
-    before = sorted(tuple(r) for r in table.latest_by_key(["k"]).collect())
-    assert table.compact(["k"]) == 2
-    assert table.pending_epochs() == 0
-    assert sorted(tuple(r) for r in table.latest_by_key(["k"]).collect()) == before
-    table.write_epoch(batch([("b", 5)]), 3)
-    # A replay of epoch 3 after a restart replaces its first attempt.
-    table.write_epoch(batch([("b", 6)]), 3)
-    assert sorted(tuple(r) for r in table.latest_by_key(["k"]).collect()) == [("a", 2), ("b", 6), ("c", 1)]
-
-
-def test_append_epoch_table_compaction_keeps_every_row(spark, scratch):
-    table = sinks.EpochTable(spark, os.path.join(scratch, "rows"), schema="id bigint")
-    for e in range(3):
-        table.write_epoch(spark.createDataFrame([(e * 10 + i,) for i in range(3)], "id bigint"), e)
-    assert table.compact() == 2
-    table.write_epoch(spark.createDataFrame([(99,)], "id bigint"), 3)
-    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 10, 11, 12, 20, 21, 22, 99]
+def test_overwriting_partitions_leaves_the_others(spark, scratch):
+    root = os.path.join(scratch, "parts")
+    schema = T.StructType.fromDDL("v bigint, k string, epoch bigint")
+    assert sinks.read_partitions(spark, root, schema).collect() == []
+    for rows in [[(1, "a", 0), (2, "b", 0)], [(3, "a", 1)], [(4, "a", 1), (5, "a", 1)]]:
+        sinks.overwrite_partitions(spark.createDataFrame(rows, schema), root, ["k", "epoch"])
+    assert sorted(tuple(r) for r in sinks.read_partitions(spark, root, schema).collect()) == [(1, "a", 0), (2, "b", 0), (4, "a", 1), (5, "a", 1)]
 
 
 def test_upcoming_lines_export_is_sorted_and_keeps_nulls(spark, scratch):

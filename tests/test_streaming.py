@@ -1,11 +1,13 @@
 """Streams: stop, resume from the checkpoint, replay, and still equal the whole-table answer."""
 
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.sources.schemas import SCHEMAS
 from shelfwise.sources.tables import read_table
 from shelfwise.sqltext import render
 from shelfwise.streaming import jobs as SJ
@@ -55,9 +57,7 @@ def _duck(src):
     return con
 
 
-@pytest.mark.parametrize("compact_after", [50, 1])
-def test_monthly_sales_stream_resumes_without_double_counting(spark, scratch, arriving, monkeypatch, compact_after):
-    monkeypatch.setattr(SJ, "COMPACT_AFTER", compact_after)
+def test_monthly_sales_stream_resumes_without_double_counting(spark, scratch, arriving):
     src, release, _ = arriving
     root = os.path.join(scratch, "monthly")
     release(0)
@@ -102,3 +102,50 @@ def test_files_out_of_order_lose_no_line(spark, scratch, arriving, order):
     assert _rows(SJ.order_items_dedup_stream(spark, src, root=root + "-lines")) == _rows(lines.distinct())
     want = _duck(src).execute(render(SJ.MONTHLY_SALES_STREAM_SQL)).fetchall()
     assert _rows(final) == sorted(repr(tuple(r)) for r in want)
+
+
+def _arrive(spark, scratch, table, name, rows, schema):
+    """Put one more file into a table's folder, as a loader would."""
+    staged, target = os.path.join(scratch, f"staged-{name}"), os.path.join(scratch, "src", f"{table}.parquet")
+    os.makedirs(target, exist_ok=True)
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+    file = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    os.link(os.path.join(staged, file), os.path.join(target, f"{name}.parquet"))
+
+
+def test_lines_and_fulfilments_meet_in_any_order(spark, scratch):
+    src, root = os.path.join(scratch, "src"), os.path.join(scratch, "fulfilment")
+
+    def at(day):
+        return dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+
+    def line(i, day):
+        return (i, 100 + i, None, -1, at(day), at(day))
+
+    def table():
+        return {r.id: (r.item_quantity, r.warehouse, r.shipped_at is not None) for r in SJ.line_fulfilment_stream(spark, src, root).collect()}
+
+    # Made-up arrivals: line 1 before its fulfilment, line 2 after it, line 3 never ships, 9 has no line.
+    _arrive(spark, scratch, "order_items", "a", [line(1, 1), line(3, 1), line(1, 1)], SCHEMAS["order_items"])
+    _arrive(spark, scratch, "fulfilments", "b", [(2, "North", at(3)), (9, "North", at(3))], SCHEMAS["fulfilments"])
+    assert table() == {1: (-1, None, False), 3: (-1, None, False)}
+    _arrive(spark, scratch, "order_items", "c", [line(2, 2), line(3, 1)], SCHEMAS["order_items"])
+    _arrive(spark, scratch, "fulfilments", "d", [(1, None, at(9)), (2, "North", at(3))], SCHEMAS["fulfilments"])
+    complete = {1: (-1, None, True), 2: (-1, "North", True), 3: (-1, None, False)}
+    assert table() == complete
+    assert table() == complete
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch, arriving):
+    """Losing a checkpoint's last commit makes the next run repeat that batch."""
+    src, release, _ = arriving
+    root = os.path.join(scratch, "replay")
+    for i in range(3):
+        release(i)
+    first = _rows(SJ.monthly_sales_stream(spark, src, root=root, max_files=1))
+    commits = os.path.join(root, "_checkpoint", "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    assert _rows(SJ.monthly_sales_stream(spark, src, root=root, max_files=1)) == first
