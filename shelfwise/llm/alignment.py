@@ -91,20 +91,29 @@ class Aligner:
         known = {i: "".join(letters.get(c, c) for c in entry).encode("latin-1", "replace") for i, entry in entries}
         self.tables = Vocabulary([known.get(i, b"") for i in range(entries[-1][0] + 1)]), Vocabulary([_piece_bytes(p) for p in self.coders[1].pieces])
         self.width = len(self.coders[1].pieces)
+        # For single windows, lists are much faster than arrays.
+        self.lists = [(t.sizes.tolist(), [str(i) for i in range(len(t.sizes))]) for t in self.tables]
         self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def _solve(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
         """A window's groups as text, and its links."""
-        ids = [np.frombuffer(k, c.type) for k, c in zip(key, self.coders)]
-        ends = [np.cumsum(t.sizes[i]) for i, t in zip(ids, self.tables)]
-        _, left, right = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        a, b = (i.tolist() for i in ids)
-        groups, links, at = [], [], (0, 0)
-        for i, j in zip((left + 1).tolist(), (right + 1).tolist()):
-            groups.append(",".join(map(str, a[at[0] : i])) + "|" + ",".join(map(str, b[at[1] : j])))
-            links.append(a[i - 1] * self.width + b[j - 1])
-            at = i, j
-        return ";".join(groups), np.array(links, "<u4").tobytes()
+        a, b = (memoryview(k).cast(c.type.char).tolist() for k, c in zip(key, self.coders))
+        (a_sizes, a_names), (b_sizes, b_names) = self.lists
+        groups, links = [], []
+        theirs, left, right = iter(b), [], []
+        end_a = end_b = 0
+        for i in a:
+            left.append(a_names[i])
+            end_a += a_sizes[i]
+            while end_b < end_a:
+                j = next(theirs)
+                right.append(b_names[j])
+                end_b += b_sizes[j]
+            if end_a == end_b:
+                groups.append(f"{','.join(left)}|{','.join(right)}")
+                links.append(i * self.width + j)
+                left, right = [], []
+        return ";".join(groups), b"".join([link.to_bytes(4, "little") for link in links])
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """Values of ``_ALIGNED``'s columns for each text."""
