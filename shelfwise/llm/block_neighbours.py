@@ -1,12 +1,13 @@
 """Nearest neighbours by inner product, as a product of blocks.
 
-Vectors are packed into blocks of rows.  Every block of queries meets every
-block of candidates in a task of its own, where one matrix product of their
-8-bit codes gives all inner products up to a bounded quantisation error.
-Only pairs whose upper bound reaches the query's k-th best lower bound are
-computed again from the original vectors, in double precision.  Each query's
-best of all blocks are merged with a heap.  The bounds are strict, so the
-result is exact.
+Vectors are packed into blocks of rows.  A block of queries meets the blocks
+of candidates in a fixed number of tasks, each of which sees its share of them
+one after the other.  One matrix product of 8-bit codes gives all inner
+products of two blocks up to a bounded quantisation error.  Only pairs whose
+upper bound reaches the query's k-th best lower bound so far are computed
+again from the original vectors, in double precision.  A task returns each
+query's best of all its blocks, and the tasks' results are merged with a
+heap.  The bounds are strict, so the result is exact.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from shelfwise.llm.workspace import stored
 
 #: Vectors in a block.
-QUERY_BLOCK = 512
+QUERY_BLOCK = 2048
 CANDIDATE_BLOCK = 2048
+#: Tasks that share the candidates of a block of queries.
+SHARES = 8
 #: Pairs computed at once in double precision.
 CHUNK = 1 << 16
 
@@ -62,8 +65,11 @@ def _thinned(tile: Tile, k: int) -> Tile:
     return Tile(tile.ids[kept], tile.vectors[kept])
 
 
-def best_pairs(queries: Tile, candidates: Tile, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query row, candidate row, score)`` of every pair that may be among a query's ``k`` best."""
+def best_pairs(queries: Tile, candidates: Tile, k: int, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(query row, candidate row, score)`` of every pair that may be among a query's ``k`` best.
+
+    ``least`` is the score that each query's pairs must reach in any case.
+    """
     product = np.zeros((len(queries.ids), len(candidates.ids)))
     for at in range(0, queries.codes.shape[1], 1024):  # whole sums below 2**24 are exact in 32-bit floats
         product += queries.codes[:, at : at + 1024] @ candidates.codes[:, at : at + 1024].T
@@ -72,7 +78,8 @@ def best_pairs(queries: Tile, candidates: Tile, k: int) -> tuple[np.ndarray, np.
     margin += 1e-9 * (queries.length + queries.error)[:, None] * (candidates.length + candidates.error)
     own = queries.ids[:, None] == candidates.ids
     low = np.where(own, -np.inf, near - margin)
-    least = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf)
+    if low.shape[1] > k:
+        least = np.maximum(least, np.partition(low, -k, axis=1)[:, -k])
     rows, columns = np.nonzero((near + margin >= least[:, None]) & ~own)
     score = np.empty(len(rows))
     for at in range(0, len(rows), CHUNK):
@@ -123,24 +130,42 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     any_ = F.exists("embedding", lambda x: x != 0)
     left = stored(_packed(usable_vectors(queries).where(any_), QUERY_BLOCK), "query_blocks")
     right = stored(_packed(usable_vectors(vectors).where(any_), CANDIDATE_BLOCK), "candidate_blocks")
-    # Each query block is sent to every candidate block; a candidate block is one row, read once.
-    sent = left.select("width", F.col("ids").alias("query_ids"), F.col("values").alias("query_values"))
-    met = sent.join(right.select("width", "block"), "width").join(right, ["width", "block"])
+    # A group is one row of queries, then its share of the candidates.
+    asked = left.select("width", F.col("block").alias("asked"))
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    ours = left.select("width", F.col("block").alias("asked"), shares, F.lit(-1).cast("long").alias("block"), "ids", "values")
+    theirs = right.join(asked, "width").select("width", "asked", F.pmod("block", F.lit(SHARES)).cast("int").alias("share"), "block", "ids", "values")
+    place = ["width", "asked", "share"]
+    dealt = ours.unionByName(theirs).repartition(*place).sortWithinPartitions(*place, "block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, theirs = None, None
+        queries, best, least = None, None, None
+
+        def result() -> pa.RecordBatch:
+            q, ids, score = best
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (queries.ids[q], ids, score)], names=["query_id", "vec_id", "score"])
+
         for batch in batches:
             for row in range(batch.num_rows):
-                cell = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
-                ours = _tile(cell["query_ids"], cell["query_values"])
-                if place != (cell["width"], cell["block"]):
-                    place, theirs = (cell["width"], cell["block"]), _thinned(_tile(cell["ids"], cell["values"]), k)
-                q, c, score = best_pairs(ours, theirs, k)
-                order = np.lexsort((theirs.ids[c], -score, q))
-                q, c, score = q[order], c[order], score[order]
-                kept = np.arange(len(q)) - np.searchsorted(q, q) < k
-                found = [ours.ids[q[kept]], theirs.ids[c[kept]], score[kept]]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+                block, ids, values = (batch.column(c)[row].as_py() for c in ("block", "ids", "values"))
+                if block < 0:
+                    if queries is not None:
+                        yield result()
+                    queries = _tile(ids, values)
+                    best, least = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), np.full(len(queries.ids), -np.inf)
+                    continue
+                candidates = _thinned(_tile(ids, values), k)
+                q, c, score = best_pairs(queries, candidates, k, least)
+                q, ids, score = (np.concatenate(x) for x in zip(best, (q, candidates.ids[c], score)))
+                order = np.lexsort((ids, -score, q))
+                q, ids, score = q[order], ids[order], score[order]
+                rank = np.arange(len(q)) - np.searchsorted(q, q)
+                best = q[rank < k], ids[rank < k], score[rank < k]
+                # Rounding may part equal scores, so the bound is a little lower than the k-th best.
+                last = rank == k - 1
+                least[q[last]] = score[last] - 1e-9 * (1 + np.abs(score[last]))
+        if queries is not None:
+            yield result()
 
     def merge(found: pd.DataFrame) -> pd.DataFrame:
         top = heapq.nsmallest(k, zip((-found["score"]).tolist(), found["vec_id"].tolist()))
@@ -148,5 +173,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             {"query_id": found["query_id"].iloc[0], "rank": range(1, len(top) + 1), "vec_id": [i for _, i in top], "score": [-s for s, _ in top]}
         )
 
-    found = met.mapInArrow(compare, "query_id long, vec_id long, score double")
+    found = dealt.mapInArrow(compare, "query_id long, vec_id long, score double")
     return found.groupBy("query_id").applyInPandas(merge, "query_id long, rank int, vec_id long, score double")
