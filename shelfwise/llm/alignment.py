@@ -25,7 +25,7 @@ from shelfwise.llm.bpe import byte_letters
 from shelfwise.llm.token_stream import ByteEncoder
 
 #: Chunks of text and windows that a task remembers before it starts anew.
-MEMORY = 300_000
+MEMORY = 500_000
 #: Bytes of text that are aligned at once.
 BATCH = 1 << 20
 
@@ -91,29 +91,30 @@ class Aligner:
         known = {i: "".join(letters.get(c, c) for c in entry).encode("latin-1", "replace") for i, entry in entries}
         self.tables = Vocabulary([known.get(i, b"") for i in range(entries[-1][0] + 1)]), Vocabulary([_piece_bytes(p) for p in self.coders[1].pieces])
         self.width = len(self.coders[1].pieces)
-        # For single windows, lists are much faster than arrays.
-        self.lists = [(t.sizes.tolist(), [str(i) for i in range(len(t.sizes))]) for t in self.tables]
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def _solve(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """A window's groups as text, and its links."""
-        a, b = (memoryview(k).cast(c.type.char).tolist() for k, c in zip(key, self.coders))
-        (a_sizes, a_names), (b_sizes, b_names) = self.lists
-        groups, links = [], []
-        theirs, left, right = iter(b), [], []
-        end_a = end_b = 0
-        for i in a:
-            left.append(a_names[i])
-            end_a += a_sizes[i]
-            while end_b < end_a:
-                j = next(theirs)
-                right.append(b_names[j])
-                end_b += b_sizes[j]
-            if end_a == end_b:
-                groups.append(f"{','.join(left)}|{','.join(right)}")
-                links.append(i * self.width + j)
-                left, right = [], []
-        return ";".join(groups), b"".join([link.to_bytes(4, "little") for link in links])
+        # Each id as text, within and at the end of its side of a group.
+        self.names = Vocabulary([b"%d%c" % (i, end) for table, last in zip(self.tables, b"|;") for i in range(len(table.sizes)) for end in (b","[0], last)])
+        self.windows: dict[tuple[bytes, bytes], tuple[bytes, bytes]] = {}
+
+    def _solve(self, keys: list[tuple[bytes, bytes]]) -> Iterator[Iterator[bytes]]:
+        """All windows' groups as text, each ended by a semicolon, and then all their links."""
+        ids = [np.frombuffer(b"".join(side), coder.type).astype(np.int64) for side, coder in zip(zip(*keys), self.coders)]
+        ends = [np.cumsum(table.sizes[i]) for i, table in zip(ids, self.tables)]
+        shared, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        links = (ids[0][last[0]] * self.width + ids[1][last[1]]).astype("<u4").tobytes()
+        # A group's tokens of A come first, then those of B: each moves behind the other side's earlier ones.
+        group = [np.searchsorted(shared, e) for e in ends]
+        places = np.arange(len(ids[0])) + np.r_[0, last[1] + 1][group[0]], np.arange(len(ids[1])) + (last[0] + 1)[group[1]]
+        names = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+        for side, first in enumerate((0, 2 * len(self.tables[0].sizes))):
+            closing = np.zeros(len(ids[side]), np.int64)
+            closing[last[side]] = 1
+            names[places[side]] = first + 2 * ids[side] + closing
+        text, letters = self.names.text(names), np.cumsum(self.names.sizes[names])
+        tokens = np.cumsum([len(b) // self.coders[1].type.itemsize for _, b in keys]) - 1
+        groups = group[1][tokens] + 1
+        for content, edges in ((text, letters[places[1][tokens]]), (links, groups * 4)):
+            edges = [0, *edges.tolist()]
+            yield map(content.__getitem__, map(slice, edges, edges[1:]))
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """Values of ``_ALIGNED``'s columns for each text."""
@@ -140,7 +141,8 @@ class Aligner:
             if len(known) >= MEMORY:
                 known.clear()
                 new = set(keys)
-            known.update((key, self._solve(key)) for key in new)
+            new = list(new)
+            known.update(zip(new, zip(*self._solve(new))))
         found = list(map(known.__getitem__, keys))
         # Every text starts with a space, so its start is an anchor.
         sizes = np.array([size for _, size in whole])
@@ -148,7 +150,7 @@ class Aligner:
         for (row, _), pair, low, high in zip(whole, coded, bounds, bounds[1:]):
             links = b"".join([part for _, part in found[low:high]])
             counts = [len(side) // coder.type.itemsize for side, coder in zip(pair, self.coders)]
-            out[row] = (*counts, len(links) // 4, ";".join([part for part, _ in found[low:high]]), links)
+            out[row] = (*counts, len(links) // 4, b"".join([part for part, _ in found[low:high]])[:-1].decode(), links)
         return out
 
 
