@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import byte_letters
-from shelfwise.llm.token_stream import ByteEncoder
+from shelfwise.llm.token_stream import ByteEncoder, cut
 
 #: Chunks of text and windows that a task remembers before it starts anew.
 MEMORY = 500_000
@@ -53,10 +53,10 @@ class PieceEncoder(ByteEncoder):
         # The model puts the first space itself.
         return [np.array(ids, self.type) for ids in self.model.encode([t[1:] for t in texts], num_threads=1)]
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a text that starts with a space."""
+    def encode_text(self, text: str, chunks: list[str], different: set[str]) -> bytes:
+        """Ids of a text that starts with a space, given with its chunks."""
         if self.parted and "  " not in text and "▁" not in text and not text.endswith(" "):
-            return super().encode(text)
+            return self.encode_chunks(chunks, different)
         return self._ids([text])[0].tobytes()
 
 
@@ -122,8 +122,10 @@ class Aligner:
         whole, coded = [], []
         for row, text in enumerate(texts):
             if text:
-                pair = [coder.encode(" " + text) for coder in self.coders]
-                content = (" " + text).encode()
+                text = " " + text
+                content, chunks = text.encode(), cut(text)
+                different = set(chunks)
+                pair = [self.coders[0].encode_chunks(chunks, different), self.coders[1].encode_text(text, chunks, different)]
                 if all(table.text(np.frombuffer(ids, coder.type)) == content for ids, coder, table in zip(pair, self.coders, self.tables)):
                     whole.append((row, len(content)))
                     coded.append(pair)

@@ -46,6 +46,11 @@ _CUT = re.compile(r"(?= \S)")
 _UNEVEN = re.compile(r" \s| $|\0")
 
 
+def cut(text: str) -> list[str]:
+    """A text's chunks: each but the first starts with a space before a visible character."""
+    return _CUT.split(text) if _UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+
+
 class ByteEncoder:
     """A byte-level tokenizer that encodes each distinct chunk of text once.
 
@@ -87,13 +92,16 @@ class ByteEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text in the encoder's ``type``.  Null counts as empty."""
-        text = text or ""
-        chunks = _CUT.split(text) if _UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+        chunks = cut(text or "")
+        return self.encode_chunks(chunks, set(chunks))
+
+    def encode_chunks(self, chunks: list[str], different: set[str]) -> bytes:
+        """Ids of a text that ``cut`` has parted into ``chunks``."""
         known = self.known
-        if new := set(chunks).difference(known):
+        if new := different.difference(known):
             if len(known) >= self.memory:
                 known.clear()
-                new = set(chunks)
+                new = set(different)
             if chunks[0] in new and chunks[0][:1] != " ":
                 known[chunks[0]] = self._ids(chunks[:1])[0].tobytes()
                 new.remove(chunks[0])
