@@ -11,6 +11,7 @@ a rerun gives the same records.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import html
 import re
@@ -21,19 +22,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->", re.I | re.S)
+from shelfwise.llm.markup import Hidden, replace_tags
+
+_HIDDEN = Hidden("script", "style", "noscript", "template")
 _BREAK = re.compile(r"<(?:br|/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|header|footer|nav|blockquote|pre|title))\b[^>]*>", re.I)
 _TAG = re.compile(r"<[^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-_LANGUAGE = re.compile(r"<html\b[^>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title\b[^<>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
+_LANGUAGE = re.compile(r"<html\b[^<>]*\blang\s*=\s*[\"']?([\w-]+)", re.I)
+_LINK = re.compile(r"<a\b[^<>]*\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+
+#: Most bytes of a record in one gzip member, less than 2**24.
+MEMBER = 2**23
 
 RECORD = "record_id string, warc_type string, refers_to string, target_uri string, date string, content_type string, digest string, block string"
 
 
 def plain_text(page: str) -> str:
     """Text of an HTML page, one line per block, without scripts, styles and comments."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
+    text = html.unescape(replace_tags(_TAG, "", replace_tags(_BREAK, "\n", _HIDDEN.remove(page))))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -53,11 +60,11 @@ def derive(record_id: str, uri: str | None, date: str | None, headers: str | Non
     names = [f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>" for kind in ("metadata", "conversion")]
     fields = [("converted-to", names[1]), ("source-payload-digest", digest(page))]
     fields += [("source-header", _one_line(h)) for h in (headers or "").splitlines() if h.strip()]
-    if title := _TITLE.search(page):
-        fields.append(("title", _one_line(html.unescape(title[1]))))
+    if (title := _TITLE.search(page)) and (end := _TITLE_END.search(page, title.end())):
+        fields.append(("title", _one_line(html.unescape(page[title.end() : end.start()]))))
     if language := _LANGUAGE.search(page):
         fields.append(("language", language[1]))
-    fields += [("outlink", _one_line(html.unescape(next(filter(None, link.groups()), "")))) for link in _LINK.finditer(_HIDDEN.sub(" ", page))]
+    fields += [("outlink", _one_line(html.unescape(next(filter(None, link.groups()), "")))) for link in _LINK.finditer(_HIDDEN.remove(page))]
     about, text = "".join(f"{k}: {v}\r\n" for k, v in fields), plain_text(page)
     return [
         (names[0], "metadata", record_id, uri, date, "application/warc-fields", digest(about), about),
@@ -95,7 +102,11 @@ def derived_records(responses: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write ``derived_records`` as WARC 1.1 files to the new folder ``path``."""
+    """Write ``derived_records`` as compressed WARC 1.1 files to the new folder ``path``.
+
+    Every record is a gzip member of its own, so a reader can start at any of
+    them; one of more than ``MEMBER`` bytes takes several.
+    """
     headers = [
         ("WARC-Type", "warc_type"),
         ("WARC-Record-ID", "record_id"),
@@ -109,4 +120,15 @@ def write_warc(records: DataFrame, path: str) -> None:
     lines = [F.concat(F.lit(f"{name}: "), F.col(column)) for name, column in headers]
     length = F.concat(F.lit("Content-Length: "), F.octet_length("block").cast("string"))
     record = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines, length, F.lit(""), F.col("block"))
-    records.select(record).write.option("lineSep", "\r\n\r\n").text(path)
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = []
+            for value in batch.column("record").cast(pa.binary()):
+                whole = value.as_py() + b"\r\n\r\n"
+                members.append(b"".join(gzip.compress(whole[i : i + MEMBER], mtime=0) for i in range(0, len(whole), MEMBER)))
+            # A member ends with its length in four bytes, the last of which is 0 and is written as the line's end.
+            yield pa.RecordBatch.from_arrays([pa.array([m[:-1] for m in members], pa.binary())], names=["member"])
+
+    members = records.select(record.alias("record")).mapInArrow(compress, "member binary")
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
