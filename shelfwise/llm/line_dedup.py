@@ -45,10 +45,13 @@ def _windows(keyed: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, removed)``: indexes of the lines to remove, for each text that has any.
+def kept_lines(documents: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, kept, rest)`` for each text with lines to remove.
 
-    ``text_key`` is ``xxhash64(text)``; together with the id it names a text.
+    ``kept`` are the runs of lines between the removed ones, in order, each
+    with its first line and number of lines; all lines from ``rest`` on stay
+    too.  ``text_key`` is ``xxhash64(text)``; together with the id it names a
+    text.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     windows = stored(_windows(keyed), "windows")
@@ -61,15 +64,25 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         "repeated",
     )
     later = windows.join(repeated, "hash").where(~place.eqNullSafe(F.col("first")))
-    covered = F.flatten(F.transform(F.collect_set("line"), lambda i: F.sequence(i, i + F.max("span") - 1)))
-    return later.groupBy("doc_id", "text_key").agg(F.array_distinct(covered).alias("removed"))
+    covered = later.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("line")).alias("lines"), F.max("span").alias("span"))
+    # Windows that overlap or touch leave nothing between them, so a pass over their sorted starts merges them.
+    before = F.transform(
+        "lines",
+        lambda line, i: F.struct(
+            F.when(i == 0, 0).otherwise(F.get("lines", i - 1) + F.col("span")).alias("line"),
+            F.when(i == 0, line).otherwise(line - F.get("lines", i - 1) - F.col("span")).alias("count"),
+        ),
+    )
+    rest = F.element_at("lines", -1) + F.col("span")
+    return covered.select("doc_id", "text_key", F.filter(before, lambda run: run["count"] > 0).alias("kept"), rest.alias("rest"))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every row of ``documents`` with the repeated lines taken out of ``text``.
 
     Needs columns ``doc_id`` and ``text``; other columns pass through, and
-    ``lines_removed`` (int) is added.  A null text stays null.  A text of
+    ``lines_removed`` (int) is added, in place of an input column of that
+    name.  A null text stays null.  A text of
     fewer than three lines goes where an earlier text has just the same
     lines.  A text that loses every line becomes empty.  Rows repeated exactly (same id and
     text) count as one document and all keep the same lines; rows that share
@@ -79,19 +92,16 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     line.  Runs of blank lines are layout and never count.  Equal lines are compared without surrounding
     blanks, but the text keeps its blanks.
     """
-    keyed = documents.withColumn("__key", F.xxhash64("text"))
-    marks = stored(repeated_lines(documents), "removed").select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__text_key"), F.col("removed").alias("__removed")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__key") == F.col("__text_key"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__removed", i))
+    names = [name for name in documents.columns if name != "lines_removed"]
+    rows = documents.select(F.struct(*[documents[name] for name in names]).alias("row"), F.xxhash64("text").alias("key"))
+    marks = stored(kept_lines(documents), "kept")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
     # The marks grow with the corpus, so texts and marks are merged by key at every size.
-    return keyed.join(marks.hint("merge"), same, "left").select(
-        *[
-            F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-            if name == "text"
-            else keyed[name]
-            for name in documents.columns
-        ],
-        F.coalesce(F.size("__removed"), F.lit(0)).alias("lines_removed"),
+    marked = rows.join(marks.hint("merge"), same, "left").withColumn("lines", F.when(F.col("kept").isNotNull(), F.split("row.text", "\n")))
+    runs = F.flatten(F.transform("kept", lambda run: F.slice("lines", run["line"] + 1, run["count"])))
+    left = marked.withColumn("left", F.concat(runs, F.slice("lines", F.col("rest") + 1, F.size("lines"))))
+    text = F.when(F.col("kept").isNull(), F.col("row.text")).otherwise(F.array_join("left", "\n"))
+    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("left"))
+    return left.select(
+        *[(text if name == "text" else F.col("row").getField(name)).alias(name) for name in names], removed.alias("lines_removed")
     )
