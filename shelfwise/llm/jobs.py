@@ -51,8 +51,9 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(doc_id, size, source_size, target, taken)``: words that the mix takes of every document."""
     documents = read(spark, base_dir, "documents")
     plan = source_mix.mix_plan(documents.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size")))
-    each = plan.withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-    return each.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    each = plan.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
+    taken = F.col("size") * source_mix.row_copies(F.col("number"))
+    return each.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def token_files(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:

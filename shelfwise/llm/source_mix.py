@@ -33,6 +33,8 @@ MAX_COPIES = 3
 WEIGHTS = (5, 2, 1)
 #: Documents drawn together in one task.
 BLOCK = 512
+#: Tasks that number the rows of one unit.
+SALTS = 64
 #: Undecided documents that a source settles by trying every choice.
 LANDING = 10
 
@@ -135,7 +137,7 @@ def _draw(units: DataFrame, level: int, last: bool, seed: int) -> DataFrame:
     def move(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["doc_id", "size", "rows"], na_position="first", kind="stable")
         rng = np.random.default_rng([seed, level, int(key[1]) % 2**32])
-        mass = (block["size"] * block["rows"]).to_numpy("float64")
+        mass = block["size"].to_numpy("float64")
         chances = _flight(mass, block["chance"].to_numpy("float64"), rng, LANDING if last else 2)
         return block.assign(chance=_land(mass, chances) if last else chances)
 
@@ -147,10 +149,10 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
 
     Takes ``(doc_id, source, size)`` and returns ``(doc_id, source, size,
     rows, source_size, target, copies)``, one row per distinct ``(doc_id,
-    source, size)``: ``rows`` input rows share it, and each of them enters
-    ``copies`` times (0 to ``max_copies``).  The words taken from a source
-    differ from its target by less than the size of a document.  The same
-    input and seed give the same plan.
+    source, size)``: ``rows`` input rows share it, and together they enter
+    ``copies`` times, as evenly as ``row_copies`` says.  The words taken from
+    a source differ from its target by less than the size of a document.  The
+    same input and seed give the same plan.
     """
     units = stored(sized.groupBy("doc_id", "source", "size").agg(F.count(F.lit(1)).alias("rows")), "units")
     sources = units.groupBy("source").agg(
@@ -160,16 +162,18 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
     targets = source_targets(sources.select("source", "source_size"), weights, max_copies)
     counts = sources.select(F.col("source").alias("__s"), "units")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Equal rows are one unit: all whole copies are sure, and one more is drawn for what is left over.
+    wanted = F.col("rate") * F.col("rows")
     plan = targets.join(counts, F.col("source").eqNullSafe(F.col("__s"))).select(
-        F.col("source").alias("__source"), "source_size", "target", "units", F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("part")
+        F.col("source").alias("__source"), "source_size", "target", "units", rate.alias("rate")
     )
     plan = stored(plan, "source_plan")
     most = plan.agg(F.max("units")).first()[0] or 0
     place = F.xxhash64("doc_id", "size", F.lit(seed))
     moving = units.join(plan, F.col("source").eqNullSafe(F.col("__source"))).select(
         "doc_id", "source", "size", "rows", "source_size", "target", "units",
-        F.when(F.col("size") > 0, F.col("whole")).otherwise(0).alias("whole"),
-        F.when(F.col("size") > 0, F.col("part")).otherwise(0.0).alias("chance"),
+        F.when(F.col("size") > 0, F.floor(wanted)).otherwise(0).alias("whole"),
+        F.when(F.col("size") > 0, wanted - F.floor(wanted)).otherwise(0.0).alias("chance"),
         F.pmod(place, F.ceil(F.col("units") / BLOCK)).alias("block"),
     )
     settled, level = [], 0
@@ -183,33 +187,49 @@ def mix_plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies:
         # A block leaves two documents open at most, so a source now has units / BLOCK * 2 of them.
         level, most = level + 1, -(-most // BLOCK) * 2
         left = F.ceil(F.col("units") / BLOCK) * 2
-        moving = moved.where(undecided).withColumn("units", left).withColumn("block", F.pmod(place, F.ceil(left / BLOCK)))
+        moving = moved.where(undecided).withColumns({"units": left, "block": F.pmod(place, F.ceil(left / BLOCK))})
     done = settled[0]
     for more in settled[1:]:
         done = done.unionByName(more)
-    copies = (F.col("whole") + F.round("chance")).cast("int")
+    copies = (F.col("whole") + F.round("chance")).cast("long")
     return done.select("doc_id", "source", "size", "rows", "source_size", "target", copies.alias("copies"))
 
 
+def row_copies(number: Column) -> Column:
+    """Copies of the row with this number (from 1) among the ``rows`` that share ``copies``."""
+    return F.floor(F.col("copies") / F.col("rows")) + (number <= F.col("copies") % F.col("rows")).cast("long")
+
+
+def _numbered(shared: DataFrame) -> DataFrame:
+    """Add ``number`` (from 1 within a unit) to rows of units that have several, each unit dealt over ``SALTS`` tasks."""
+    dealt = stored(shared.withColumn("salt", F.floor(F.rand(0) * SALTS)), "equal_rows")
+    unit = ["unit.doc_id", "unit.source", "unit.size"]
+    sizes = dealt.groupBy("unit", "salt").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select(F.col("unit").alias("of"), F.col("salt").alias("at"), (F.sum("n").over(Window.partitionBy("unit").orderBy("salt")) - F.col("n")).alias("before"))
+    inside = F.row_number().over(Window.partitionBy(*unit, "salt").orderBy(F.lit(1)))
+    same = F.col("unit").eqNullSafe(F.col("of")) & (F.col("salt") == F.col("at"))
+    return dealt.withColumn("inside", inside).join(before, same).withColumn("number", F.col("before") + F.col("inside"))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
     """The mix itself: each row of ``documents`` as often as ``mix_plan`` says.
 
     Needs columns ``doc_id``, ``text`` and ``source``; all columns pass
-    through unchanged.  Documents without words never enter.  A null source
-    is a source of its own; a null id is an id like any other.  Rows that
-    share id, source and size share one decision.  An empty table gives an
-    empty mix.
+    through unchanged, whatever their names.  Documents without words never
+    enter.  A null source is a source of its own; a null id is an id like any
+    other.  Rows that share id, source and size divide their copies as evenly
+    as whole copies allow.  An empty table gives an empty mix.
     """
-    sized = documents.withColumn("__size", word_count(F.col("text")))
-    plan = mix_plan(sized.select("doc_id", "source", F.col("__size").alias("size")), weights, max_copies, seed)
-    copies = plan.where("copies > 0").select(
-        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__plan_size"), F.col("copies").alias("__copies")
-    )
-    same = (
-        F.col("doc_id").eqNullSafe(F.col("__id"))
-        & F.col("source").eqNullSafe(F.col("__source"))
-        & (F.col("__size") == F.col("__plan_size"))
-    )
+    unit = F.struct("doc_id", "source", word_count(F.col("text")).alias("size"))
+    rows = documents.select(F.struct(*[documents[name] for name in documents.columns]).alias("row"), unit.alias("unit"))
+    plan = stored(mix_plan(rows.select("unit.*"), weights, max_copies, seed).where("copies > 0"), "copies")
+    same = [F.col(f"unit.{name}").eqNullSafe(F.col(name)) for name in ("doc_id", "source", "size")]
     # Both sides grow with the corpus, so they are merged by key at every size.
-    repeated = sized.join(stored(copies, "copies").hint("merge"), same).withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
-    return repeated.select(*documents.columns)
+    found = rows.join(plan.hint("merge"), same[0] & same[1] & same[2]).select("row", "unit", "rows", "copies")
+    if plan.where("rows > 1").isEmpty():
+        counted = found.select("row", row_copies(F.lit(1)).alias("times"))
+    else:
+        alone = found.where("rows = 1").select("row", row_copies(F.lit(1)).alias("times"))
+        counted = alone.unionByName(_numbered(found.where("rows > 1")).select("row", row_copies(F.col("number")).alias("times")))
+    repeated = counted.where("times > 0").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "times")))
+    return repeated.select(*[F.col("row").getField(name).alias(name) for name in documents.columns])
