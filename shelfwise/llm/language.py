@@ -27,24 +27,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.markup import Hidden, replace_tags
 from shelfwise.llm.workspace import stored
 
-#: Most documents of a language that the text model reads, and words that it keeps of each.
+#: Most documents of a language that the text model reads.
 EXAMPLES = 1000
-VOCABULARY = 20_000
 #: Weight of the wider level's mix in a host's, domain's or suffix's, in pages.
 SMOOTHING = 5.0
 #: Words after which a text's evidence grows no further; words of one text aren't independent.
 FULL_WEIGHT = 30.0
 MEMORY = 500_000
 
+#: Columns that ``identify`` adds.
+ADDED = ("language", "confidence", "text_language", "declared", "host")
+
 _WORD = re.compile(r"[^\W\d_]+")
-_DROPPED = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->|<(nav|footer|header)\b.*?</\2\s*>"
+_DROPPED = Hidden("script", "style", "noscript", "template", "nav", "footer", "header")
+_TAG = re.compile(r"<[^>]*>")
+_ENTITY = re.compile(r"&[#\w]+;")
 
 
-def page_text(html: Column) -> Column:
+def page_text(html: str | None) -> str:
     """Readable text of a page without scripts, comments, navigation and tags."""
-    return F.trim(F.regexp_replace(F.regexp_replace(html, _DROPPED, " "), r"(?s)<[^>]*>|&[#\w]+;", " "))
+    return _ENTITY.sub(" ", replace_tags(_TAG, " ", _DROPPED.remove(html or "")))
 
 
 def declared_language(html: Column) -> Column:
@@ -75,7 +80,7 @@ class TextModel:
         """Count words and endings of each language's texts."""
         languages = sorted(examples)
         counts = {name: Counter(u for t in examples[name] for w in _WORD.findall(t.lower()) for u in _units(w)) for name in languages}
-        kept = {u for c in counts.values() for u, _ in c.most_common(VOCABULARY)}
+        kept = set().union(*counts.values())
         tables = {}
         for name in languages:
             total = sum(counts[name].values()) + len(kept)
@@ -100,17 +105,20 @@ class TextModel:
 def fit_text_model(documents: DataFrame) -> TextModel:
     """Learn from ``documents`` (``doc_id``, ``text``, ``lang``), at most ``EXAMPLES`` of each language.
 
-    Rows without a text or language teach nothing.
+    Rows without an id, text or language teach nothing.  Of rows that share
+    id and language, the first text in order is read.
     """
-    usable = documents.where("text is not null and lang is not null")
+    usable = documents.where("doc_id is not null and text is not null and lang is not null")
     order = F.xxhash64("doc_id")
-    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    named = usable.select("doc_id", "lang").distinct()
+    sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     # About twice the examples pass by their hash, so a common language's documents don't gather in one task.
     early = order / F.lit(2.0**64) + 0.5 <= 2 * EXAMPLES / F.col("n")
-    some = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(early)
+    some = named.join(F.broadcast(sizes), "lang").where(early)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
     ids = some.withColumn("place", place).where(F.col("place") <= EXAMPLES).select("doc_id", "lang")
-    rows = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"]).select("lang", "text").collect()
+    chosen = usable.select("doc_id", "lang", "text").join(F.broadcast(ids), ["doc_id", "lang"])
+    rows = chosen.groupBy("doc_id", "lang").agg(F.min("text").alias("text")).collect()
     examples: dict[str, list[str]] = {}
     for row in rows:
         examples.setdefault(row["lang"], []).append(row["text"])
@@ -125,7 +133,8 @@ def _log_share(counts: Column, size: int) -> Column:
 def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     """Add ``language`` and ``confidence`` to every row of ``pages``.
 
-    Needs ``url`` and ``html``; the other columns pass through.  More columns
+    Needs ``url`` and ``html``; the other columns pass through, but those
+    named like the new ones are replaced.  More columns
     show the evidence: ``text_language`` (by the text alone, null without
     words), ``declared`` and ``host``.  ``confidence`` is the posterior
     probability of ``language``.  Null or empty pages and addresses give no
@@ -133,16 +142,18 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     what is left; without any known language both columns are null.
     """
     size = len(model.languages)
+    kept = [name for name in pages.columns if name not in ADDED]
     if not size:
         nothing = {c: F.lit(None).cast("string") for c in ("language", "text_language")}
-        return pages.withColumns(nothing | {"confidence": F.lit(None).cast("double"), "declared": declared_language(F.col("html")), "host": host_of(F.col("url"))})
+        found = nothing | {"confidence": F.lit(None).cast("double"), "declared": declared_language(F.col("html")), "host": host_of(F.col("url"))}
+        return pages.select(*kept, *[found[name].alias(name) for name in ADDED])
     shared = pages.sparkSession.sparkContext.broadcast((model.tables, model.languages))
 
     @F.pandas_udf("array<double>")
     def likelihoods(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = TextModel(*shared.value)
         for texts in batches:
-            yield pd.Series([own.likelihoods(t) for t in texts])
+            yield pd.Series([own.likelihoods(page_text(t)) for t in texts])
 
     def total(sums: Column) -> Column:
         return F.aggregate(sums, F.lit(0.0), lambda a, x: a + x)
@@ -151,7 +162,9 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
         return F.array(*[F.coalesce(F.sum(F.col(name)[i]), F.lit(0.0)) for i in range(size)])
 
     host = F.col("host")
-    read = pages.withColumns({"declared": declared_language(F.col("html")), "host": host_of(F.col("url")), "__text": likelihoods(page_text(F.col("html")))})
+    read = pages.select(
+        F.struct(*kept).alias("row"), declared_language(F.col("html")).alias("declared"), host_of(F.col("url")).alias("host"), likelihoods("html").alias("__text")
+    )
     best = F.array_max("__text")
     odds = F.transform("__text", lambda x: F.exp(x - best))
     sure = F.exists("__text", lambda x: x != 0)
@@ -199,7 +212,7 @@ def identify(pages: DataFrame, model: TextModel) -> DataFrame:
     joined = joined.withColumn("__fused", fused)
     top = F.array_max("__fused")
     return joined.select(
-        *pages.columns,
+        *[F.col("row").getField(name).alias(name) for name in kept],
         F.element_at(names, F.array_position("__fused", top).cast("int")).alias("language"),
         (1 / total(F.transform("__fused", lambda x: F.exp(x - top)))).alias("confidence"),
         F.when(sure, F.element_at(names, F.array_position("__text", best).cast("int"))).alias("text_language"),

@@ -147,7 +147,8 @@ def fit(documents: DataFrame, labels: DataFrame, prior: float | None = None) ->
     Toxic examples are the labelled 1s, and the unlabelled text is any of
     ``documents``; at most ``POSITIVES`` and ``UNLABELLED`` of them are read.
     ``prior`` is the toxic share of all documents, by default that of the
-    labels.  Null ids, labels and texts teach nothing.
+    labels.  Null ids, labels and texts teach nothing.  Of rows that share an
+    id, the first text in order is read.
     """
     if prior is None:
         prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
@@ -161,6 +162,7 @@ def fit(documents: DataFrame, labels: DataFrame, prior: float | None = None) ->
 
     # The sample is bounded, so it can go to every task.
     chosen = documents.select("doc_id", "text").join(F.broadcast(toxic.unionByName(other)), "doc_id")
+    chosen = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id", "toxic")
     rows = chosen.select("toxic", "text").mapInArrow(scan, "toxic boolean, features array<long>").toArrow()
     flags = rows.column("toxic").to_pylist()
     features = [f.values.to_numpy() for f in rows.column("features")]
