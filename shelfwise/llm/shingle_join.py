@@ -33,8 +33,9 @@ from pyspark.sql import functions as F
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.workspace import stored
 
-#: Classes of a block that one tile holds while the block has no more than TILES of them.
+#: Classes of a block that one tile holds: as few as leave the block TILES of them, within these bounds.
 TILE = 100
+LARGEST_TILE = 500
 TILES = 24
 #: Parts that the members of a large block are split into where they meet its size.
 SALTS = 32
@@ -270,7 +271,8 @@ def _verified(members: DataFrame, percent: int) -> DataFrame:
     sizes = members.groupBy("label").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > TILE)
     sizes = stored(sizes.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "sizes")
     salted = members.withColumn("salt", F.pmod(F.xxhash64("class"), F.lit(SALTS)).cast("int"))
-    tiles = F.coalesce(F.ceil(F.col("n") / F.greatest(F.lit(TILE), F.ceil(F.col("n") / TILES))), F.lit(1).cast("long"))
+    each = F.least(F.greatest(F.lit(TILE), F.ceil(F.col("n") / TILES)), F.lit(LARGEST_TILE))
+    tiles = F.coalesce(F.ceil(F.col("n") / each), F.lit(1).cast("long"))
     dealt = salted.join(sizes, ["label", "salt"], "left").withColumn("tiles", tiles)
     dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("class", "label"), "tiles"))
     paired = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
