@@ -3,17 +3,20 @@
 All texts here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm import bpe, language, line_dedup, shingle_join, source_mix, token_stream, toxicity, warc
+from shelfwise.llm import bpe, language, line_dedup, markup, shingle_join, source_mix, token_stream, toxicity, warc
 
 DOCUMENTS = "doc_id long, text string, source string, score string, `__key` int"
 ODD = ["", None, " \n\t ", "one", "two words", "a b   c", "x\x1cy", "<|endoftext|> <|x", "ΑΣ İ é ﬁ 👍", "  a   b \n c ", "word " * 5000]
@@ -209,12 +212,111 @@ def test_derived_records_refer_to_their_response(spark, scratch):
     assert about.refers_to == "<urn:a>" and "source-header: X: y\r\n" in about.block and "outlink: /x\r\n" in about.block
     assert f"converted-to: {out[1, 'conversion'].record_id}" in about.block
     warc.write_warc(warc.derived_records(responses), f"{scratch}/warc")
-    raw = b"".join(open(f"{scratch}/warc/{f}", "rb").read() for f in sorted(os.listdir(f"{scratch}/warc")) if f.startswith("part"))
+    files = [f"{scratch}/warc/{f}" for f in os.listdir(f"{scratch}/warc") if f.startswith("part")]
     blocks = []
-    while raw:
-        head, _, rest = raw.partition(b"\r\n\r\n")
-        length = int(head.split(b"Content-Length: ")[1].split(b"\r\n")[0])
-        blocks.append(rest[:length].decode())
-        assert rest[length : length + 4] == b"\r\n\r\n"
-        raw = rest[length + 4 :]
+    for raw in (open(f, "rb").read() for f in files):
+        while raw:
+            # Every gzip member is one whole record.
+            member = zlib.decompressobj(31)
+            record, raw = member.decompress(raw), member.unused_data
+            assert member.eof
+            head, _, rest = record.partition(b"\r\n\r\n")
+            length = int(head.split(b"Content-Length: ")[1].split(b"\r\n")[0])
+            assert head.startswith(b"WARC/1.1\r\n") and rest[length:] == b"\r\n\r\n"
+            blocks.append(rest[:length].decode())
     assert sorted(blocks) == sorted(r.block for r in out.values())
+    assert warc.derived_records(responses.limit(0)).count() == 0
+
+
+def test_a_large_record_takes_several_members(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "MEMBER", 1000)
+    page = " ".join(map(str, range(3000)))
+    responses = spark.createDataFrame([("<urn:a>", None, None, None, page)], "record_id string, target_uri string, date string, http_headers string, payload string")
+    warc.write_warc(warc.derived_records(responses).where("warc_type = 'conversion'"), f"{scratch}/large")
+    raw = b"".join(open(f"{scratch}/large/{f}", "rb").read() for f in os.listdir(f"{scratch}/large") if f.startswith("part"))
+    assert gzip.decompress(raw).endswith(page.encode() + b"\r\n\r\n")
+
+
+def test_hidden_elements_equal_a_plain_pattern():
+    pattern = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->", re.I | re.S)
+    parts = ["<script>", "</script>", "<STYLE a=1>", "</style >", "<!--", "-->", "text", "<p>", "<scripts>", "\n"]
+    rng, hidden = random.Random(2), markup.Hidden("script", "style")
+    for _ in range(3000):
+        page = "".join(rng.choices(parts, k=rng.randint(0, 9)))
+        assert hidden.remove(page) == pattern.sub(" ", page)
+    # Far too long for a search from every tag to the end.
+    assert warc.plain_text("<script>" * 200_000 + "<" * 200_000 + "end").endswith("end")
+
+
+def test_line_removal_equals_brute_force(spark):
+    rng = random.Random(4)
+    texts = ["\n".join(rng.choices(["a", "b", "c", " ", "d"], k=rng.randint(1, 12))) for _ in range(300)]
+    seen, expected = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        bare = [line.strip() for line in lines]
+        span = min(3, len(lines))
+        for i in range(len(lines) - span + 1):
+            window = tuple(bare[i : i + span])
+            if any(window):
+                gone.update(range(i, i + span) if window in seen else ())
+                seen.add(window)
+        expected.append(("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)))
+    rows = [(i, text, f"kept {i}", i, "mine") for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, `row` string, `key` int, kept string")
+    out = {r.doc_id: tuple(r)[1:] for r in line_dedup.remove_repeated_lines(documents).collect()}
+    assert out == {i: (text, f"kept {i}", i, "mine", gone) for i, (text, gone) in enumerate(expected)}
+    assert line_dedup.remove_repeated_lines(documents.limit(0)).count() == 0
+
+
+def test_targets_follow_the_weights(spark):
+    sizes = spark.createDataFrame([("b", 400), ("a", 100), (None, 300), ("c", 200), ("\U0001f600", 1000), ("\uffee", 1000)], "source string, source_size long")
+    got = {r.source: r.target for r in source_mix.source_targets(sizes).collect()}
+    # Weights 5, 2, 1 in the order a, b, c, U+FFEE, U+1F600, null; a stops at 300, c at 600.
+    weights, size = {"a": 5, "b": 2, "c": 1, "\uffee": 5, "\U0001f600": 2, None: 1}, {r.source: r.source_size for r in sizes.collect()}
+    capped = set()
+    while True:
+        rest = sum(size.values()) - sum(3 * size[s] for s in capped)
+        rate = rest / sum(w for s, w in weights.items() if s not in capped)
+        over = {s for s in weights if s not in capped and weights[s] * rate > 3 * size[s]}
+        if not over:
+            break
+        capped |= over
+    assert got == pytest.approx({s: 3 * size[s] if s in capped else weights[s] * rate for s in weights})
+
+
+def test_equal_rows_share_their_copies(spark):
+    rows = [(7, "w " * 100, "a", i, i) for i in range(50)] + [(i, "w " * 10, "b", i, i) for i in range(100, 400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, `rows` int, copies int")
+    mixed = source_mix.mix_sources(documents).collect()
+    target = {r.source: r.target for r in source_mix.source_targets(spark.createDataFrame([("a", 5000), ("b", 3000)], "source string, source_size long")).collect()}
+    assert abs(sum(100 for r in mixed if r.source == "a") - target["a"]) < 100
+    times = Counter(r.copies for r in mixed if r.source == "a")
+    assert len(times) == 50 and max(times.values()) - min(times.values()) <= 1
+    assert all(r.rows == r.copies for r in mixed)
+
+
+def test_blocks_stay_within_their_size(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BLOCK", 16)
+    largest, draw = [], source_mix._draw
+
+    def watched(units, level, last, seed):
+        largest.append(max(r["count"] for r in units.groupBy("source", "block").count().collect()))
+        return draw(units, level, last, seed)
+
+    monkeypatch.setattr(source_mix, "_draw", watched)
+    sized = spark.range(2000).selectExpr("id doc_id", "if(id % 3 = 0, 'a', 'b') source", "id % 50 + 1 size")
+    source_mix.mix_plan(sized).collect()
+    assert len(largest) > 2 and max(largest) < 48
+
+
+def test_pages_keep_clashing_columns_and_repeated_rows_teach_once(spark):
+    texts = spark.createDataFrame([(1, "the house and the garden", "en")] * 50 + [(2, "das haus und der garten", "de")] * 50, "doc_id long, text string, lang string")
+    model = language.fit_text_model(texts)
+    assert model.tables == language.fit_text_model(texts.distinct()).tables
+    pages = spark.createDataFrame([(1, "http://h.org/", "<p>the garden", "mine", "x", 5)], "page_id long, url string, html string, `row` string, host string, language int")
+    for known in (model, language.TextModel({}, [])):
+        out = language.identify(pages, known)
+        assert sorted(out.columns) == sorted({*pages.columns, *language.ADDED})
+        assert [(r.row, r.host, r.language) for r in out.collect()] == [("mine", "h.org", "en" if known is model else None)]
+        assert language.identify(pages.limit(0), known).count() == 0
