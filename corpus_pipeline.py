@@ -23,10 +23,21 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.withColumns(length).select(*docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row whole in ``row``, so that new columns can't clash with its own, beside its text and key."""
+    row = F.struct(*[docs[name] for name in docs.columns])
+    return docs.select(row.alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+
+def _rows(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The rows of ``_keyed`` that are left, with the columns of ``docs``."""
+    return keyed.select(*[F.col("row").getField(name).alias(name) for name in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, doesn't call toxic."""
     model = toxicity.fit(docs, read(spark, base_dir, "labels"))
-    return toxicity.score(docs, model).where("predicted = 0").select(*docs.columns)
+    return _rows(docs, toxicity.score(_keyed(docs), model).where("predicted = 0"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -43,12 +54,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     groups = shingle_join.similar_documents(docs)
     place = F.struct("doc_id", "text_key")
     first = groups.where("n_shingles > 0").groupBy("component").agg(F.min(place).alias("first"))
-    heads = stored(first.select("first.*").select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")), "heads")
-    keyed = docs.withColumn("__text_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key"))
+    heads = stored(first.select("first.*").select(F.col("doc_id").alias("head"), F.col("text_key").alias("head_key")), "heads")
+    keyed = _keyed(docs)
+    same = F.col("doc_id").eqNullSafe(F.col("head")) & (F.col("text_key") == F.col("head_key"))
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    once = keyed.where(~wordless).join(heads.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "__text_key"])
-    return once.unionByName(keyed.where(wordless)).select(*docs.columns)
+    once = keyed.where(~wordless).join(heads.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text_key"])
+    return _rows(docs, once.unionByName(keyed.where(wordless)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
