@@ -92,25 +92,29 @@ def demand_forecast_next_month(
 
 
 def sales_anomaly_days(
-    order_items: DataFrame, variants: DataFrame, threshold: float = 4.0, history_days: int = 28
+    order_items: DataFrame, variants: DataFrame, as_of: dt.date, threshold: float = 4.0, history_days: int = 28
 ) -> DataFrame:
     """(base SKU, day) rows whose net units deviate strongly from the SKU's previous ``history_days``.
 
-    A day without sales counts 0 units, from the SKU's first day to the
-    last day of the whole table, so a steady seller that stops is noticed.
+    A day without sales counts 0 units, up to ``as_of``, so a steady seller
+    that stops is noticed.  Sales dated later are left out.
     """
     daily = sales_daily_by_base_sku(order_items, variants).where(F.col("sku").isNotNull())
-    return anomalies_of_daily(with_idle_days(daily), threshold, history_days)
+    return anomalies_of_daily(with_idle_days(daily, as_of, history_days), threshold, history_days)
 
 
-def with_idle_days(daily: DataFrame) -> DataFrame:
-    """Complete a (sku, day, units) series with rows of 0 units up to the last day of the table."""
-    spans = daily.groupBy("sku").agg(F.min("day").alias("first")).where(F.col("first").isNotNull())
-    last = daily.agg(F.max("day").alias("last"))
-    idle = spans.join(F.broadcast(last)).select(
-        "sku", F.explode(F.sequence("first", "last")).alias("day"), F.lit(0).cast("long").alias("units")
-    )
-    return daily.select("sku", "day", "units").unionByName(idle).groupBy("sku", "day").agg(F.sum("units").alias("units"))
+def with_idle_days(daily: DataFrame, until: dt.date, history_days: int = 28) -> DataFrame:
+    """Add rows of 0 units to a (sku, day, units) series for the days without sales, and end it at ``until``.
+
+    Only the first ``history_days`` of a gap are added: later ones have no
+    sales before them to deviate from.
+    """
+    sold = daily.where(F.col("day") <= F.lit(until)).select("sku", "day", "units")
+    following = F.lead("day").over(Window.partitionBy("sku").orderBy("day"))
+    end = F.least(F.date_add("day", history_days), F.date_sub(following, 1), F.lit(until))
+    gaps = sold.select("sku", "day", end.alias("end")).where("end > day")
+    idle = gaps.select("sku", F.explode(F.sequence(F.date_add("day", 1), "end")).alias("day"), F.lit(0).cast("long").alias("units"))
+    return sold.unionByName(idle)
 
 
 def anomalies_of_daily(daily: DataFrame, threshold: float = 4.0, history_days: int = 28) -> DataFrame:

@@ -684,10 +684,10 @@ def demand_forecast_next_month(spark: SparkSession, base_dir: str, as_of=None) -
     return FC.demand_forecast_next_month(t.order_items, t.variants, t.sku_catalog, resolve_as_of(as_of))
 
 
-def sales_anomaly_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Base SKU days whose sales deviate strongly from the previous 28 days."""
+def sales_anomaly_days(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    """Base SKU days up to the as-of date whose sales deviate strongly from the previous 28 days."""
     t = Tables(spark, base_dir)
-    return FC.sales_anomaly_days(t.order_items, t.variants)
+    return FC.sales_anomaly_days(t.order_items, t.variants, resolve_as_of(as_of))
 
 
 def size_curve_clusters(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:

@@ -66,7 +66,7 @@ WINDOWED_JOBS = [
     lambda s, d: jobs.top_selling_skus_per_category(s, d, AS_OF),
     lambda s, d: jobs.size_curve_share(s, d, AS_OF),
     lambda s, d: jobs.category_seasonality(s, d, AS_OF),
-    lambda s, d: jobs.sales_anomaly_days(s, d),
+    lambda s, d: jobs.sales_anomaly_days(s, d, AS_OF),
 ]
 
 

@@ -41,10 +41,18 @@ def test_a_steady_seller_that_stops_is_an_anomaly(spark):
     first = dt.date(2025, 1, 1)
     days = [("A", first + dt.timedelta(days=i), 50 + i % 2) for i in range(40)] + [("B", first + dt.timedelta(days=44), 1)]
     daily = spark.createDataFrame(days, "sku string, day date, units long")
-    found = forecast.anomalies_of_daily(forecast.with_idle_days(daily)).where("sku = 'A'").orderBy("day").first()
+    found = forecast.anomalies_of_daily(forecast.with_idle_days(daily, first + dt.timedelta(days=44))).where("sku = 'A'").orderBy("day").first()
     assert (found.day, found.units) == (first + dt.timedelta(days=40), 0)
 
 
+def test_a_misdated_sale_adds_no_idle_days(spark):
+    days = [("A", dt.date(2025, 1, 1), 1), ("A", dt.date(2025, 1, 3), 2), ("A", dt.date(2999, 1, 1), 3), ("B", dt.date(1990, 1, 1), 4), ("B", None, 5)]
+    out = forecast.with_idle_days(spark.createDataFrame(days, "sku string, day date, units long"), dt.date(2025, 1, 5))
+    of = {sku: sorted((r.day, r.units) for r in out.collect() if r.sku == sku) for sku in "AB"}
+    assert of["A"] == [(dt.date(2025, 1, d), u) for d, u in ((1, 1), (2, 0), (3, 2), (4, 0), (5, 0))]
+    assert of["B"] == [(dt.date(1990, 1, 1) + dt.timedelta(days=i), 0 if i else 4) for i in range(29)]
+
+
 def test_a_no_break_space_is_white_space(spark):
     variants = _table(spark, "variants", id=1, sku="SNK100011\u00a038", base_sku="SNK100011", size="38")
     rows = [r.asDict() for r in quality.variant_sku_layout_audit(variants).collect()]
