@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
+from shelfwise.llm.membership import possible_members
 from shelfwise.llm.workspace import stored
 
 #: Classes of a block that one tile holds: as few as leave the block TILES of them, within these bounds.
@@ -44,6 +45,11 @@ COORDINATES = 64
 FANOUT = 16
 #: Entries after which a task forgets the words or classes it has seen.
 MEMORY = 1_000_000
+#: Signatures that a task gathers before it packs them.
+PACK = 2**19
+#: N-grams whose signatures one bucket holds, about, and a signature there: half of its hash, its class, and how many any linked set shares.
+BUCKET = 2**20
+ENTRY = np.dtype([("content", "<u4"), ("class", "<i8"), ("needed", "u1")])
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 _HALF = np.uint64(32)
@@ -139,53 +145,96 @@ class Bands:
         return np.concatenate(out), min(least)
 
 
-PROFILE = "doc_id long, text_key long, n_shingles long, class long, signatures array<long>, needed int"
+def _class(grams: np.ndarray) -> int:
+    """Name of all sets equal to this one."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
 
-def _profiles(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """One row per document: its set's size and class, and what it shares.
-
-    ``class`` is a hash of the set.  ``signatures`` are its groups' contents,
-    ``needed`` of which any linked set shares.  Only the first copy of a class
-    that a task meets carries them.
-    """
+def _profiles(documents: DataFrame, words: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, class)``: the size and class of each document's set."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bands, classes = _WordHashes(), Bands(percent), set()
+        hashes = _WordHashes()
         for batch in batches:
-            sizes, names, signatures, needed = [], [], [], []
+            sizes, names = [], []
             for text in batch.column("text").cast(pa.binary()):
                 grams = shingle_set(text.as_py(), words, hashes)
                 sizes.append(len(grams))
-                name = xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63 if len(grams) else None
-                names.append(name)
-                found, least = None, None
-                if name is not None and name not in classes:
-                    if len(classes) >= MEMORY:
-                        classes.clear()
-                    classes.add(name)
-                    found, least = bands.signatures(grams)
-                    found = found.view(np.int64)
-                signatures.append(found)
-                needed.append(least)
+                names.append(_class(grams) if len(grams) else None)
             columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())]
-            lists = [pa.array(signatures, pa.list_(pa.int64())), pa.array(needed, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns + lists, names=["doc_id", "text_key", "n_shingles", "class", "signatures", "needed"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "n_shingles", "class"])
 
     keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(scan, PROFILE)
+    return keyed.mapInArrow(scan, "doc_id long, text_key long, n_shingles long, class long")
 
 
-def _blocks(profiles: DataFrame) -> DataFrame:
+def _packed_signatures(documents: DataFrame, words: int, percent: int, buckets: int) -> DataFrame:
+    """``(bucket, entries)``: the signatures of all classes as arrays of ``ENTRY``, dealt over buckets.
+
+    A corpus has a signature for every few words, nearly all of them unique.
+    Packed, they take less room in a shuffle than the texts.  A task leaves
+    out copies of a class that it has met.
+    """
+
+    def pack(found: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
+        lengths = [len(signatures) for signatures, _, _ in found]
+        signatures = np.concatenate([signatures for signatures, _, _ in found])
+        bucket = (signatures >> _HALF) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        entries = np.empty(len(signatures), ENTRY)
+        entries["content"] = signatures[order].astype(np.uint32)
+        entries["class"] = np.repeat([name for _, name, _ in found], lengths)[order]
+        entries["needed"] = np.repeat([min(least, 255) for _, _, least in found], lengths)[order]
+        filled, starts = np.unique(bucket[order], return_index=True)
+        parts = [part.tobytes() for part in np.split(entries, starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int64)), pa.array(parts, pa.binary())], names=["bucket", "entries"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, bands, classes = _WordHashes(), Bands(percent), set()
+        found, held = [], 0
+        for batch in batches:
+            for text in batch.column("text").cast(pa.binary()):
+                grams = shingle_set(text.as_py(), words, hashes)
+                if not len(grams) or (name := _class(grams)) in classes:
+                    continue
+                if len(classes) >= MEMORY:
+                    classes.clear()
+                classes.add(name)
+                signatures, least = bands.signatures(grams)
+                found.append((signatures, name, least))
+                held += len(signatures)
+                if held >= PACK:
+                    yield pack(found)
+                    found, held = [], 0
+        if found:
+            yield pack(found)
+
+    return documents.select("text").mapInArrow(scan, "bucket long, entries binary")
+
+
+def _shared_signatures(packed: DataFrame) -> DataFrame:
+    """``(signature, class, needed)`` of every signature that several classes have."""
+
+    def repeated(group: pd.DataFrame) -> pd.DataFrame:
+        entries = np.frombuffer(b"".join(group["entries"]), ENTRY)
+        content, name = entries["content"], entries["class"]
+        order = np.lexsort((name, content))
+        again = (np.diff(content[order]) == 0) & (np.diff(name[order]) == 0)
+        order = order[np.r_[True, ~again]]
+        same = np.diff(content[order]) == 0
+        order = order[np.r_[same, False] | np.r_[False, same]]
+        signature = content[order].astype(np.int64) + (int(group["bucket"].iloc[0]) << 32)
+        return pd.DataFrame({"signature": signature, "class": name[order], "needed": entries["needed"][order].astype(np.int32)})
+
+    return packed.groupBy("bucket").applyInPandas(repeated, "signature long, class long, needed int")
+
+
+def _blocks(shared: DataFrame) -> DataFrame:
     """``(node, label)``: the block of every class that may link.
 
     A class that shares fewer groups with all others together than a link
     takes is left out first, so chance matches join no blocks.
     """
-    contents = profiles.select("class", "needed", F.explode("signatures").alias("signature"))
-    repeated = contents.groupBy("signature").agg(F.min("class").alias("a"), F.max("class").alias("b"))
-    shared = contents.join(stored(repeated.where("a != b").select("signature"), "repeated"), "signature")
-    shared = stored(shared.distinct(), "shared")
     able = shared.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed")
     left = stored(shared.select("signature", "class").join(able.select("class"), "class"), "able")
     heads = left.groupBy("signature").agg(F.min("class").alias("a"))
@@ -296,29 +345,26 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     A null id counts as no id: it is never a component's smallest, and a
     component of such rows alone has a null one.
     """
-    profiles = stored(_profiles(documents, words, percent), "profiles")
-    blocks = stored(_blocks(profiles), "blocks")
-    chosen = (
-        profiles.join(blocks, profiles["class"] == blocks["node"])
-        .groupBy("class", "label")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("pick"))
-        .select("class", "label", F.col("pick.doc_id").alias("__id"), F.col("pick.text_key").alias("__key"))
-    )
+    profiles = stored(_profiles(documents, words), "profiles")
+    buckets = 1 + (profiles.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET
+    shared = stored(_shared_signatures(_packed_signatures(documents, words, percent, buckets)), "shared")
+    blocks = stored(_blocks(shared), "blocks")
+    place = F.struct("doc_id", "text_key")
+    chosen = profiles.join(blocks, profiles["class"] == blocks["node"]).groupBy("class", "label").agg(F.min(place).alias("pick"))
     chosen = stored(chosen, "chosen")
+    possible = possible_members(chosen, F.xxhash64("pick.doc_id", "pick.text_key"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
             grams = [shingle_set(t.as_py(), words, hashes).tobytes() for t in batch.column("text").cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("class"), batch.column("label"), pa.array(grams, pa.binary())], names=["class", "label", "grams"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(grams, pa.binary())], names=["doc_id", "text_key", "grams"])
 
-    texts = documents.select("doc_id", "text").withColumn("__text_key", F.xxhash64("text"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(possible(F.xxhash64("doc_id", "text_key")))
+    sets = texts.mapInArrow(gather, "doc_id long, text_key long, grams binary").select(place.alias("place"), "grams")
     # Both sides grow with the corpus, so they are merged by key at every size.
-    found = texts.join(chosen.hint("merge"), F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_key") == F.col("__key")))
-    members = found.select("class", "label", "text").mapInArrow(gather, "class long, label long, grams binary")
-    members = stored(members.dropDuplicates(["class"]), "members")
+    found = sets.join(chosen.hint("merge"), F.col("place") == F.col("pick")).dropDuplicates(["place"])
+    members = stored(found.select("class", "label", "grams"), "members")
     links = stored(_verified(members, percent), "links")
     groups = connected_components(links.select("a", "b"))
     degrees = links.groupBy("a").agg(F.sum("links").alias("n_links"))

@@ -35,3 +35,14 @@ def test_data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def shuffled_bytes(spark):
+    """A function that returns the size of all shuffle files that the session holds now."""
+
+    def size():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return sum(f.length() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle_"))
+
+    return size

@@ -148,6 +148,16 @@ def test_short_linked_sets_share_as_many_groups_as_they_need(spark):
     assert [r.component_id for r in shingle_join.similar_documents(documents).collect()] == [1, 1]
 
 
+def test_texts_without_a_partner_are_shuffled_as_packed_signatures_only(spark, shuffled_bytes):
+    rng = random.Random(8)
+    texts = [" ".join(f"{rng.randrange(10**7):07}" for _ in range(400)) for _ in range(1500)]
+    documents = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string")
+    before = shuffled_bytes()
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(documents, words=4, percent=85).collect()}
+    assert found == {i: i for i in range(1500)} | {1500: 0}
+    assert shuffled_bytes() - before < 1.5 * sum(map(len, texts))
+
+
 def test_one_block_is_compared_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 10)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
