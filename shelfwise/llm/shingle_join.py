@@ -6,8 +6,9 @@ a threshold.  The join is exact and works in four steps:
 1. Every text becomes its set of hashed n-grams.  Equal sets are one class.
 2. N-grams are hashed into as many groups as leave at least one group equal
    in any two sets that can link (they differ in fewer n-grams than there
-   are groups).  Classes that share the content of a group may link; the
-   connected components of that relation are blocks, and no link leaves one.
+   are groups).  Classes that share the content of enough groups may
+   link; the connected components of that relation are blocks, and no link
+   leaves one.
 3. Inside a block, each class is a point: its number of n-grams per group.
    An R-tree over the points finds pairs whose overlap, bounded by the sum
    of the smaller coordinates, can reach the threshold, and the survivors
@@ -47,12 +48,15 @@ FANOUT = 16
 MEMORY = 1_000_000
 #: Signatures that a task gathers before it packs them.
 PACK = 2**19
-#: N-grams whose signatures one bucket holds, about, and a signature there: half of its hash, its class, and how many any linked set shares.
+#: N-grams whose signatures one bucket holds, about, and a signature there: 48 bits of its hash, its class, and how many any linked set shares.
 BUCKET = 2**20
-ENTRY = np.dtype([("content", "<u4"), ("class", "<i8"), ("needed", "u1")])
+ENTRY = np.dtype([("content", "<u4"), ("rest", "<u2"), ("class", "<i8"), ("needed", "u1")])
+#: Most classes that share a signature and are still counted pair by pair.
+FEW = 16
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 _HALF = np.uint64(32)
+_KEPT = np.uint64(2**48 - 1)
 
 
 def _scramble(x: np.ndarray) -> np.ndarray:
@@ -179,10 +183,11 @@ def _packed_signatures(documents: DataFrame, words: int, percent: int, buckets:
     def pack(found: list[tuple[np.ndarray, int, int]]) -> pa.RecordBatch:
         lengths = [len(signatures) for signatures, _, _ in found]
         signatures = np.concatenate([signatures for signatures, _, _ in found])
-        bucket = (signatures >> _HALF) % np.uint64(buckets)
+        bucket = (signatures & _KEPT) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         entries = np.empty(len(signatures), ENTRY)
         entries["content"] = signatures[order].astype(np.uint32)
+        entries["rest"] = (signatures[order] >> _HALF).astype(np.uint16)
         entries["class"] = np.repeat([name for _, name, _ in found], lengths)[order]
         entries["needed"] = np.repeat([min(least, 255) for _, _, least in found], lengths)[order]
         filled, starts = np.unique(bucket[order], return_index=True)
@@ -213,32 +218,42 @@ def _packed_signatures(documents: DataFrame, words: int, percent: int, buckets:
 
 
 def _shared_signatures(packed: DataFrame) -> DataFrame:
-    """``(signature, class, needed)`` of every signature that several classes have."""
+    """``(signature, class, needed, many)`` of every signature that several classes have, ``many`` if more than ``FEW``."""
 
     def repeated(group: pd.DataFrame) -> pd.DataFrame:
         entries = np.frombuffer(b"".join(group["entries"]), ENTRY)
-        content, name = entries["content"], entries["class"]
+        content, name = entries["content"] + (entries["rest"].astype(np.int64) << 32), entries["class"]
         order = np.lexsort((name, content))
         again = (np.diff(content[order]) == 0) & (np.diff(name[order]) == 0)
         order = order[np.r_[True, ~again]]
         same = np.diff(content[order]) == 0
         order = order[np.r_[same, False] | np.r_[False, same]]
-        signature = content[order].astype(np.int64) + (int(group["bucket"].iloc[0]) << 32)
-        return pd.DataFrame({"signature": signature, "class": name[order], "needed": entries["needed"][order].astype(np.int32)})
+        sharing = np.unique(content[order], return_inverse=True, return_counts=True)
+        many = (sharing[2] > FEW)[sharing[1]]
+        return pd.DataFrame({"signature": content[order], "class": name[order], "needed": entries["needed"][order].astype(np.int32), "many": many})
 
-    return packed.groupBy("bucket").applyInPandas(repeated, "signature long, class long, needed int")
+    return packed.groupBy("bucket").applyInPandas(repeated, "signature long, class long, needed int, many boolean")
 
 
 def _blocks(shared: DataFrame) -> DataFrame:
     """``(node, label)``: the block of every class that may link.
 
-    A class that shares fewer groups with all others together than a link
-    takes is left out first, so chance matches join no blocks.
+    Two classes join a block only if they can share as many groups as a link
+    takes, or chance matches would join ever more of a growing corpus.  Groups
+    that few classes share are counted for each pair.  Those that many share
+    aren't: each class may have all of its own in common with any other, and
+    what it then still lacks, the pair's count has to reach.
     """
-    able = shared.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed")).where("n >= needed")
-    left = stored(shared.select("signature", "class").join(able.select("class"), "class"), "able")
-    heads = left.groupBy("signature").agg(F.min("class").alias("a"))
-    return connected_components(left.join(heads, "signature").select("a", F.col("class").alias("b")))
+    counts = shared.groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.min("needed").alias("needed"), F.count_if("many").cast("int").alias("common"))
+    able = counts.where("n >= needed").select("class", (F.col("needed") - F.col("common")).alias("lack"))
+    left = stored(shared.select("signature", "class", "many").join(able, "class"), "able")
+    few = left.where("not many").select("signature", F.col("class").alias("a"), F.col("lack").alias("lack_a"))
+    others = few.select("signature", F.col("a").alias("b"), F.col("lack_a").alias("lack_b"))
+    pairs = few.join(others, "signature").where("a < b").groupBy("a", "b")
+    pairs = pairs.agg(F.count(F.lit(1)).alias("n"), F.max(F.greatest("lack_a", "lack_b")).alias("lack")).where("n >= lack")
+    crowd = left.where("many and lack <= 0").select("signature", F.col("class").alias("b"))
+    heads = crowd.groupBy("signature").agg(F.min("b").alias("a"))
+    return connected_components(pairs.select("a", "b").unionByName(crowd.join(heads, "signature").select("a", "b")))
 
 
 class CountTree:

@@ -158,6 +158,15 @@ def test_texts_without_a_partner_are_shuffled_as_packed_signatures_only(spark, s
     assert shuffled_bytes() - before < 1.5 * sum(map(len, texts))
 
 
+def test_chance_matches_with_several_others_join_no_block(spark):
+    # Each of four classes shares one group with each other one, but a link takes three.
+    chance = [(10 * a + b, c, 3, False) for a in range(4) for b in range(a + 1, 4) for c in (a, b)]
+    close = [(100 + s, c, 3, False) for s in range(3) for c in (7, 8)]
+    crowd = [(200 + s, c, 3, True) for s in range(3) for c in range(20, 40)] + [(200, 50, 3, True), (300, 50, 3, False), (301, 50, 3, False)]
+    shared = spark.createDataFrame(chance + close + crowd, "signature long, class long, needed int, many boolean")
+    assert {r.node: r.label for r in shingle_join._blocks(shared).collect()} == {7: 7, 8: 7} | {i: 20 for i in range(20, 40)}
+
+
 def test_one_block_is_compared_by_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "TILE", 10)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
