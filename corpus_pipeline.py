@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm import bpe, line_dedup, shingle_join, source_mix, toxicity
 from shelfwise.llm.jobs import read, tokenizer_file
+from shelfwise.llm.membership import possible_members
 from shelfwise.llm.workspace import stored
 
 
@@ -51,15 +52,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
     Texts without words belong to no group and stay.
     """
-    groups = shingle_join.similar_documents(docs)
-    place = F.struct("doc_id", "text_key")
-    first = groups.where("n_shingles > 0").groupBy("component").agg(F.min(place).alias("first"))
-    heads = stored(first.select("first.*").select(F.col("doc_id").alias("head"), F.col("text_key").alias("head_key")), "heads")
-    keyed = _keyed(docs)
-    same = F.col("doc_id").eqNullSafe(F.col("head")) & (F.col("text_key") == F.col("head_key"))
-    wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    once = keyed.where(~wordless).join(heads.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "text_key"])
-    return _rows(docs, once.unionByName(keyed.where(wordless)))
+    groups = shingle_join.similar_documents(docs).where("n_shingles > 0")
+    place, key = F.struct("doc_id", "text_key"), F.xxhash64("doc_id", "text_key")
+    heads = stored(groups.groupBy("component").agg(F.min(place).alias("head"), F.count(F.lit(1)).alias("n")), "heads")
+    # Only rows of groups with others are merged with the heads; the texts of all others stay where they are.
+    grouped = possible_members(groups.join(heads.where("n > 1"), "component"), key)(key)
+    keyed = _keyed(docs).withColumn("place", place)
+    alone = ~grouped | ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    once = keyed.where(~alone).join(heads.hint("merge"), F.col("place") == F.col("head"), "left_semi").dropDuplicates(["place"])
+    return _rows(docs, once.unionByName(keyed.where(alone)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

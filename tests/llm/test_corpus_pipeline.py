@@ -45,3 +45,14 @@ def test_every_stage_keeps_the_columns_and_its_decisions_hold(spark, scratch):
     assert ids["source_mix"] <= ids["near_duplicates"] - {5, 6}
     whole = corpus_pipeline.run(spark, f"{scratch}/tables")
     assert whole.count() == len(found["source_mix"]) and whole.columns == [*documents.columns, "token_ids", "decoded"]
+
+
+def test_documents_without_near_duplicates_are_not_shuffled(spark, shuffled_bytes):
+    rng = random.Random(9)
+    texts = [" ".join(f"{rng.randrange(10**7):07}" for _ in range(400)) for _ in range(1500)]
+    rows = [(i, text, "kept as it is " * 300) for i, text in enumerate([*texts, texts[0], texts[1] + " more"])]
+    documents = spark.createDataFrame([*rows, rows[2], (None, "", ""), (None, "no id", "")], "doc_id long, text string, note string")
+    before = shuffled_bytes()
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").select("doc_id", "note").collect()]
+    assert sorted(kept, key=str) == sorted([*range(1500), None, None], key=str)
+    assert shuffled_bytes() - before < 2 * sum(map(len, texts))
