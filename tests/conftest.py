@@ -1,6 +1,9 @@
+import contextlib
+import glob
 import os
 import sys
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -39,10 +42,22 @@ def scratch():
 
 @pytest.fixture()
 def shuffled_bytes(spark):
-    """A function that returns the size of all shuffle files that the session holds now."""
-
-    def size():
-        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
-        return sum(f.length() for f in map(files.apply, range(files.size())) if f.getName().startswith("shuffle_"))
-
-    return size
+    """A function that returns the size of all shuffle files seen so far, also of those that Spark has removed since."""
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+    seen, ended = {}, threading.Event()
+
+    def look():
+        for path in (p for folder in folders for p in glob.glob(f"{folder}/*/shuffle_*.data")):
+            with contextlib.suppress(OSError):
+                seen[path] = os.path.getsize(path)
+        return sum(seen.values())
+
+    def watch():
+        while not ended.wait(0.05):
+            look()
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    watcher.start()
+    yield look
+    ended.set()
+    watcher.join()
