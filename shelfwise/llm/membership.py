@@ -15,8 +15,8 @@ SLICE = 2**20
 LARGEST = 2**26
 
 
-def possible_members(table: DataFrame, key: Column) -> Callable[[Column], Column]:
-    """A test for hashed keys: true for every ``key`` of ``table``, false for most others.
+def member_test(table: DataFrame, key: Column) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for arrays of hashed keys, for use in tasks: true for every ``key`` of ``table``, false for most others.
 
     ``key`` is a 64-bit hash.  The summary has a largest size; beyond it more
     of the other keys pass, so a join has to follow.
@@ -36,9 +36,23 @@ def possible_members(table: DataFrame, key: Column) -> Callable[[Column], Column
         bits[start : start + SLICE // 8] = np.frombuffer(row["marked"], np.uint8)
     shared = table.sparkSession.sparkContext.broadcast(bits)
 
+    def possible(hashes: np.ndarray) -> np.ndarray:
+        at = hashes & (size - 1)
+        return (shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+    return possible
+
+
+def possible_members(table: DataFrame, key: Column) -> Callable[[Column], Column]:
+    """``member_test`` as a function of a column.
+
+    A task that goes on in Python had better call the test there: for a
+    column, Spark starts a second Python process beside it.
+    """
+    test = member_test(table, key)
+
     @F.pandas_udf("boolean")
     def possible(hashes: pd.Series) -> pd.Series:
-        at = hashes.to_numpy(np.int64) & (size - 1)
-        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+        return pd.Series(test(hashes.to_numpy(np.int64)))
 
     return possible

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.membership import possible_members
+from shelfwise.llm.membership import member_test
 from shelfwise.llm.workspace import stored
 
 #: Classes of a block that one tile holds: as few as leave the block TILES of them, within these bounds.
@@ -44,7 +44,7 @@ SALTS = 32
 #: Groups of the count vectors, entries of a leaf, and children of a node.
 COORDINATES = 64
 FANOUT = 16
-#: Entries after which a task forgets the words or classes it has seen.
+#: Entries after which a task forgets the classes it has seen.
 MEMORY = 1_000_000
 #: Signatures that a task gathers before it packs them.
 PACK = 2**19
@@ -64,27 +64,18 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> _HALF)) * _MIX[3]
 
 
-class _WordHashes(dict):
-    """64-bit hash of each word, computed once per task."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMORY:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def shingle_set(text: bytes | None, words: int, hashes: dict) -> np.ndarray:
+def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a UTF-8 text's word n-grams.
 
     Upper-case A-Z count as lower case and words are runs of characters
     other than ASCII white space.  A text of fewer words than ``words`` is
-    one n-gram; one without words has none.
+    one n-gram; one without words has none.  Words are hashed each time: a
+    table of them would be no faster, and as large as the corpus's vocabulary.
     """
     tokens = text.lower().split() if text else []
     if not tokens:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     span = min(words, len(h))
     out = np.full(len(h) - span + 1, span, np.uint64)
     for k in range(span):
@@ -158,11 +149,10 @@ def _profiles(documents: DataFrame, words: int) -> DataFrame:
     """``(doc_id, text_key, n_shingles, class)``: the size and class of each document's set."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
             sizes, names = [], []
             for text in batch.column("text").cast(pa.binary()):
-                grams = shingle_set(text.as_py(), words, hashes)
+                grams = shingle_set(text.as_py(), words)
                 sizes.append(len(grams))
                 names.append(_class(grams) if len(grams) else None)
             columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64())]
@@ -195,11 +185,11 @@ def _packed_signatures(documents: DataFrame, words: int, percent: int, buckets:
         return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int64)), pa.array(parts, pa.binary())], names=["bucket", "entries"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bands, classes = _WordHashes(), Bands(percent), set()
+        bands, classes = Bands(percent), set()
         found, held = [], 0
         for batch in batches:
             for text in batch.column("text").cast(pa.binary()):
-                grams = shingle_set(text.as_py(), words, hashes)
+                grams = shingle_set(text.as_py(), words)
                 if not len(grams) or (name := _class(grams)) in classes:
                     continue
                 if len(classes) >= MEMORY:
@@ -367,15 +357,16 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     place = F.struct("doc_id", "text_key")
     chosen = profiles.join(blocks, profiles["class"] == blocks["node"]).groupBy("class", "label").agg(F.min(place).alias("pick"))
     chosen = stored(chosen, "chosen")
-    possible = possible_members(chosen, F.xxhash64("pick.doc_id", "pick.text_key"))
+    possible = member_test(chosen, F.xxhash64("pick.doc_id", "pick.text_key"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            grams = [shingle_set(t.as_py(), words, hashes).tobytes() for t in batch.column("text").cast(pa.binary())]
+            batch = batch.filter(pa.array(possible(batch.column("key").to_numpy())))
+            grams = [shingle_set(t.as_py(), words).tobytes() for t in batch.column("text").cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(grams, pa.binary())], names=["doc_id", "text_key", "grams"])
 
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(possible(F.xxhash64("doc_id", "text_key")))
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = keyed.withColumn("key", F.xxhash64("doc_id", "text_key"))
     sets = texts.mapInArrow(gather, "doc_id long, text_key long, grams binary").select(place.alias("place"), "grams")
     # Both sides grow with the corpus, so they are merged by key at every size.
     found = sets.join(chosen.hint("merge"), F.col("place") == F.col("pick")).dropDuplicates(["place"])

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfwise.llm import bpe, language, line_dedup, markup, shingle_join, source_mix, token_stream, toxicity, warc
+from shelfwise.llm import bpe, language, line_dedup, markup, shingle_join, source_mix, token_stream, toxicity, warc, workspace
 
 DOCUMENTS = "doc_id long, text string, source string, score string, `__key` int"
 ODD = ["", None, " \n\t ", "one", "two words", "a b   c", "x\x1cy", "<|endoftext|> <|x", "ΑΣ İ é ﬁ 👍", "  a   b \n c ", "word " * 5000]
@@ -339,3 +339,20 @@ def test_pages_keep_clashing_columns_and_repeated_rows_teach_once(spark):
         assert sorted(out.columns) == sorted({*pages.columns, *language.ADDED})
         assert [(r.row, r.host, r.language) for r in out.collect()] == [("mine", "h.org", "en" if known is model else None)]
         assert language.identify(pages.limit(0), known).count() == 0
+
+
+def test_tasks_of_the_join_run_one_python_process_each(spark, monkeypatch):
+    """A second one beside it would hold as much memory again."""
+    plans = []
+
+    def stored(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return workspace.stored(df, name)
+
+    monkeypatch.setattr(shingle_join, "stored", stored)
+    words = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, words), (2, words + " more"), (3, "other text")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(docs).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
+    assert any("MapInArrow" in plan for plan in plans)
+    assert not [plan for plan in plans if "MapInArrow" in plan and "ArrowEvalPython" in plan]
