@@ -1,18 +1,19 @@
 """Alignment of two tokenizers' tokens over the same texts.
 
 Every text is encoded by a byte-level tokenizer (A) and by a sentencepiece
-model (B), both over its text with a space in front.  Where both have a token
-that starts with a space at the same byte, both also end one there.  These
-anchors cut a text into windows of about a word.  A window is known by its
-ids alone, so each distinct one is aligned once and remembered.
+model (B), both over its text with a space in front.  Neither has a token that
+reaches from a word into the spaces behind it, so a text is cut there into
+chunks of about a word.  Each distinct chunk is encoded and aligned once and
+remembered.
 
-In a window, tokens of A and B that end at the same byte are linked, and the
+In a chunk, tokens of A and B that end at the same byte are linked, and the
 shared ends cut the tokens into groups.  A pair of ids that is linked often
 is a likely translation between the vocabularies.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,43 +23,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import byte_letters
-from shelfwise.llm.token_stream import ByteEncoder, cut
+from shelfwise.llm.token_stream import _UNEVEN, ByteEncoder, cut
 
-#: Chunks of text and windows that a task remembers before it starts anew.
-MEMORY = 500_000
+#: Letters in the chunks of text that a task remembers before it starts anew.
+MEMORY = 5_000_000
 #: Bytes of text that are aligned at once.
 BATCH = 1 << 20
 
+#: Where an unevenly spaced text is cut: before a run of spaces, unless it ends the text or white space goes on around it.
+_CUT = re.compile(r"(?<! )(?= \S)|(?<=\S)(?= +[^ ])")
+#: The count of a chunk that a tokenizer changes; it outweighs all others of a text.
+_CHANGED = -(2**80)
+
 _ALIGNED = {"n_a": "long", "n_b": "long", "n_groups": "long", "groups": "string", "links": "binary"}
 
 
 class PieceEncoder(ByteEncoder):
-    """A sentencepiece model that encodes each distinct word once.
+    """A sentencepiece model as an encoder of chunks."""
 
-    Its entries hold a space only at their start or among other spaces, so a
-    single space before a visible character is never joined to what precedes.
-    """
+    #: The model takes its own sign for a space as one.
+    marks = "<▁"
 
-    def __init__(self, model: bytes, memory: int = MEMORY):
+    def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.model = SentencePieceProcessor(model_proto=model)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.type = np.dtype("<u2" if len(self.pieces) <= 2**16 else "<u4")
         self.spaced = np.array([p.startswith("▁") for p in self.pieces])
+        #: Whether entries hold spaces only at their start, so that none crosses the end of a word.
         self.parted = not any("▁" in p.lstrip("▁") for p in self.pieces)
-        self.memory, self.known = memory, {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         # The model puts the first space itself.
         return [np.array(ids, self.type) for ids in self.model.encode([t[1:] for t in texts], num_threads=1)]
 
-    def encode_text(self, text: str, chunks: list[str], different: set[str]) -> bytes:
-        """Ids of a text that starts with a space, given with its chunks."""
-        if self.parted and "  " not in text and "▁" not in text and not text.endswith(" "):
-            return self.encode_chunks(chunks, different)
-        return self._ids([text])[0].tobytes()
-
 
 class Vocabulary:
     """The bytes of every id, in one string with a table of offsets."""
@@ -67,7 +66,6 @@ class Vocabulary:
         self.letters = np.frombuffer(b"".join(entries), np.uint8)
         self.sizes = np.array([len(e) for e in entries])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.spaced = np.array([e[:1] == b" " for e in entries])
 
     def text(self, ids: np.ndarray) -> bytes:
         sizes = self.sizes[ids]
@@ -82,10 +80,10 @@ def _piece_bytes(piece: str) -> bytes:
 
 
 class Aligner:
-    """Both tokenizers, with what is known of the windows seen so far."""
+    """Both tokenizers, with what is known of the chunks seen so far."""
 
     def __init__(self, specification: str, model: bytes):
-        self.coders = ByteEncoder(specification, special=False, memory=MEMORY), PieceEncoder(model)
+        self.coders = ByteEncoder(specification, special=False), PieceEncoder(model)
         letters = byte_letters()
         entries = sorted((i, entry) for entry, i in self.coders[0].tokenizer.get_vocab().items())
         known = {i: "".join(letters.get(c, c) for c in entry).encode("latin-1", "replace") for i, entry in entries}
@@ -93,10 +91,19 @@ class Aligner:
         self.width = len(self.coders[1].pieces)
         # Each id as text, within and at the end of its side of a group.
         self.names = Vocabulary([b"%d%c" % (i, end) for table, last in zip(self.tables, b"|;") for i in range(len(table.sizes)) for end in (b","[0], last)])
-        self.windows: dict[tuple[bytes, bytes], tuple[bytes, bytes]] = {}
+        #: Groups as text, links, and numbers of A's and B's tokens, A's times 2 ** 32.
+        self.known: dict[str, tuple[bytes, bytes, int]] = {}
+        self.letters = 0
+
+    def _chunks(self, text: str) -> list[str]:
+        """A text's chunks, each with a space in front."""
+        if not self.coders[1].parted:
+            return [text]
+        chunks = _CUT.split(text) if _UNEVEN.search(text) else cut(text)
+        return chunks if chunks[0] else chunks[1:]
 
     def _solve(self, keys: list[tuple[bytes, bytes]]) -> Iterator[Iterator[bytes]]:
-        """All windows' groups as text, each ended by a semicolon, and then all their links."""
+        """All chunks' groups as text, each ended by a semicolon, and then all their links."""
         ids = [np.frombuffer(b"".join(side), coder.type).astype(np.int64) for side, coder in zip(zip(*keys), self.coders)]
         ends = [np.cumsum(table.sizes[i]) for i, table in zip(ids, self.tables)]
         shared, *last = np.intersect1d(*ends, assume_unique=True, return_indices=True)
@@ -116,43 +123,43 @@ class Aligner:
             edges = [0, *edges.tolist()]
             yield map(content.__getitem__, map(slice, edges, edges[1:]))
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode and align new chunks."""
+        coded = [coder.coded(chunks) for coder in self.coders]
+        keys = [(coded[0][c], coded[1][c]) for c in chunks]
+
+        def whole(keys: list[tuple[bytes, bytes]], text: str) -> bool:
+            content = text.encode()
+            return all(t.text(np.frombuffer(b"".join(ids), c.type)) == content for ids, c, t in zip(zip(*keys), self.coders, self.tables))
+
+        if not whole(keys, "".join(chunks)):
+            kept = [whole([key], chunk) for key, chunk in zip(keys, chunks)]
+            self.known.update((c, (b"", b"", _CHANGED)) for c, k in zip(chunks, kept) if not k)
+            chunks, keys = [c for c, k in zip(chunks, kept) if k], [key for key, k in zip(keys, kept) if k]
+        if chunks:
+            first, second = (coder.type.itemsize for coder in self.coders)
+            counts = [(len(a) // first << 32) + len(b) // second for a, b in keys]
+            self.known.update(zip(chunks, zip(*self._solve(keys), counts)))
+
     def align(self, texts: list[str | None]) -> list[tuple]:
         """Values of ``_ALIGNED``'s columns for each text."""
-        out: list[tuple] = [(0, 0, 0, "", b"")] * len(texts)
-        whole, coded = [], []
-        for row, text in enumerate(texts):
-            if text:
-                text = " " + text
-                content, chunks = text.encode(), cut(text)
-                different = set(chunks)
-                pair = [self.coders[0].encode_chunks(chunks, different), self.coders[1].encode_text(text, chunks, different)]
-                if all(table.text(np.frombuffer(ids, coder.type)) == content for ids, coder, table in zip(pair, self.coders, self.tables)):
-                    whole.append((row, len(content)))
-                    coded.append(pair)
-        if not whole:
-            return out
-        joined = [b"".join(side) for side in zip(*coded)]
-        ids = [np.frombuffer(side, coder.type) for side, coder in zip(joined, self.coders)]
-        starts = [np.cumsum(t.sizes[i]) - t.sizes[i] for i, t in zip(ids, self.tables)]
-        anchors = np.intersect1d(*(s[t.spaced[i]] for s, i, t in zip(starts, ids, self.tables)), assume_unique=True)
-        edges = [[*(np.searchsorted(s, anchors) * c.type.itemsize).tolist(), len(j)] for s, c, j in zip(starts, self.coders, joined)]
-        sides = [map(j.__getitem__, map(slice, e, e[1:])) for j, e in zip(joined, edges)]
-        keys = list(zip(*sides))
-        known = self.windows
-        if new := set(keys).difference(known):
-            if len(known) >= MEMORY:
-                known.clear()
-                new = set(keys)
-            new = list(new)
-            known.update(zip(new, zip(*self._solve(new))))
-        found = list(map(known.__getitem__, keys))
-        # Every text starts with a space, so its start is an anchor.
-        sizes = np.array([size for _, size in whole])
-        bounds = np.searchsorted(anchors, np.r_[np.cumsum(sizes) - sizes, sizes.sum()]).tolist()
-        for (row, _), pair, low, high in zip(whole, coded, bounds, bounds[1:]):
-            links = b"".join([part for _, part in found[low:high]])
-            counts = [len(side) // coder.type.itemsize for side, coder in zip(pair, self.coders)]
-            out[row] = (*counts, len(links) // 4, b"".join([part for part, _ in found[low:high]])[:-1].decode(), links)
+        parted = [self._chunks(" " + text) if text else [] for text in texts]
+        different = set().union(*parted)
+        if new := different.difference(self.known):
+            self.letters += sum(map(len, new))
+            if self.letters > MEMORY:
+                self.known.clear()
+                new, self.letters = different, sum(map(len, different))
+            self._learn(list(new))
+        out: list[tuple] = []
+        for chunks in parted:
+            groups, links, counts = zip(*map(self.known.__getitem__, chunks)) if chunks else ((), (), ())
+            count = sum(counts)
+            if count > 0:
+                links = b"".join(links)
+                out.append((count >> 32, count & 0xFFFFFFFF, len(links) // 4, b"".join(groups)[:-1].decode(), links))
+            else:
+                out.append((0, 0, 0, "", b""))
         return out
 
 

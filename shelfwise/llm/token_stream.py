@@ -59,6 +59,9 @@ class ByteEncoder:
     they have within the text.
     """
 
+    #: Chunks with one of these are encoded on their own.
+    marks = "<"
+
     def __init__(self, specification: str, special: bool = True, memory: int = MEMORY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -77,18 +80,19 @@ class ByteEncoder:
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(coded.ids, self.type) for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks, each with a space first.  Those without another go as one text, which is much faster."""
-        joined = "".join(chunks)
-        if joined.count(" ") != len(chunks) or "<" in joined:
-            plain = [c for c in chunks if c.count(" ") == 1 and "<" not in c]
+    def coded(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of distinct chunks that each start with a space.  Those without another go as one text, which is much faster."""
+        joined, known = "".join(chunks), {}
+        if joined.count(" ") != len(chunks) or any(mark in joined for mark in self.marks):
+            plain = [c for c in chunks if c.count(" ") == 1 and not any(mark in c for mark in self.marks)]
             others = list(set(chunks).difference(plain))
-            self.known.update(zip(others, (i.tobytes() for i in self._ids(others))))
+            known.update(zip(others, (i.tobytes() for i in self._ids(others))))
             chunks, joined = plain, "".join(plain)
         ids = self._ids([joined])[0]
         size, coded = self.type.itemsize, ids.tobytes()
         edges = [*(np.flatnonzero(self.spaced[ids]) * size).tolist(), len(coded)]
-        self.known.update(zip(chunks, map(coded.__getitem__, map(slice, edges, edges[1:])), strict=True))
+        known.update(zip(chunks, map(coded.__getitem__, map(slice, edges, edges[1:])), strict=True))
+        return known
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text in the encoder's ``type``.  Null counts as empty."""
@@ -105,7 +109,7 @@ class ByteEncoder:
             if chunks[0] in new and chunks[0][:1] != " ":
                 known[chunks[0]] = self._ids(chunks[:1])[0].tobytes()
                 new.remove(chunks[0])
-            self._learn(list(new))
+            known.update(self.coded(list(new)))
         return b"".join(map(known.__getitem__, chunks))
 
 

@@ -76,3 +76,16 @@ def test_alignment_equals_a_walk_over_whole_texts(spark, files):
 def test_empty_table(spark, files):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.score_links(alignment.align_texts(docs, *files), 32000).collect() == []
+
+
+def test_known_chunks_are_not_encoded_again(files):
+    """Also not in unevenly spaced texts, by either tokenizer."""
+    aligner = alignment.Aligner(*files)
+    first = aligner.align(["red  green\n  blue, red"])
+    assert first[0][0] > 0
+    encoded = []
+    for coder in aligner.coders:
+        coder._ids = lambda texts, ids=coder._ids: encoded.extend(texts) or ids(texts)
+    again = aligner.align(["red red  green\n  blue, red"])
+    assert encoded == []
+    assert again == alignment.Aligner(*files).align(["red red  green\n  blue, red"])
